@@ -103,14 +103,15 @@ def windows(recordings: DataFrame, clip_secs: float = CLIP_SECS, with_bytes: boo
     return out.select(*cols)
 
 
-def clips(requests: DataFrame, lake_files: DataFrame, clip_secs: float = CLIP_SECS) -> DataFrame:
+def clips(requests: DataFrame, lake_files: DataFrame, clip_secs: float = CLIP_SECS,
+          prefix: str | None = RECORDINGS_ROOT) -> DataFrame:
     """Cut ``clip_secs`` from each request's ``offset`` at the recording's own rate and channels.
 
     Adds ``sample_rate, channels, frames, pcm, error``: ``error`` is set and
     ``frames``/``pcm`` null when the file is unreadable, the offset negative or
     the start past the end; a start exactly at the end gives an empty clip.
     """
-    rec = read_recordings(requests, lake_files)
+    rec = read_recordings(requests, lake_files, prefix)
     start = frame_index("offset", "sample_rate")
     length = frame_index(F.lit(float(clip_secs)), "sample_rate")
     err = (F.when(F.col("error").isNotNull(), F.col("error"))
