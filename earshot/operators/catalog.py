@@ -246,3 +246,17 @@ def station_files(cat: Catalog) -> DataFrame:
     """Distinct ``(file_name, project_id, station_id)`` reached by catalog rows."""
     return catalog_projects(cat).where(F.col("name").isNotNull()).select(
         F.col("name").alias("file_name"), "project_id", "station_id").distinct()
+
+
+def approx_distinct_labelled_spots(labeled_clips: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Per label: exact rows, and HyperLogLog++ estimates of distinct spots and recordings.
+
+    The sketches merge map-side, so the cost per label stays bounded however
+    many rows one label or one recording holds.
+    """
+    spot = F.when(F.col("file_name").isNotNull() & F.col("offset").isNotNull(),
+                  F.xxhash64("file_name", "offset"))
+    return labeled_clips.groupBy("label_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.approx_count_distinct(spot, rsd).alias("spots"),
+        F.approx_count_distinct("file_name", rsd).alias("files"))

@@ -9,6 +9,7 @@ back through it.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 from dataclasses import dataclass
@@ -129,5 +130,7 @@ def classes_of(train: DataFrame) -> list[int]:
     return sorted(int(r[0]) for r in train.select("class_id").distinct().collect())
 
 
-def iteration_model_folder(root: str, iteration_id: int) -> str:
-    return os.path.join(root, "models", f"iteration={int(iteration_id)}")
+def iteration_model_folder(root: str, iteration_id: int, catalog: str = "") -> str:
+    """``<root>/models/<catalog key>/iteration=<id>``: models of different catalogs never mix."""
+    key = hashlib.sha1(catalog.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return os.path.join(root, "models", key, f"iteration={int(iteration_id)}")

@@ -132,3 +132,8 @@ def validate_catalog(spark: SparkSession, root: str) -> DataFrame:
 def resolve_merge_chains(spark: SparkSession, root: str) -> DataFrame:
     """Each iteration's label merges followed to their end."""
     return quality.resolve_merge_chains(spark, read_catalog(spark, root).model_labels)
+
+
+def approx_distinct_labelled_spots(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+    """Approximate distinct labelled spots and recordings per label."""
+    return ops.approx_distinct_labelled_spots(read_catalog(spark, root).labeled_clips, rsd)

@@ -12,6 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.functions.columns import file_uri, percent_two_decimals
+from earshot.operators import audio
 from earshot.operators import catalog as cat_ops
 from earshot.operators import model as m
 from earshot.operators import reports, scores, uploads
@@ -21,7 +23,6 @@ from earshot.plans.defaults import EXAMPLE_ITERATION
 from earshot.session import workspace
 from earshot.sources import sinks
 from earshot.sources.catalog import Catalog, read_catalog
-from earshot.functions.columns import file_uri, percent_two_decimals
 
 
 def _features(spark: SparkSession, cat: Catalog, iteration_id: int) -> DataFrame:
@@ -37,13 +38,20 @@ def _features(spark: SparkSession, cat: Catalog, iteration_id: int) -> DataFrame
     return feats.checkpoint()
 
 
+class NoTrainingSamples(RuntimeError):
+    """An iteration has no usable training sample, so no model can be fitted."""
+
+
 def train(spark: SparkSession, cat: Catalog, iteration_id: int, model_root: str | None = None,
           max_iter: int = m.MAX_ITER) -> tuple[m.TrainedModel, DataFrame]:
     """Fit the iteration's classifier, save it, and return it with its verification predictions."""
     feats = _features(spark, cat, iteration_id)
     train_rows = feats.where(F.col("role") == "train")
-    model = m.fit(train_rows, m.classes_of(train_rows), max_iter)
-    folder = m.iteration_model_folder(model_root or workspace(spark), iteration_id)
+    classes = m.classes_of(train_rows)
+    if not classes:
+        raise NoTrainingSamples(f"iteration {iteration_id} has no usable training samples")
+    model = m.fit(train_rows, classes, max_iter)
+    folder = m.iteration_model_folder(model_root or workspace(spark), iteration_id, cat.root)
     m.save(model, spark, folder)
     verify = m.predict(model, feats.where(F.col("role") == "verify"))
     return model, verify
@@ -51,7 +59,7 @@ def train(spark: SparkSession, cat: Catalog, iteration_id: int, model_root: str
 
 def model_for(spark: SparkSession, cat: Catalog, iteration_id: int, model_root: str | None = None) -> m.TrainedModel:
     """The iteration's saved model; trained and saved first when there is none yet."""
-    folder = m.iteration_model_folder(model_root or workspace(spark), iteration_id)
+    folder = m.iteration_model_folder(model_root or workspace(spark), iteration_id, cat.root)
     if m.exists(spark, folder):
         return m.load(spark, folder)
     model, _ = train(spark, cat, iteration_id, model_root)
@@ -109,7 +117,7 @@ def train_iteration(spark: SparkSession, root: str, iteration_id: int = EXAMPLE_
     iterations_path = iterations_path or sinks.new_table_path(spark, "model_iterations")
     sinks.replace_iteration(errors, errors_path, iteration_id)
     sinks.write_snapshot(set_accuracy(cat.iterations, summary), iterations_path)
-    folder = m.iteration_model_folder(workspace(spark), iteration_id)
+    folder = m.iteration_model_folder(workspace(spark), iteration_id, cat.root)
     return summary.withColumn("model_path", F.lit(folder))
 
 
@@ -120,7 +128,7 @@ def model_roundtrip(spark: SparkSession, root: str, iteration_id: int = EXAMPLE_
     """
     cat = read_catalog(spark, root)
     model, _ = train(spark, cat, iteration_id)
-    folder = m.iteration_model_folder(workspace(spark), iteration_id)
+    folder = m.iteration_model_folder(workspace(spark), iteration_id, cat.root)
     loaded = m.load(spark, folder)
     windows = _windows(cat, iteration_id).checkpoint()
     a = m.score_windows(model, windows)
@@ -131,8 +139,7 @@ def model_roundtrip(spark: SparkSession, root: str, iteration_id: int = EXAMPLE_
 
 
 def _windows(cat: Catalog, iteration_id: int) -> DataFrame:
-    from earshot.operators.audio import windows
-    return windows(iteration_audio(cat, iteration_id), with_bytes=True)
+    return audio.windows(iteration_audio(cat, iteration_id), with_bytes=True)
 
 
 def score_windows(spark: SparkSession, root: str, iteration_id: int = EXAMPLE_ITERATION) -> DataFrame:

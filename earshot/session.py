@@ -9,6 +9,7 @@ a private folder created.
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -73,3 +74,20 @@ def workspace(spark: SparkSession) -> str:
 def subfolder(spark: SparkSession, *parts: str) -> str:
     """A path inside the workspace."""
     return os.path.join(workspace(spark), *parts)
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable by the session's Python workers (once per context).
+
+    On a cluster where the package is installed on every node this only adds
+    a small archive to the job's files.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_earshot_shipped", False):
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="earshot-lib-")
+    archive = shutil.make_archive(os.path.join(staging, "earshot"), "zip", root_dir=os.path.dirname(package),
+                                  base_dir=os.path.basename(package))
+    sc.addPyFile(archive)
+    sc._earshot_shipped = True

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from earshot.session import configure, ship_library
+
 L = T.LongType()
 S = T.StringType()
 D = T.DoubleType()
@@ -102,6 +104,8 @@ class Catalog:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        ship_library(spark)
+        configure(spark)
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
