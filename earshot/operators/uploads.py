@@ -24,36 +24,49 @@ def list_uploads(lake_files: DataFrame) -> DataFrame:
 
 
 def wav_uploads(lake_files: DataFrame, with_content: bool = False) -> DataFrame:
-    """WAV uploads (suffix ``.wav``, case-sensitive): ``label_id, upload_path, upload_name[, content]``."""
-    cols = ["path", "name"] + (["content"] if with_content else [])
-    ups = (lake_files.where(F.col("path").startswith(UPLOADS_ROOT + "/") & F.col("name").endswith(".wav"))
-           .select(*cols).withColumn("label_id", uploads_label("path"))
-           .where(F.col("label_id").isNotNull()))
-    out = [F.col("label_id"), F.col("path").alias("upload_path"), F.col("name").alias("upload_name")]
-    return ups.select(*out, *([F.col("content")] if with_content else []))
+    """WAV uploads (suffix ``.wav``, case-sensitive) directly in a numbered label folder.
+
+    Columns ``upload_path, upload_name[, content]``; join them to labels with
+    ``label_folder``, which spells the folder exactly as a label's id prints.
+    """
+    cols = [F.col("path").alias("upload_path"), F.col("name").alias("upload_name")]
+    if with_content:
+        cols.append(F.col("content"))
+    return (lake_files.where(F.col("path").startswith(UPLOADS_ROOT + "/") & F.col("name").endswith(".wav"))
+            .where(uploads_label("path").isNotNull()).select(*cols))
+
+
+def label_folder(label_id: str | F.Column = "label_id") -> F.Column:
+    """The uploads folder of a label: ``/training data/uploads/<label_id>``."""
+    c = F.col(label_id) if isinstance(label_id, str) else label_id
+    return F.concat(F.lit(UPLOADS_ROOT + "/"), c.cast("string"))
 
 
 def label_uploads(cat: Catalog) -> DataFrame:
     """Each iteration label paired with its WAV uploads; labels without uploads keep one row."""
-    return (cat.model_labels.join(wav_uploads(cat.lake_files), "label_id", "left")
+    labels = cat.model_labels.withColumn("_folder", label_folder())
+    ups = wav_uploads(cat.lake_files)
+    return (labels.join(ups, labels["_folder"] == ups["upload_path"], "left")
             .select("iteration_id", "label_id", "combine_with_id", merged_class().alias("class_id"),
                     "upload_path", "upload_name"))
 
 
 def upload_counts(cat: Catalog) -> DataFrame:
     """WAV uploads each distinct iteration label contributes; 0 when there are none."""
-    per_label = wav_uploads(cat.lake_files).groupBy("label_id").agg(F.count(F.lit(1)).alias("copied"))
+    per_folder = wav_uploads(cat.lake_files).groupBy("upload_path").agg(F.count(F.lit(1)).alias("copied"))
     labels = cat.model_labels.groupBy("iteration_id", "label_id").agg(
-        F.min(F.coalesce("combine_with_id", F.lit(0))).alias("combine_with_id"))
-    return labels.join(per_label, "label_id", "left").select(
+        F.min(F.coalesce("combine_with_id", F.lit(0))).alias("combine_with_id")).withColumn(
+        "upload_path", label_folder())
+    return labels.join(per_folder, "upload_path", "left").select(
         "iteration_id", "label_id", "combine_with_id", F.coalesce("copied", F.lit(0)).alias("copied"))
 
 
 def iteration_uploads(cat: Catalog, iteration_id: int, with_content: bool = False) -> DataFrame:
     """Upload candidates of one iteration, one per (model_labels row, upload), in merged classes."""
-    chosen = cat.model_labels.where(F.col("iteration_id") == F.lit(iteration_id))
+    chosen = cat.model_labels.where(F.col("iteration_id") == F.lit(iteration_id)).withColumn(
+        "upload_path", label_folder())
     ups = wav_uploads(cat.lake_files, with_content)
-    return chosen.join(ups, "label_id").withColumn("class_id", merged_class())
+    return chosen.join(ups, "upload_path").withColumn("class_id", merged_class())
 
 
 def import_uploads(cat: Catalog, iteration_id: int) -> DataFrame:
