@@ -20,7 +20,7 @@ from earshot.functions import signal
 from earshot.functions.columns import RECORDINGS_ROOT, frame_index
 from earshot.functions.wav import HEADER_PREFIX, pcm16_to_float, read_header
 from earshot.sources.catalog import Catalog
-from earshot.sources.lake import attach_content, require_in_lake
+from earshot.sources.lake import require_in_lake, small_enough
 
 CLIP_SECS = signal.CLIP_SECS
 
@@ -34,8 +34,7 @@ HEADER = T.StructType([
 ])
 
 
-@F.pandas_udf(HEADER)
-def _parse_header(buf: pd.Series, length: pd.Series) -> pd.DataFrame:
+def _parse_header_batch(buf: pd.Series, length: pd.Series) -> pd.DataFrame:
     out = []
     for b, n in zip(buf, length):
         h = read_header(b, None if pd.isna(n) else int(n))
@@ -44,45 +43,90 @@ def _parse_header(buf: pd.Series, length: pd.Series) -> pd.DataFrame:
         {"sample_rate": "Int32", "channels": "Int32", "frames": "Int64", "data_start": "Int64"})
 
 
-def with_header(df: DataFrame) -> DataFrame:
-    """Add ``sample_rate, channels, frames, data_start, error`` parsed from ``content``/``length``."""
-    first = _parse_header(F.substring("content", 1, HEADER_PREFIX), F.col("length"))
-    df = df.withColumn("_h1", first)
-    whole = _parse_header(F.when(F.col("_h1.need_more"), F.col("content")), F.col("length"))
-    df = df.withColumn("_h", F.when(F.col("_h1.need_more"), whole).otherwise(F.col("_h1")))
-    return df.select(*[c for c in df.columns if c not in ("_h1", "_h")],
-                     "_h.sample_rate", "_h.channels", "_h.frames", "_h.data_start", "_h.error").drop("_h1", "_h")
+# Marked nondeterministic so that the optimizer keeps it after the join with the
+# requested files instead of pushing it (and the file bytes) down to the store scan.
+_parse_header = F.pandas_udf(_parse_header_batch, HEADER).asNondeterministic()
+
+
+def _lake(lake_files: DataFrame, prefix: str | None) -> DataFrame:
+    lake = lake_files if not prefix else lake_files.where(F.col("path").startswith(prefix))
+    return lake.withColumnRenamed("name", "file_name")
+
+
+def file_formats(files: DataFrame, lake_files: DataFrame, prefix: str | None = RECORDINGS_ROOT) -> DataFrame:
+    """Format of each distinct ``(path, file_name)``: ``length, sample_rate, channels, frames, data_start, error``.
+
+    Only a 4 KB prefix of each file reaches Python.  The few files whose
+    chunk list runs past it are parsed again from their whole bytes.
+    """
+    lake = _lake(lake_files, prefix)
+    head = lake.select("path", "file_name", "length", F.substring("content", 1, HEADER_PREFIX).alias("_head"))
+    side = F.broadcast(files) if small_enough(files) else files
+    first = side.join(head, ["path", "file_name"]).withColumn("_h", _parse_header("_head", "length")).drop("_head")
+    done = first.where(~F.col("_h.need_more"))
+    more = (first.where(F.col("_h.need_more")).drop("_h")
+            .join(lake.select("path", "file_name", "content"), ["path", "file_name"])
+            .withColumn("_h", _parse_header("content", "length")).drop("content"))
+    return done.unionByName(more).select(
+        *files.columns, "length", "_h.sample_rate", "_h.channels", "_h.frames", "_h.data_start", "_h.error")
 
 
 def read_recordings(requests: DataFrame, lake_files: DataFrame, prefix: str | None = RECORDINGS_ROOT) -> DataFrame:
-    """Requests (``path, file_name, ...``) with their header and ``content``.
+    """Requests (``path, file_name, ...``) with their file's format; no bytes are attached.
 
     A catalogued file missing from the store fails the job; a request without
     a path gets an error instead.
     """
     checked = require_in_lake(requests, lake_files)
-    found = with_header(attach_content(checked.where(F.col("path").isNotNull()), lake_files, prefix))
+    files = checked.where(F.col("path").isNotNull()).select("path", "file_name").distinct()
+    fmt = file_formats(files, lake_files, prefix)
+    found = checked.where(F.col("path").isNotNull()).join(fmt, ["path", "file_name"])
     nopath = checked.where(F.col("path").isNull()).select(
-        "*", F.lit(None).cast("long").alias("length"), F.lit(None).cast("binary").alias("content"),
+        "*", F.lit(None).cast("long").alias("length"),
         F.lit(None).cast("int").alias("sample_rate"), F.lit(None).cast("int").alias("channels"),
         F.lit(None).cast("long").alias("frames"), F.lit(None).cast("long").alias("data_start"),
         F.lit("no catalogued path").alias("error"))
     return found.unionByName(nopath)
 
 
+def attach_pcm(rows: DataFrame, lake_files: DataFrame, start_frame: str, frames: str,
+               prefix: str | None = RECORDINGS_ROOT, spread: bool = True) -> DataFrame:
+    """Add ``pcm``: the raw bytes of ``frames`` frames from ``start_frame`` of each row's file.
+
+    The file bytes are joined to the (small) row keys and sliced with
+    ``substring`` in the same generated code, so a file's bytes are never
+    copied per row.  Rows with null ``frames`` get null ``pcm``.
+    """
+    lake = _lake(lake_files, prefix).select("path", "file_name", "content")
+    block = F.col("channels") * 2
+    pos = (F.col("data_start") + F.col(start_frame) * block + 1).cast("int")
+    pcm = F.substring(F.col("content"), pos, (F.col(frames) * block).cast("int"))
+    wanted = rows.where(F.col(frames).isNotNull())
+    side = F.broadcast(wanted) if small_enough(wanted) else wanted
+    sliced = side.join(lake, ["path", "file_name"]).select(*rows.columns, pcm.alias("pcm"))
+    if spread:
+        # The exchange spreads the windows of a long (hot) recording over many
+        # tasks and keeps later Python stages from seeing whole files.
+        sliced = sliced.repartition("file_name", start_frame)
+    rest = rows.where(F.col(frames).isNull()).select(*rows.columns, F.lit(None).cast("binary").alias("pcm"))
+    return sliced.unionByName(rest)
+
+
 def headers(requests: DataFrame, lake_files: DataFrame) -> DataFrame:
     """Format of each requested file, without its bytes."""
-    return read_recordings(requests, lake_files).drop("content", "data_start", "length")
+    return read_recordings(requests, lake_files).drop("data_start", "length")
 
 
 def window_length(clip_secs: float = CLIP_SECS) -> F.Column:
     return frame_index(F.lit(float(clip_secs)), F.col("sample_rate"))
 
 
-def windows(recordings: DataFrame, clip_secs: float = CLIP_SECS, with_bytes: bool = False) -> DataFrame:
+def windows(recordings: DataFrame, clip_secs: float = CLIP_SECS, with_bytes: bool = False,
+            lake_files: DataFrame | None = None) -> DataFrame:
     """Consecutive ``clip_secs`` windows of each readable recording from frame 0; the last may be short.
 
-    Needs ``file_name`` and the header columns (and ``content`` for bytes).
+    Needs ``path, file_name`` and the format columns; with ``with_bytes`` the
+    window's samples are cut from ``lake_files`` into ``pcm``.
     """
     L = window_length(clip_secs)
     readable = recordings.where(F.col("error").isNull()).withColumn("_L", L)
@@ -95,12 +139,11 @@ def windows(recordings: DataFrame, clip_secs: float = CLIP_SECS, with_bytes: boo
     cols = [F.col("file_name"), F.col("window_idx").cast("int").alias("window_idx"), "offset", "start_frame",
             F.col("win_frames").alias("frames"), (F.col("win_frames") == F.col("_L")).alias("is_full"),
             "sample_rate", "channels"]
-    if with_bytes:
-        block = F.col("channels") * 2
-        pos = F.col("data_start") + F.col("start_frame") * block + 1
-        cols.append(F.substring(F.col("content"), pos.cast("int"), (F.col("win_frames") * block).cast("int"))
-                    .alias("pcm"))
-    return out.select(*cols)
+    if not with_bytes:
+        return out.select(*cols)
+    names = ["file_name", "window_idx", "offset", "start_frame", "frames", "is_full", "sample_rate", "channels"]
+    keyed = out.select(*cols, "path", "data_start")
+    return attach_pcm(keyed, lake_files, "start_frame", "frames").select(*names, "pcm")
 
 
 def clips(requests: DataFrame, lake_files: DataFrame, clip_secs: float = CLIP_SECS,
@@ -119,12 +162,9 @@ def clips(requests: DataFrame, lake_files: DataFrame, clip_secs: float = CLIP_SE
            .when(F.col("offset") < 0, F.lit("negative offset"))
            .when(start > F.col("frames"), F.lit("offset beyond the end of the recording")))
     rec = rec.withColumn("_err", err).withColumn("_start", start)
-    n = F.when(F.col("_err").isNull(), F.least(length, F.col("frames") - F.col("_start")))
-    block = F.col("channels") * 2
-    pcm = F.when(F.col("_err").isNull(), F.substring(
-        F.col("content"), (F.col("data_start") + F.col("_start") * block + 1).cast("int"), (n * block).cast("int")))
-    keep = [c for c in requests.columns]
-    return rec.select(*keep, "sample_rate", "channels", n.alias("frames"), pcm.alias("pcm"),
+    rec = rec.withColumn("_n", F.when(F.col("_err").isNull(), F.least(length, F.col("frames") - F.col("_start"))))
+    cut = attach_pcm(rec, lake_files, "_start", "_n", prefix)
+    return cut.select(*requests.columns, "sample_rate", "channels", F.col("_n").alias("frames"), "pcm",
                       F.col("_err").alias("error"))
 
 

@@ -18,7 +18,7 @@ def scan_recording_headers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def iteration_audio(cat: Catalog, iteration_id: int) -> DataFrame:
-    """The iteration's distinct recordings with header and bytes."""
+    """The iteration's distinct recordings with their file format (no bytes)."""
     recs = cat_ops.iteration_recordings(cat, iteration_id).select("file_name", "path")
     return audio.read_recordings(recs, cat.lake_files)
 
@@ -32,7 +32,7 @@ def corrupt_recordings(spark: SparkSession, root: str, iteration_id: int = EXAMP
 
 
 def iteration_windows(cat: Catalog, iteration_id: int, with_bytes: bool = False) -> DataFrame:
-    return audio.windows(iteration_audio(cat, iteration_id), with_bytes=with_bytes)
+    return audio.windows(iteration_audio(cat, iteration_id), with_bytes=with_bytes, lake_files=cat.lake_files)
 
 
 def window_recordings(spark: SparkSession, root: str, iteration_id: int = EXAMPLE_ITERATION) -> DataFrame:

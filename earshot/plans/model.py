@@ -139,7 +139,7 @@ def model_roundtrip(spark: SparkSession, root: str, iteration_id: int = EXAMPLE_
 
 
 def _windows(cat: Catalog, iteration_id: int) -> DataFrame:
-    return audio.windows(iteration_audio(cat, iteration_id), with_bytes=True)
+    return audio.windows(iteration_audio(cat, iteration_id), with_bytes=True, lake_files=cat.lake_files)
 
 
 def score_windows(spark: SparkSession, root: str, iteration_id: int = EXAMPLE_ITERATION) -> DataFrame:

@@ -104,7 +104,8 @@ def stream_new_recording_detections(spark: SparkSession, root: str, state: str |
                     # An iteration without any usable training sample has no model to score with.
                     continue
                 recs = rows.where(F.col("iteration_id") == F.lit(iteration_id)).select("file_name", "path")
-                win = audio.windows(audio.read_recordings(recs, cat.lake_files), with_bytes=True)
+                win = audio.windows(audio.read_recordings(recs, cat.lake_files), with_bytes=True,
+                                    lake_files=cat.lake_files)
                 scored = m.score_windows(model, win)
                 parts.append(scores.to_detections(scores.above_threshold(scored, threshold), iteration_id))
             target = os.path.join(out, f"batch={batch_id}")
