@@ -39,6 +39,10 @@ def _cut_and_write(spark: SparkSession, spots: DataFrame, lake_files: DataFrame,
     written = write_files(cut, output_root, target, F.col("pcm"), True, F.col("sample_rate"), F.col("channels"),
                           exclude=("pcm",))
     manifest_path = os.path.join(output_root, "_manifest")
+    # A clip that could not be cut reports no format.
+    ok = F.col("error").isNull()
+    written = (written.withColumn("sample_rate", F.when(ok, F.col("sample_rate")))
+               .withColumn("channels", F.when(ok, F.col("channels"))))
     written.select(*keys, *[c for c in MANIFEST_COLUMNS if c not in keys], "written_path") \
         .write.mode("overwrite").parquet(manifest_path)
     return spark.read.parquet(manifest_path)
