@@ -90,12 +90,13 @@ def read_recordings(requests: DataFrame, lake_files: DataFrame, prefix: str | No
 
 
 def attach_pcm(rows: DataFrame, lake_files: DataFrame, start_frame: str, frames: str,
-               prefix: str | None = RECORDINGS_ROOT, spread: bool = True) -> DataFrame:
+               prefix: str | None = RECORDINGS_ROOT, spread: bool = True, keep_empty: bool = True) -> DataFrame:
     """Add ``pcm``: the raw bytes of ``frames`` frames from ``start_frame`` of each row's file.
 
     The file bytes are joined to the (small) row keys and sliced with
     ``substring`` in the same generated code, so a file's bytes are never
-    copied per row.  Rows with null ``frames`` get null ``pcm``.
+    copied per row.  Rows with null ``frames`` get null ``pcm`` (or are left
+    out when ``keep_empty`` is false).
     """
     lake = _lake(lake_files, prefix).select("path", "file_name", "content")
     block = F.col("channels") * 2
@@ -108,6 +109,8 @@ def attach_pcm(rows: DataFrame, lake_files: DataFrame, start_frame: str, frames:
         # The exchange spreads the windows of a long (hot) recording over many
         # tasks and keeps later Python stages from seeing whole files.
         sliced = sliced.repartition("file_name", start_frame)
+    if not keep_empty:
+        return sliced
     rest = rows.where(F.col(frames).isNull()).select(*rows.columns, F.lit(None).cast("binary").alias("pcm"))
     return sliced.unionByName(rest)
 
@@ -143,7 +146,7 @@ def windows(recordings: DataFrame, clip_secs: float = CLIP_SECS, with_bytes: boo
         return out.select(*cols)
     names = ["file_name", "window_idx", "offset", "start_frame", "frames", "is_full", "sample_rate", "channels"]
     keyed = out.select(*cols, "path", "data_start")
-    return attach_pcm(keyed, lake_files, "start_frame", "frames").select(*names, "pcm")
+    return attach_pcm(keyed, lake_files, "start_frame", "frames", keep_empty=False).select(*names, "pcm")
 
 
 def clips(requests: DataFrame, lake_files: DataFrame, clip_secs: float = CLIP_SECS,

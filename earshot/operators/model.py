@@ -52,11 +52,17 @@ def sample_audio(training_set: DataFrame, lake_files: DataFrame, clip_secs: floa
     return audio.clips(req, lake_files, clip_secs, prefix=None)
 
 
+def to_vector(values: F.Column) -> F.Column:
+    """An MLlib vector from an array column; null stays null."""
+    return F.when(values.isNotNull(), array_to_vector(values))
+
+
 def sample_features(training_set: DataFrame, lake_files: DataFrame) -> DataFrame:
     """Feature vectors of the usable samples; empty, failed or undecodable clips are left out."""
     cut = sample_audio(training_set, lake_files).where(F.col("error").isNull() & (F.col("frames") > 0))
     return cut.select("class_id", "sample_name", "origin", "recording", "clip_offset",
-                      array_to_vector(audio.features_pcm("pcm", "channels", "sample_rate")).alias("features"))
+                      to_vector(audio.features_pcm("pcm", "channels", "sample_rate")).alias("features")) \
+        .where(F.col("features").isNotNull())
 
 
 def fit(train: DataFrame, classes: list[int], max_iter: int = MAX_ITER, seed: int = SEED) -> TrainedModel:
@@ -110,7 +116,7 @@ def score_windows(model: TrainedModel, windows: DataFrame) -> DataFrame:
     """
     full = windows.where("is_full").select(
         "file_name", "window_idx", "offset",
-        array_to_vector(audio.features_pcm("pcm", "channels", "sample_rate")).alias("features"))
+        to_vector(audio.features_pcm("pcm", "channels", "sample_rate")).alias("features"))
     scored = predict(model, full).select(
         "file_name", "window_idx", "offset",
         F.arrays_zip(model.class_array().alias("label_id"), F.col("probabilities").alias("probability"))
