@@ -41,7 +41,8 @@ def stream_label_quarantine(spark: SparkSession, root: str, state: str | None =
     q = (checked.writeStream.foreachBatch(jobs.batch_folder_writer(targets))
          .option("checkpointLocation", os.path.join(folder, "checkpoint")).trigger(availableNow=True).start())
     q.awaitTermination()
-    return spark.read.parquet(os.path.join(folder, "quarantine"))
+    # Folders are named after the micro-batch that wrote them; the id is not part of the rows.
+    return spark.read.parquet(os.path.join(folder, "quarantine")).drop("batch")
 
 
 def stream_clip_requests(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:

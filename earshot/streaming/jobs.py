@@ -23,8 +23,13 @@ from earshot.sources.catalog import SCHEMAS, Catalog
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A catalog table read as a stream of files, with its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    """A catalog table read as a stream of files, with its declared schema.
+
+    The stream picks up ``<name>.parquet`` and every later file that lands
+    beside it as ``<name>-<anything>.parquet``.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name]).option(
+        "pathGlobFilter", "{" + f"{name}.parquet,{name}-*.parquet" + "}")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(root)
