@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from earshot.functions import signal
 from earshot.functions.columns import RECORDINGS_ROOT, frame_index
 from earshot.functions.wav import HEADER_PREFIX, pcm16_to_float, read_header
+from earshot.session import workspace
 from earshot.sources.catalog import Catalog
 from earshot.sources.lake import require_in_lake, small_enough
 
@@ -56,19 +57,28 @@ def _lake(lake_files: DataFrame, prefix: str | None) -> DataFrame:
 def file_formats(files: DataFrame, lake_files: DataFrame, prefix: str | None = RECORDINGS_ROOT) -> DataFrame:
     """Format of each distinct ``(path, file_name)``: ``length, sample_rate, channels, frames, data_start, error``.
 
-    Only a 4 KB prefix of each file reaches Python.  The few files whose
-    chunk list runs past it are parsed again from their whole bytes.
+    Only a 4 KB prefix of each file reaches Python.  Files whose chunk list
+    runs past it are parsed again from their whole bytes; that second pass
+    is planned only when such a file exists.  The result (one small row per
+    file) is written once to the shared folder, so later size checks and plan
+    branches reuse it.
     """
+    workspace(files.sparkSession)
     lake = _lake(lake_files, prefix)
     head = lake.select("path", "file_name", "length", F.substring("content", 1, HEADER_PREFIX).alias("_head"))
     side = F.broadcast(files) if small_enough(files) else files
-    first = side.join(head, ["path", "file_name"]).withColumn("_h", _parse_header("_head", "length")).drop("_head")
-    done = first.where(~F.col("_h.need_more"))
-    more = (first.where(F.col("_h.need_more")).drop("_h")
-            .join(lake.select("path", "file_name", "content"), ["path", "file_name"])
-            .withColumn("_h", _parse_header("content", "length")).drop("content"))
-    return done.unionByName(more).select(
-        *files.columns, "length", "_h.sample_rate", "_h.channels", "_h.frames", "_h.data_start", "_h.error")
+    first = (side.join(head, ["path", "file_name"]).withColumn("_h", _parse_header("_head", "length"))
+             .drop("_head").persist())
+    parsed = first.where(~F.col("_h.need_more"))
+    if first.where(F.col("_h.need_more")).limit(1).count() > 0:
+        more = (first.where(F.col("_h.need_more")).drop("_h")
+                .join(lake.select("path", "file_name", "content"), ["path", "file_name"])
+                .withColumn("_h", _parse_header("content", "length")).drop("content"))
+        parsed = parsed.unionByName(more)
+    out = parsed.select(*files.columns, "length", "_h.sample_rate", "_h.channels", "_h.frames", "_h.data_start",
+                        "_h.error").checkpoint()
+    first.unpersist()
+    return out
 
 
 def read_recordings(requests: DataFrame, lake_files: DataFrame, prefix: str | None = RECORDINGS_ROOT) -> DataFrame:
