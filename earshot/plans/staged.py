@@ -95,3 +95,32 @@ def training_errors_by_station(spark: SparkSession, root: str) -> DataFrame:
     cat = read_catalog(spark, root)
     errors = reports.parse_training_errors(reports.read_eval_reports(cat.lake_files))
     return reports.errors_by_station(errors, cat_ops.iteration_project(cat), cat_ops.station_files(cat))
+
+
+# Recorder file names carry the recording start: ``<serial>_<YYYYMMDD>_<HHMMSS>.<suffix>``.
+START_PATTERN = r"_([0-9]{8}_[0-9]{6})\.[^.]*$"
+
+
+def recording_start(file_name: str | F.Column = "file_name") -> F.Column:
+    """Recording start (UTC) parsed from a recorder file name; null when the name carries none."""
+    c = F.col(file_name) if isinstance(file_name, str) else file_name
+    stamp = F.regexp_extract(c, START_PATTERN, 1)
+    return F.when(stamp != "", F.try_to_timestamp(stamp, F.lit("yyyyMMdd_HHmmss")).cast("timestamp_ntz"))
+
+
+def detection_timeline(spark: SparkSession, root: str, threshold: float = scores.DEFAULT_THRESHOLD) -> DataFrame:
+    """Detections per iteration, station, label and UTC day of the detected sound.
+
+    A detection's time is its recording's start (from the file name) plus the
+    window offset; detections of recordings whose name carries no start count
+    under a null day.  Stations are found as for the per-station summary.
+    """
+    cat = read_catalog(spark, root)
+    det = scores.detect_from_staged_scores(cat.staged_scores, None, threshold)
+    its = cat_ops.iteration_project(cat).select("iteration_id", "project_id")
+    stations = cat_ops.station_files(cat)
+    at = recording_start() + F.make_dt_interval(secs=F.col("offset").cast("decimal(18,6)"))
+    return (det.join(its, "iteration_id").join(stations, ["file_name", "project_id"])
+            .withColumn("day", F.to_date(at))
+            .groupBy("iteration_id", "station_id", "label_id", "day")
+            .agg(F.count(F.lit(1)).alias("detections"), F.countDistinct("file_name").alias("files")))

@@ -181,3 +181,38 @@ def test_offset_text_for_small_and_large_values(spark):
     values = [0.0, 4.0, 8.25, 7.3, 0.1 + 0.2, 1e-4, 1.5e-7, 123456789.0, 1e7, -2.5, 599.9999999999999]
     df = spark.createDataFrame([(v,) for v in values], "x double")
     assert [r[0] for r in df.select(decimal_text("x")).collect()] == [plain(v) for v in values]
+
+
+def test_labels_out_of_range(spark, example):
+    root, t = example
+    lake = {(r["path"], r["name"]): r["content"] for r in t["lake_files"]}
+    best = {}
+    for r in t["audio_files"]:
+        if r["name"] is not None and r["path"] is not None:
+            best[r["name"]] = min(best.get(r["name"], r["path"]), r["path"])
+    if any((p, n) not in lake for n, p in best.items()):
+        return
+    want = []
+    for r in t["labeled_clips"]:
+        f, o = r["file_name"], r["offset"]
+        if f not in best or o is None:
+            continue
+        h = parse(lake[(best[f], f)])
+        if not h:
+            continue
+        rate, _, frames = h
+        if o < 0 or math.trunc(o * rate) >= frames:
+            want.append((f, o, r["label_id"], r["user_id"], best[f], frames / rate))
+    got = [tuple(r) for r in audio_jobs.labels_out_of_range(spark, root).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_corrupt_recordings(spark, example):
+    root, t = example
+    lake = {(r["path"], r["name"]): r["content"] for r in t["lake_files"]}
+    recs = iteration_recordings(t, 4)
+    if any(p is not None and (p, n) not in lake for n, p in recs.items()):
+        return
+    want = {(n, p) for n, p in recs.items() if p is not None and parse(lake[(p, n)]) is None}
+    got = {(r.file_name, r.path) for r in audio_jobs.corrupt_recordings(spark, root).collect() if r.path is not None}
+    assert got == want
