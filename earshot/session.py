@@ -77,13 +77,13 @@ def subfolder(spark: SparkSession, *parts: str) -> str:
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Make this package importable by the session's Python workers (once per context).
+    """Make this package importable by a local session's Python workers (once per context).
 
-    On a cluster where the package is installed on every node this only adds
-    a small archive to the job's files.
+    A cluster installs the package on every node, so nothing is shipped there;
+    in local mode the archive is built on the one machine that runs everything.
     """
     sc = spark.sparkContext
-    if getattr(sc, "_earshot_shipped", False):
+    if getattr(sc, "_earshot_shipped", False) or not sc.master.startswith("local"):
         return
     package = os.path.dirname(os.path.abspath(__file__))
     staging = tempfile.mkdtemp(prefix="earshot-lib-")

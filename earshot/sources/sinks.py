@@ -53,11 +53,11 @@ def append_rows(df: DataFrame, path: str, max_writers: int = MAX_WRITERS) -> Non
     df.repartition(max_writers).write.mode("append").partitionBy("iteration_id").parquet(path)
 
 
-def replace_iteration(df: DataFrame, path: str, iteration_id: int) -> None:
+def replace_iteration(df: DataFrame, path: str, iteration_id: int, max_writers: int = MAX_WRITERS) -> None:
     """Replace one iteration's rows with ``df``'s; other iterations stay byte for byte."""
     part = os.path.join(path, f"iteration_id={int(iteration_id)}")
     rows = df.where(F.col("iteration_id") == F.lit(iteration_id)).drop("iteration_id")
-    rows.repartition(1).write.mode("overwrite").parquet(part)
+    rows.repartition(max_writers).write.mode("overwrite").parquet(part)
 
 
 def append_detections(df: DataFrame, path: str, max_writers: int = MAX_WRITERS) -> None:
