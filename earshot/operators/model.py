@@ -137,6 +137,7 @@ def classes_of(train: DataFrame) -> list[int]:
 
 
 def iteration_model_folder(root: str, iteration_id: int, catalog: str = "") -> str:
-    """``<root>/models/<catalog key>/iteration=<id>``: models of different catalogs never mix."""
-    key = hashlib.sha1(catalog.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    """``<root>/models/<key>/iteration=<id>``: models of different catalogs or feature layouts never mix."""
+    layout = f"{catalog.rstrip('/')}|features={FEATURES}|hidden={HIDDEN}"
+    key = hashlib.sha1(layout.encode("utf-8")).hexdigest()[:12]
     return os.path.join(root, "models", key, f"iteration={int(iteration_id)}")
