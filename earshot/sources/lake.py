@@ -1,12 +1,11 @@
-"""The file store: attaching file bytes to catalog rows.
+"""The file store: membership checks and size-checked broadcasts.
 
 ``lake_files`` holds one row per stored file with its bytes.  Requests (rows
 with ``path`` and ``file_name``) are checked against the store's keys first, a
 key-only join that never reads the bytes; a catalogued file missing from the
-store fails the job when the plan runs.  The bytes are then attached with an
-inner join.  When the request side is proven small by an exact count it is
-broadcast, so the store streams through without shuffling any file contents;
-otherwise both sides shuffle on the file key.
+store fails the job when the plan runs.  When the request side is proven
+small by an exact count it is broadcast, so the store streams through without
+being shuffled; otherwise both sides shuffle on the file key.
 """
 
 from __future__ import annotations
@@ -18,39 +17,25 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-class MissingLakeFile(RuntimeError):
-    """A catalogued recording is absent from the file store."""
-
-
 def require_in_lake(requests: DataFrame, lake_files: DataFrame) -> DataFrame:
     """``requests`` unchanged, but the plan fails if any ``(path, file_name)`` is not in the store.
 
-    Rows with a null path are not looked up.
+    Rows with a null path are not looked up.  The distinct requested keys are
+    matched against a streamed scan of the store's keys (broadcast when an
+    exact count proves them few), so the store itself is never shuffled; the
+    small set of found keys then flags each request.
     """
-    keys = lake_files.select(F.col("path").alias("_lk_path"), F.col("name").alias("_lk_name"),
-                             F.lit(True).alias("_lk_found"))
-    joined = requests.join(keys, (requests["path"] == keys["_lk_path"]) &
-                           (requests["file_name"] == keys["_lk_name"]), "left")
+    keys = (requests.where(F.col("path").isNotNull()).select("path", "file_name").distinct())
+    store = lake_files.select("path", F.col("name").alias("file_name"))
+    side = F.broadcast(keys) if small_enough(keys) else keys
+    found = side.join(store, ["path", "file_name"]).distinct().withColumn("_lk_found", F.lit(True))
+    joined = requests.join(found, ["path", "file_name"], "left")
     missing = F.col("path").isNotNull() & F.col("_lk_found").isNull()
     check = F.when(missing, F.raise_error(F.concat(
         F.lit("catalogued file missing from the file store: "), F.col("path"), F.lit("/"), F.col("file_name"))))
-    return joined.where(check.isNull()).drop("_lk_path", "_lk_name", "_lk_found")
+    return joined.where(check.isNull()).select(*requests.columns)
 
 
 def small_enough(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     """Whether ``df`` has at most ``max_rows`` rows, counted exactly (a bounded action)."""
     return df.limit(max_rows + 1).count() <= max_rows
-
-
-def attach_content(requests: DataFrame, lake_files: DataFrame, prefix: str | None = None,
-                   max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Inner-join file ``length`` and ``content`` onto requests by ``(path, file_name)``.
-
-    ``prefix`` limits the store scan to one folder tree (pushed down to Parquet).
-    """
-    lake = lake_files
-    if prefix:
-        lake = lake.where(F.col("path").startswith(prefix))
-    lake = lake.select("path", F.col("name").alias("file_name"), "length", "content")
-    side = F.broadcast(requests) if small_enough(requests, max_rows) else requests
-    return side.join(lake, ["path", "file_name"])
