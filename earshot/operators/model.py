@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import time
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -87,26 +88,45 @@ def predict(model: TrainedModel, features: DataFrame) -> DataFrame:
                       probs.alias("probabilities")).drop("features")
 
 
-def save(model: TrainedModel, spark: SparkSession, folder: str) -> None:
-    """Store the pipeline with its class list and signal settings."""
-    model.pipeline.write().overwrite().save(os.path.join(folder, "pipeline"))
+def _fs(spark: SparkSession, folder: str):
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
+def _versions(spark: SparkSession, folder: str) -> list[str]:
+    """Saved versions under an iteration's model folder, oldest first."""
+    fs, path = _fs(spark, folder)
+    if not fs.exists(path):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(path)]
+    done = [n for n in names if n.startswith("v") and fs.exists(_fs(spark, os.path.join(folder, n, "meta"))[1])]
+    return sorted(done)
+
+
+def save(model: TrainedModel, spark: SparkSession, folder: str) -> str:
+    """Store the pipeline with its class list and signal settings as a new version; returns its folder.
+
+    Earlier versions are kept; ``load`` reads the newest complete one.
+    """
+    version = os.path.join(folder, f"v{time.time_ns():020d}")
+    model.pipeline.write().save(os.path.join(version, "pipeline"))
     meta = {"classes": model.classes, "clip_secs": model.clip_secs, "target_rate": model.target_rate,
             "n_mels": model.n_mels}
-    spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").text(
-        os.path.join(folder, "meta"))
+    spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.text(os.path.join(version, "meta"))
+    return version
 
 
 def load(spark: SparkSession, folder: str) -> TrainedModel:
-    """Load a model stored by ``save``."""
-    meta = json.loads(spark.read.text(os.path.join(folder, "meta")).first()[0])
-    return TrainedModel(PipelineModel.load(os.path.join(folder, "pipeline")), [int(c) for c in meta["classes"]],
+    """Load the newest model stored by ``save`` under ``folder``."""
+    version = os.path.join(folder, _versions(spark, folder)[-1])
+    meta = json.loads(spark.read.text(os.path.join(version, "meta")).first()[0])
+    return TrainedModel(PipelineModel.load(os.path.join(version, "pipeline")), [int(c) for c in meta["classes"]],
                         meta["clip_secs"], meta["target_rate"], meta["n_mels"])
 
 
 def exists(spark: SparkSession, folder: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(os.path.join(folder, "meta"))
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+    return bool(_versions(spark, folder))
 
 
 def score_windows(model: TrainedModel, windows: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ def _cut_and_write(spark: SparkSession, spots: DataFrame, lake_files: DataFrame,
     written = (written.withColumn("sample_rate", F.when(ok, F.col("sample_rate")))
                .withColumn("channels", F.when(ok, F.col("channels"))))
     written.select(*keys, *[c for c in MANIFEST_COLUMNS if c not in keys], "written_path") \
-        .write.mode("overwrite").parquet(manifest_path)
+        .write.mode("errorifexists").parquet(manifest_path)
     return spark.read.parquet(manifest_path)
 
 
@@ -84,5 +84,5 @@ def import_uploads(spark: SparkSession, root: str, iteration_id: int = EXAMPLE_I
                       F.lit("/"), F.col("name"))
     written = write_files(rows, out, target, F.col("content"), False)
     manifest_path = os.path.join(out, "_manifest")
-    written.write.mode("overwrite").parquet(manifest_path)
+    written.write.mode("errorifexists").parquet(manifest_path)
     return spark.read.parquet(manifest_path).select("class_id", "name", "label_id", "content")

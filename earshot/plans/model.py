@@ -169,8 +169,9 @@ def classify_files(spark: SparkSession, root: str, iteration_id: int = EXAMPLE_I
               .join(per_file, ["iteration_id", "file_name"], "left")
               .select("iteration_id", "file_name", "path", "name",
                       F.coalesce("results_json", F.lit("[]")).alias("results_json")))
-    path = staged_path or os.path.join(workspace(spark), "staged_scores", f"iteration_id={int(iteration_id)}")
-    staged.drop("iteration_id").write.mode("overwrite").parquet(path)
+    path = staged_path or os.path.join(sinks.new_table_path(spark, "staged_scores"),
+                                       f"iteration_id={int(iteration_id)}")
+    staged.drop("iteration_id").write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path).select(F.lit(iteration_id).cast("long").alias("iteration_id"), "file_name",
                                            "path", "name", "results_json")
 

@@ -114,7 +114,8 @@ def stream_new_recording_detections(spark: SparkSession, root: str, state: str |
                 result = parts[0]
                 for p in parts[1:]:
                     result = result.unionByName(p)
-                result.write.mode("overwrite").parquet(target)
+                # A replayed batch keeps the output its first attempt committed.
+                result.write.mode("ignore").parquet(target)
         finally:
             rows.unpersist()
 

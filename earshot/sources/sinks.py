@@ -54,7 +54,11 @@ def append_rows(df: DataFrame, path: str, max_writers: int = MAX_WRITERS) -> Non
 
 
 def replace_iteration(df: DataFrame, path: str, iteration_id: int, max_writers: int = MAX_WRITERS) -> None:
-    """Replace one iteration's rows with ``df``'s; other iterations stay byte for byte."""
+    """Replace one iteration's rows with ``df``'s; other iterations stay byte for byte.
+
+    Only the ``iteration_id=<id>`` partition folder of a result table written
+    by this module is replaced; that is the one removal a replace-mode load asks for.
+    """
     part = os.path.join(path, f"iteration_id={int(iteration_id)}")
     rows = df.where(F.col("iteration_id") == F.lit(iteration_id)).drop("iteration_id")
     rows.repartition(max_writers).write.mode("overwrite").parquet(part)
@@ -77,5 +81,5 @@ def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append", max_wr
 
 
 def write_snapshot(df: DataFrame, path: str) -> None:
-    """Write a whole table as a new snapshot folder."""
-    df.write.mode("overwrite").parquet(path)
+    """Write a whole table as a new snapshot folder (which must not exist yet)."""
+    df.write.mode("errorifexists").parquet(path)

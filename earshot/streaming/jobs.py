@@ -4,8 +4,8 @@ Each job reads a catalog table as a stream of new rows, joins it with static
 catalog tables, and writes to a sink whose progress is kept in a checkpoint
 folder: a restart with the same checkpoint neither loses nor repeats rows.
 Sinks are either Spark's exactly-once file sink or ``foreachBatch`` writes
-that overwrite a folder named after the batch id, which makes a replayed
-batch replace its own earlier output.
+into a folder named after the batch id, which a replayed batch finds
+already committed and leaves alone.
 """
 
 from __future__ import annotations
@@ -46,12 +46,15 @@ def run_to_files(df: DataFrame, path: str, checkpoint: str, partition_by: list[s
 
 
 def batch_folder_writer(targets: dict[str, tuple[callable, str]]):
-    """``foreachBatch`` function writing each derived frame to ``<folder>/batch=<id>``, replacing a replay."""
+    """``foreachBatch`` function writing each derived frame to ``<folder>/batch=<id>``.
+
+    A replayed batch finds its folder already committed and leaves it as it is.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             for derive, folder in targets.values():
-                derive(batch).write.mode("overwrite").parquet(os.path.join(folder, f"batch={batch_id}"))
+                derive(batch).write.mode("ignore").parquet(os.path.join(folder, f"batch={batch_id}"))
         finally:
             batch.unpersist()
     return write
