@@ -305,3 +305,26 @@ def recording_inventory(cat: Catalog, project_recordings: DataFrame, clip_secs:
         F.coalesce(F.sum(F.when(ok & (L > 0), F.floor(F.col("frames") / L))), F.lit(0)).cast("long")
         .alias("full_windows"),
         F.count_if(ok & (L > 0) & (F.pmod(F.col("frames"), L) > 0)).alias("short_windows"))
+
+
+def window_skew(cat: Catalog, project_recordings: DataFrame, clip_secs: float = CLIP_SECS) -> DataFrame:
+    """Per project: how the windows a detection run scores are spread over its recordings.
+
+    ``project_recordings`` holds ``project_id, file_name, path``.  Rows:
+    ``project_id, recordings, windows, max_windows, largest_file, largest_share``
+    (the largest recording's share of the project's windows).  Only mergeable
+    aggregates are used, so a project of any size is summarised without
+    sorting its recordings.
+    """
+    files = project_recordings.select("path", "file_name").where(F.col("path").isNotNull()).distinct()
+    fmt = headers(files, cat.lake_files).where(F.col("error").isNull()).select(
+        "path", "file_name", "sample_rate", "frames")
+    L = frame_index(F.lit(float(clip_secs)), "sample_rate")
+    per_file = (project_recordings.join(fmt, ["path", "file_name"])
+                .select("project_id", "file_name",
+                        F.when(L > 0, F.ceil(F.col("frames") / L)).otherwise(F.lit(0)).cast("long").alias("windows")))
+    return (per_file.groupBy("project_id").agg(
+                F.count(F.lit(1)).alias("recordings"), F.sum("windows").alias("windows"),
+                F.max("windows").alias("max_windows"),
+                F.max_by("file_name", F.struct("windows", "file_name")).alias("largest_file"))
+            .withColumn("largest_share", F.try_divide(F.col("max_windows").cast("double"), F.col("windows"))))

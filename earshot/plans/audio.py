@@ -113,3 +113,15 @@ def fit_frames(spark: SparkSession, root: str, iteration_id: int = EXAMPLE_ITERA
     return fitted.select("class_id", "sample_name", F.lit(signal.N_MELS).alias("n_mels"),
                          (F.size("f.mel") / F.lit(signal.N_MELS)).cast("int").alias("n_frames"),
                          F.col("f.source_frames").alias("source_frames")).where(F.col("n_frames") == width)
+
+
+def window_skew_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per project: recordings, windows, the largest recording and its share of the windows.
+
+    A large share means one recording dominates the project's detection work;
+    the window exchange after byte slicing spreads it over tasks.
+    """
+    cat = read_catalog(spark, root)
+    recs = (cat_ops.catalog_projects(cat).where(F.col("name").isNotNull())
+            .groupBy("project_id", F.col("name").alias("file_name")).agg(F.min("path").alias("path")))
+    return audio.window_skew(cat, recs)

@@ -216,3 +216,36 @@ def test_corrupt_recordings(spark, example):
     want = {(n, p) for n, p in recs.items() if p is not None and parse(lake[(p, n)]) is None}
     got = {(r.file_name, r.path) for r in audio_jobs.corrupt_recordings(spark, root).collect() if r.path is not None}
     assert got == want
+
+
+def test_window_skew_report(spark, example):
+    root, t = example
+    lake = {(r["path"], r["name"]): r["content"] for r in t["lake_files"]}
+    station = {r["serial_number"]: r["station_id"] for r in t["equipment"]}
+    proj_of = {r["id"]: r["project_id"] for r in t["monitoring_stations"]}
+    recs = {}
+    for r in t["audio_files"]:
+        if r["name"] is None or r["sn"] not in station or proj_of.get(station[r["sn"]]) is None:
+            continue
+        key = (proj_of[station[r["sn"]]], r["name"])
+        if r["path"] is not None:
+            recs[key] = min(recs.get(key) or r["path"], r["path"])
+        else:
+            recs.setdefault(key, None)
+    if any(p is not None and (p, n) not in lake for (_, n), p in recs.items()):
+        return
+    per = {}
+    for (proj, n), path in recs.items():
+        h = parse(lake[(path, n)]) if path else None
+        if not h:
+            continue
+        rate, _, frames = h
+        per.setdefault(proj, []).append((-(-frames // int(4.0 * rate)), n))
+    want = {}
+    for proj, items in per.items():
+        total = sum(w for w, _ in items)
+        top = max(items)
+        want[proj] = (len(items), total, top[0], top[1], top[0] / total if total else None)
+    got = {r.project_id: (r.recordings, r.windows, r.max_windows, r.largest_file, r.largest_share)
+           for r in audio_jobs.window_skew_report(spark, root).collect()}
+    assert got == want

@@ -1,4 +1,7 @@
-"""Scores, iterations, merge chains, splits and result tables on small inputs built here."""
+"""Scores, iterations, merge chains, splits and result tables on small inputs built here.
+
+All scores, report lines and iterations below are made up for the tests.
+"""
 
 import datetime as dt
 import random
