@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.operators import iterations as it_ops
 from earshot.operators import reports, scores
+from earshot.plans import model
 from earshot.plans.defaults import EXAMPLE_ITERATION
 from earshot.sources import sinks
 from earshot.sources.catalog import SCHEMAS, read_catalog
@@ -87,3 +89,30 @@ def accuracy_updates(spark: SparkSession, root: str) -> DataFrame:
     cat = read_catalog(spark, root)
     acc = reports.iteration_accuracy(reports.read_eval_reports(cat.lake_files))
     return it_ops.set_accuracy(cat.iterations, acc).select(*[F.col(c) for c in iterations_schema_columns()])
+
+
+def run_next_iteration(spark: SparkSession, root: str, snapshot_root: str | None = None,
+                       now: dt.datetime | None = None) -> DataFrame:
+    """One scheduler step: start the next ready iteration, run its job, then mark it done.
+
+    The started table is written as a snapshot before the job runs; the job is
+    training for ``training`` and detection for ``running``.  On success a
+    second snapshot marks the iteration ``trained`` or ``finished``; a failed
+    job raises and leaves only the first snapshot.  Returns the final table
+    (or the unchanged table when nothing is ready).
+    """
+    cat = read_catalog(spark, root)
+    folder = snapshot_root or sinks.new_table_path(spark, "model_iterations")
+    picked = it_ops.next_iteration(cat.iterations).collect()
+    if not picked:
+        return cat.iterations
+    iteration_id, status = int(picked[0]["id"]), picked[0]["status"]
+    started_path = os.path.join(folder, "started")
+    started = start_next_iteration(spark, root, now, snapshot=started_path)
+    if status == "ready_to_train":
+        model.train_iteration(spark, root, iteration_id)
+    else:
+        model.detect_iteration(spark, root, iteration_id)
+    finished_path = os.path.join(folder, "finished")
+    sinks.write_snapshot(it_ops.finish_iteration(started, iteration_id, _now(now)), finished_path)
+    return spark.read.parquet(finished_path)

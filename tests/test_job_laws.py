@@ -59,3 +59,13 @@ def test_scheduler_changes_one_row(spark, root):
     (picked,) = [r.id for r in scheduler.next_iteration(spark, root).collect()]
     assert changed == [picked]
     assert after[picked][4] in ("training", "running") and after[picked][2] == now
+
+
+def test_one_scheduler_step(spark, root, tmp_path):
+    now = dt.datetime(2026, 7, 1)
+    (picked,) = scheduler.next_iteration(spark, root).collect()
+    final = {r.id: r for r in scheduler.run_next_iteration(spark, root, str(tmp_path / "snap"), now=now).collect()}
+    started = {r.id: r for r in spark.read.parquet(str(tmp_path / "snap" / "started")).collect()}
+    expected = {"ready_to_train": ("training", "trained"), "ready_to_run": ("running", "finished")}[picked.status]
+    assert (started[picked.id].status, final[picked.id].status) == expected
+    assert final[picked.id].updated == now
