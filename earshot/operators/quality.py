@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.session import materialize
 from earshot.sources.catalog import Catalog
 
 # Checks of one label row against the catalog, in report order.
@@ -155,7 +156,7 @@ def resolve_merge_chains(spark: SparkSession, model_labels: DataFrame) -> DataFr
                          .otherwise(F.least(F.col("hops") + F.col("hops2"), F.lit(1 << 40))).alias("hops"),
                          (F.col("done") | F.col("done2")).alias("done")))
         if i % 4 == 3:
-            state = state.checkpoint()
+            state = materialize(state)
     one_hop = edges.select("iteration_id", "label_id", F.col("t").alias("one_hop"))
     return (nodes.join(state, ["iteration_id", "label_id"]).join(one_hop, ["iteration_id", "label_id"], "left")
             .select("iteration_id", "label_id",

@@ -20,7 +20,7 @@ from earshot.operators import reports, scores, uploads
 from earshot.operators.iterations import set_accuracy
 from earshot.plans.audio import iteration_audio
 from earshot.plans.defaults import EXAMPLE_ITERATION
-from earshot.session import workspace
+from earshot.session import materialize, workspace
 from earshot.sources import sinks
 from earshot.sources.catalog import Catalog, read_catalog
 
@@ -35,7 +35,7 @@ def _features(spark: SparkSession, cat: Catalog, iteration_id: int) -> DataFrame
     ts = uploads.training_set(cat, iteration_id)
     roles = uploads.split_samples(ts)
     feats = m.sample_features(ts, cat.lake_files).join(roles, ["class_id", "sample_name"])
-    return feats.checkpoint()
+    return materialize(feats)
 
 
 class NoTrainingSamples(RuntimeError):
@@ -107,7 +107,7 @@ def train_iteration(spark: SparkSession, root: str, iteration_id: int = EXAMPLE_
     """
     cat = read_catalog(spark, root)
     _, verify = train(spark, cat, iteration_id)
-    verify = verify.checkpoint()
+    verify = materialize(verify)
     errors = errors_from_predictions(verify, iteration_id)
     summary = verify.agg(F.count_if(F.col("class_id") != F.col("predicted_class")).alias("mistakes"),
                          F.count(F.lit(1)).alias("total")).select(
@@ -130,7 +130,7 @@ def model_roundtrip(spark: SparkSession, root: str, iteration_id: int = EXAMPLE_
     model, _ = train(spark, cat, iteration_id)
     folder = m.iteration_model_folder(workspace(spark), iteration_id, cat.root)
     loaded = m.load(spark, folder)
-    windows = _windows(cat, iteration_id).checkpoint()
+    windows = materialize(_windows(cat, iteration_id))
     a = m.score_windows(model, windows)
     b = m.score_windows(loaded, windows).withColumnRenamed("probability", "reloaded_probability")
     return a.join(b, ["file_name", "window_idx", "offset", "label_id"]).select(

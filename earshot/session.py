@@ -12,7 +12,7 @@ import os
 import shutil
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC timestamps, adaptive execution with skew
 # splitting, and small Arrow batches because audio rows are large.
@@ -91,3 +91,17 @@ def ship_library(spark: SparkSession) -> None:
                                   base_dir=os.path.basename(package))
     sc.addPyFile(archive)
     sc._earshot_shipped = True
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and return it with its lineage cut.
+
+    The frame is cached while the checkpoint is written, so its plan runs
+    once rather than twice; the cache is released afterwards.
+    """
+    workspace(df.sparkSession)
+    cached = df.persist()
+    try:
+        return cached.checkpoint()
+    finally:
+        cached.unpersist()
