@@ -129,19 +129,24 @@ def exists(spark: SparkSession, folder: str) -> bool:
     return bool(_versions(spark, folder))
 
 
-def score_windows(model: TrainedModel, windows: DataFrame) -> DataFrame:
-    """One probability per class for every window; windows that are not full score 0.0 for every class.
+def window_features(windows: DataFrame) -> DataFrame:
+    """``file_name, window_idx, offset, is_full, features``: the model input of each full window.
 
-    ``windows`` holds ``file_name, window_idx, offset, is_full, pcm, channels, sample_rate``.
+    Windows that are not full keep a null vector; they are never scored.
     """
-    full = windows.where("is_full").select(
-        "file_name", "window_idx", "offset",
-        to_vector(audio.features_pcm("pcm", "channels", "sample_rate")).alias("features"))
+    vec = to_vector(audio.features_pcm("pcm", "channels", "sample_rate"))
+    return windows.select("file_name", "window_idx", "offset", "is_full",
+                          F.when(F.col("is_full"), vec).alias("features"))
+
+
+def score_features(model: TrainedModel, features: DataFrame) -> DataFrame:
+    """One probability per class for every window; windows that are not full score 0.0 for every class."""
+    full = features.where("is_full").select("file_name", "window_idx", "offset", "features")
     scored = predict(model, full).select(
         "file_name", "window_idx", "offset",
         F.arrays_zip(model.class_array().alias("label_id"), F.col("probabilities").alias("probability"))
         .alias("s"))
-    zeros = windows.where(~F.col("is_full")).select(
+    zeros = features.where(~F.col("is_full")).select(
         "file_name", "window_idx", "offset",
         F.arrays_zip(model.class_array().alias("label_id"),
                      F.array_repeat(F.lit(0.0).cast("float"), len(model.classes)).alias("probability")).alias("s"))
@@ -151,6 +156,11 @@ def score_windows(model: TrainedModel, windows: DataFrame) -> DataFrame:
         F.col("probability").cast("float").alias("probability"))
 
 
+def score_windows(model: TrainedModel, windows: DataFrame) -> DataFrame:
+    """One probability per class for every window of ``windows`` (with ``pcm``, ``channels``, ``sample_rate``)."""
+    return score_features(model, window_features(windows))
+
+
 def classes_of(train: DataFrame) -> list[int]:
     """The sorted class ids present among training rows (a handful of values)."""
     return sorted(int(r[0]) for r in train.select("class_id").distinct().collect())

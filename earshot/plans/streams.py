@@ -18,7 +18,7 @@ from earshot.operators import catalog as cat_ops
 from earshot.operators import model as m
 from earshot.operators import scores
 from earshot.plans.model import NoTrainingSamples, model_for
-from earshot.session import workspace
+from earshot.session import materialize, workspace
 from earshot.sources import sinks
 from earshot.sources.catalog import read_catalog
 from earshot.streaming import jobs
@@ -97,6 +97,11 @@ def stream_new_recording_detections(spark: SparkSession, root: str, state: str |
         rows = rows.groupBy("iteration_id", "file_name").agg(F.min("path").alias("path")).persist()
         try:
             wanted = sorted(r[0] for r in rows.select("iteration_id").distinct().collect())
+            # Each new recording is decoded and featurised once, whatever the number of iterations.
+            files = rows.groupBy("file_name").agg(F.min("path").alias("path"))
+            win = audio.windows(audio.read_recordings(files, cat.lake_files), with_bytes=True,
+                                lake_files=cat.lake_files)
+            feats = materialize(m.window_features(win))
             parts = []
             for iteration_id in wanted:
                 try:
@@ -104,10 +109,8 @@ def stream_new_recording_detections(spark: SparkSession, root: str, state: str |
                 except NoTrainingSamples:
                     # An iteration without any usable training sample has no model to score with.
                     continue
-                recs = rows.where(F.col("iteration_id") == F.lit(iteration_id)).select("file_name", "path")
-                win = audio.windows(audio.read_recordings(recs, cat.lake_files), with_bytes=True,
-                                    lake_files=cat.lake_files)
-                scored = m.score_windows(model, win)
+                mine = rows.where(F.col("iteration_id") == F.lit(iteration_id)).select("file_name")
+                scored = m.score_features(model, feats.join(mine, "file_name"))
                 parts.append(scores.to_detections(scores.above_threshold(scored, threshold), iteration_id))
             target = os.path.join(out, f"batch={batch_id}")
             if parts:
