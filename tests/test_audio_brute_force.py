@@ -249,3 +249,40 @@ def test_window_skew_report(spark, example):
     got = {r.project_id: (r.recordings, r.windows, r.max_windows, r.largest_file, r.largest_share)
            for r in audio_jobs.window_skew_report(spark, root).collect()}
     assert got == want
+
+
+def data_start(data):
+    """Byte offset of the samples of a readable file (same walk as ``parse``)."""
+    pos, seen_fmt = 12, False
+    while pos + 8 <= len(data):
+        cid, size = data[pos:pos + 4], struct.unpack("<I", data[pos + 4:pos + 8])[0]
+        if cid == b"fmt ":
+            seen_fmt = True
+        elif cid == b"data" and seen_fmt:
+            return pos + 8
+        pos += 8 + size + (size % 2)
+    return None
+
+
+def test_cut_clips_samples(spark, example):
+    root, t = example
+    lake = {(r["path"], r["name"]): r["content"] for r in t["lake_files"]}
+    rows = catalog_jobs.training_samples(spark, root).collect()
+    if any(r.path is not None and (r.path, r.file_name) not in lake for r in rows):
+        return
+    got = {r.sample_name: r for r in audio_jobs.cut_clips(spark, root).collect()}
+    assert set(got) == {r.sample_name for r in rows}
+    for r in rows:
+        c = got[r.sample_name]
+        data = lake.get((r.path, r.file_name)) if r.path else None
+        h = parse(data) if data is not None else None
+        if not h or r.offset is None or r.offset < 0 or math.trunc(r.offset * h[0]) > h[2]:
+            assert c.error is not None and c.samples is None
+            continue
+        rate, ch, frames = h
+        start = math.trunc(r.offset * rate)
+        n = min(math.trunc(4.0 * rate), frames - start)
+        base = data_start(data) + start * 2 * ch
+        raw = struct.unpack(f"<{n * ch}h", data[base:base + n * 2 * ch])
+        assert c.error is None and c.frames == n and (c.sample_rate, c.channels) == (rate, ch)
+        assert list(c.samples) == [v / 32768 for v in raw]
