@@ -102,3 +102,22 @@ def test_extraction_writes_wavs(spark, built, tmp_path):
     with open(f"{out}/Owl's Marsh/Samples/owl/rec_a.wav-2.5.wav", "rb") as fh:
         h = read_header(fh.read())
     assert (h.sample_rate, h.channels, h.frames) == (8000, 1, 32000)
+
+
+def test_import_uploads_copies_bytes(spark, built, tmp_path):
+    folder, _ = built
+    out = str(tmp_path / "samples")
+    rows = extraction.import_uploads(spark, folder, iteration_id=1, output_root=out).collect()
+    assert [(r.class_id, r.name, r.label_id) for r in rows] == [(1, "up.wav", 1)]
+    with open(f"{out}/iterations/1/Samples/1/up.wav", "rb") as fh:
+        assert fh.read() == bytes(rows[0].content)
+
+
+def test_extract_all_projects(spark, built, tmp_path):
+    folder, _ = built
+    out = str(tmp_path / "all")
+    manifest = extraction.extract_all_projects(spark, folder, output_root=out).collect()
+    assert {r.project_id for r in manifest} == {1}
+    errors = {(r.label, r.offset) for r in manifest if r.error is not None}
+    assert ("wind", 9.0) in errors and ("owl", -1.0) in errors
+    assert all(r.sample_rate is None for r in manifest if r.error is not None)
