@@ -19,7 +19,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.llm.text import ROWS_PER_BATCH, map_batches
+from earshot.llm.text import ROWS_PER_BATCH, map_batches, sample_by_hash
 
 # Pages whose nodes the trees are fitted on.
 MAX_TRAINING_PAGES = 400
@@ -219,8 +219,8 @@ def fit(pages: DataFrame, html_col: str = "html", max_pages: int = MAX_TRAINING_
     markers, so that the trees also learn to tell text by density and place.
     Returns None if no page names an article; markers alone then decide.
     """
-    sample = (pages.where(F.col(html_col).rlike("(?i)<(article|main)[ >]"))
-              .select(F.col(html_col).alias("html")).orderBy(F.xxhash64("html"), "html").limit(max_pages))
+    sample = sample_by_hash(pages.where(F.col(html_col).rlike("(?i)<(article|main)[ >]")).select(F.col(html_col).alias("html")),
+                            "html", max_pages).distinct()
 
     def nodes(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows, labels = [], []

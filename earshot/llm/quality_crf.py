@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.llm.text import ROWS_PER_BATCH, as_bytes, hash_words, map_batches
+from earshot.llm.text import ROWS_PER_BATCH, as_bytes, hash_words, map_batches, sample_by_hash
 
 # Documents with a score from this value on count as good.
 GOOD = 0.7
@@ -177,17 +177,18 @@ def fit_lines(features: np.ndarray, lengths: np.ndarray, good: np.ndarray, steps
 
 def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "quality",
         max_docs: int = MAX_TRAINING_DOCS) -> LineModel:
-    """Fit on at most ``max_docs`` labelled documents, taken in the order of a hash of their text.
+    """Fit on at most ``max_docs`` labelled documents, those whose texts have the smallest hashes.
 
     Labels are 0 and 1; rows without a label, without words or with more than
     ``MAX_TRAINING_LINES`` lines are left out.  Lines are measured on the
     executors and only the measurements are collected.  Without any labelled row
     every line is as likely good as bad.
     """
-    sample = (labelled.where(F.col(label_col).isin(0, 1) & F.col(text_col).rlike(r"\S")
-                             & (F.size(F.split(text_col, "\n")) <= MAX_TRAINING_LINES))
-              .select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"))
-              .orderBy(F.xxhash64("text"), "text", "label").limit(max_docs).repartition(8))
+    usable = labelled.where(F.col(label_col).isin(0, 1) & F.col(text_col).rlike(r"\S")
+                            & (F.size(F.split(text_col, "\n")) <= MAX_TRAINING_LINES))
+    # Copies count once, as bad if any of them is.
+    sample = (sample_by_hash(usable.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label")),
+                             "text", max_docs).groupBy("text").agg(F.min("label").alias("label")))
 
     def measure(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows = [line_features(text)[0].tobytes() for text in batch.column(0).to_pylist()]

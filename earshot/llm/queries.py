@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from earshot.llm import (bpe, decontaminate, html_text, jaccard_join, licenses, line_dedup, passages, quality_crf,
                          quality_rules, secrets)
-from earshot.llm.text import read_table
+from earshot.llm.text import broadcast_if_small, read_table
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -37,7 +37,7 @@ def is_held_out(doc_id: Column) -> Column:
 def fit_quality(docs: DataFrame, labels: DataFrame) -> quality_crf.LineModel:
     """Fit the quality model on the labelled documents that are not held out."""
     return quality_crf.fit(docs.select("doc_id", "text").where(~is_held_out(F.col("doc_id")))
-                           .join(labels.select("doc_id", "quality"), "doc_id"))
+                           .join(broadcast_if_small(labels.select("doc_id", "quality"), 16), "doc_id"))
 
 
 def score_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.llm.text import SPACE_CLASS
+from earshot.llm.text import SPACE_CLASS, sample_by_hash
 
 # Kind, pattern, the group whose length counts, and its least length.  Kinds are
 # listed in the order in which spans with equal starts are reported.
@@ -73,15 +73,15 @@ def labelled_samples(docs: DataFrame, text_col: str = "text", max_texts: int = 3
 
     Random strings are the values that the patterns find in all documents.
     Ordinary strings are the words of at most ``max_texts`` documents in which no
-    pattern matches, taken in the order of a hash of their text.
+    pattern matches, those with the smallest hashes.
     """
     value = F.regexp_extract("span.value", r"([A-Za-z0-9+/_.=-]+)$", 1)
     found = (find_known(docs.select(text_col), text_col).where(F.size("known") > 0)
              .select(F.explode("known").alias("span")).select(value.alias("string"), F.lit(True).alias("is_random")))
     any_known = "|".join(pattern for _, pattern, _, _ in PATTERNS)
-    plain = (docs.select(text_col).where(F.col(text_col).isNotNull() & ~F.col(text_col).rlike(any_known))
-             .orderBy(F.xxhash64(text_col)).limit(max_texts)
-             .select(F.explode(F.split(text_col, SPACE_CLASS + "+")).alias("string"), F.lit(False).alias("is_random")))
+    others = docs.select(text_col).where(F.col(text_col).isNotNull() & ~F.col(text_col).rlike(any_known))
+    plain = sample_by_hash(others, text_col, max_texts).distinct().select(
+        F.explode(F.split(text_col, SPACE_CLASS + "+")).alias("string"), F.lit(False).alias("is_random"))
     return found.unionByName(plain)
 
 

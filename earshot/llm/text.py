@@ -127,3 +127,14 @@ def write_shared(df: DataFrame) -> DataFrame:
 def broadcast_if_small(df: DataFrame, row_bytes: int) -> DataFrame:
     """Mark a written table for broadcast if its rows of about ``row_bytes`` fit ``BROADCAST_BYTES``."""
     return F.broadcast(df) if df.count() * row_bytes <= BROADCAST_BYTES else df
+
+
+def sample_by_hash(df: DataFrame, column: str, size: int) -> DataFrame:
+    """Rows whose ``column`` is among the ``size`` distinct values with the smallest hashes.
+
+    The choice depends on the values only.  Hashes are sorted, the values stay
+    where they are.
+    """
+    key = F.xxhash64(column)
+    last = df.select(key.alias("key")).distinct().orderBy("key").limit(size).agg(F.max("key")).first()[0]
+    return df.where(key <= (last if last is not None else 0))
