@@ -215,8 +215,9 @@ def _as_arrays(model: GBTClassificationModel) -> TreeModel:
 def fit(pages: DataFrame, html_col: str = "html", max_pages: int = MAX_TRAINING_PAGES) -> TreeModel | None:
     """Fit the trees on at most ``max_pages`` pages whose markup names an article.
 
-    The markup gives the labels.  Every page is used twice, once without its
-    markers, so that the trees also learn to tell text by density and place.
+    The markup gives the labels.  Every page is used again without its markers, so
+    that the trees also learn to tell text by density and place, and its article
+    once more as if it were another part, as reader comments look like text too.
     Returns None if no page names an article; markers alone then decide.
     """
     sample = sample_by_hash(pages.where(F.col(html_col).rlike("(?i)<(article|main)[ >]")).select(F.col(html_col).alias("html")),
@@ -229,8 +230,10 @@ def fit(pages: DataFrame, html_col: str = "html", max_pages: int = MAX_TRAINING_
             features = node_features(page)
             bare = features.copy()
             bare[:, 0] = 0
-            rows += [*features.tolist(), *bare.tolist()]
-            labels += 2 * weak_labels(page).astype(float).tolist()
+            other = features[features[:, 0] == 1]
+            other[:, 0] = -1
+            rows += [*features.tolist(), *bare.tolist(), *other.tolist()]
+            labels += [*2 * weak_labels(page).astype(float).tolist(), *[0.0] * len(other)]
         return pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float64())), pa.array(labels)], ["row", "label"])
 
     table = map_batches(sample, nodes, "row array<double>, label double").select(

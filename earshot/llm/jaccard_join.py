@@ -23,8 +23,9 @@ SHINGLE = 5
 SIMILARITY = 0.8
 
 # Two sets of similarity 0.8 share a path of two picks with a chance of 0.57 when
-# 1.5 shingles are picked each time, so six runs miss 0.6 % of such pairs.
-RUNS = 6
+# 1.5 shingles are picked each time, so eight runs miss 0.1 % of such pairs, and
+# 1.4 % of those in buckets that are split down to the deepest path.
+RUNS = 8
 DEPTH = 2
 PICKS = 1.5
 
@@ -80,10 +81,7 @@ def _buckets(sets: DataFrame, runs: int, depth: int) -> DataFrame:
 
     keys, done = write_shared(map_batches(sets.select("id", "text"), start, "id long, path long")), []
     while True:
-        # Buckets with the same members say the same; one of them is enough.
-        sizes = keys.groupBy("path").agg(F.count("*").alias("size"), F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("members"))
-        sizes = sizes.where("size > 1").groupBy("size", "members").agg(F.min("path").alias("path")).drop("members")
-        sized = write_shared(keys.join(sizes, "path"))
+        sized = write_shared(keys.join(keys.groupBy("path").agg(F.count("*").alias("size")).where("size > 1"), "path"))
         large = sized.where(F.col("size") > BUCKET_LIMIT)
         if depth >= MAX_DEPTH or large.isEmpty():
             done.append(sized)
@@ -95,7 +93,10 @@ def _buckets(sets: DataFrame, runs: int, depth: int) -> DataFrame:
     found = done[0]
     for part in done[1:]:
         found = found.unionByName(part)
-    return found
+    # Buckets with the same members say the same; one of them is enough.
+    members = F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("members")
+    kept = found.groupBy("path").agg(F.first("size").alias("size"), members).groupBy("size", "members").agg(F.min("path").alias("path"))
+    return found.join(kept.select("path"), "path", "left_semi")
 
 
 def _compare(table: pa.Table, least: float) -> pa.Table:
@@ -103,7 +104,9 @@ def _compare(table: pa.Table, least: float) -> pa.Table:
 
     A pair counts only in the first of the buckets that both members are in.
     """
-    table = table.take(pa.array(np.argsort(table["id"].to_numpy(), kind="stable")))
+    # Repeated rows are one document.
+    table = table.take(pa.array(sorted({(i, s): k for k, (i, s) in enumerate(zip(
+        table["id"].to_pylist(), table["shingles"].to_pylist(), strict=True))}.values(), key=table["id"].to_pylist().__getitem__)))
     ids, weights, blocks = (table[n].to_numpy() for n in ("id", "weight", "block"))
     bucket, crossing = table["path"][0].as_py(), table["first"][0].as_py() != table["second"][0].as_py()
     sets = [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()]
@@ -119,6 +122,7 @@ def _compare(table: pa.Table, least: float) -> pa.Table:
         common = np.add.reduceat(marked[codes[starts[a + 1] :]], starts[a + 1 :] - starts[a + 1])
         marked[own] = 0
         near = common >= least * (sizes[a] + sizes[a + 1 :] - common) - 1e-9
+        near &= ids[a + 1 :] != ids[a]
         if crossing:
             near &= blocks[a + 1 :] != blocks[a]
         for b in (np.flatnonzero(near) + a + 1).tolist():
@@ -169,9 +173,9 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     other documents linked to this one, copies included; ``class_id`` is the
     smallest id connected with it by links, its own if there is none.
 
-    Texts without words, null ones too, are copies of each other.  Documents that
-    share an id count as one with the union of their links; null ids give a null
-    class and take part in no link.
+    Texts without words, null ones too, are copies of each other.  Repeated rows are
+    one document.  Different texts that share an id have one class and their links
+    add up.  Null ids give a null class and take part in no link.
     """
     keyed = docs.withColumn("_id", F.col(id_col).cast("long"))
     words = F.md5(F.regexp_replace(F.btrim(F.coalesce(F.col(text_col), F.lit("")), F.lit(" \t\n\x0b\f\r")), r"[\x20\x09-\x0D]+", " "))
@@ -180,13 +184,13 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     members = write_shared(copies.join(groups, "words").select("_id", "first", "weight", "words"))
     # One document stands for its copies.
     leaders = members.where("_id = first").select("_id", "words", "weight")
-    texts = keyed.select("_id", words.alias("words"), F.col(text_col).alias("text"))
+    texts = keyed.where(F.col("_id").isNotNull()).select("_id", words.alias("words"), F.col(text_col).alias("text"))
     repeated = members.where("_id > first").select("_id", "words")
     sets = texts.join(broadcast_if_small(repeated, 60), ["_id", "words"], "left_anti").select(F.col("_id").alias("id"), "text")
     buckets = write_shared(_buckets(sets, runs, DEPTH))
     n_blocks = F.ceil(F.col("size") / BUCKET_LIMIT).cast("int")
     bucket = F.struct("path", n_blocks.alias("n_blocks"))
-    wanted = write_shared(buckets.groupBy("id").agg(F.collect_list(bucket).alias("buckets")).join(
+    wanted = write_shared(buckets.groupBy("id").agg(F.collect_set(bucket).alias("buckets")).join(
         leaders.groupBy(F.col("_id").alias("id")).agg(F.max("weight").alias("weight")), "id"))
 
     def measure(batch: pa.RecordBatch) -> pa.RecordBatch:
