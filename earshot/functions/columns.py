@@ -15,7 +15,6 @@ READY_STATUSES = ("ready_to_train", "ready_to_run")
 
 UPLOADS_ROOT = "/training data/uploads"
 REPORTS_ROOT = "/iterations"
-RECORDINGS_ROOT = "/lake/"
 
 
 def col(c: str | Column) -> Column:
@@ -76,8 +75,9 @@ def base_name(path: str | Column) -> Column:
 
 
 def frame_index(seconds: str | Column, sample_rate: str | Column) -> Column:
-    """``seconds * rate`` computed as a double and truncated toward zero."""
-    return (col(seconds).cast("double") * col(sample_rate)).cast("long")
+    """``seconds * rate`` computed as a double and truncated toward zero; null when not a number."""
+    exact = col(seconds).cast("double") * col(sample_rate)
+    return F.when(~F.isnan(exact), exact).cast("long")
 
 
 def percent_two_decimals(mistakes: str | Column, total: str | Column) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from earshot.functions import signal
-from earshot.functions.columns import RECORDINGS_ROOT, frame_index
+from earshot.functions.columns import frame_index
 from earshot.functions.wav import HEADER_PREFIX, pcm16_to_float, read_header
 from earshot.session import workspace
 from earshot.sources.catalog import Catalog
@@ -49,12 +49,7 @@ def _parse_header_batch(buf: pd.Series, length: pd.Series) -> pd.DataFrame:
 _parse_header = F.pandas_udf(_parse_header_batch, HEADER).asNondeterministic()
 
 
-def _lake(lake_files: DataFrame, prefix: str | None) -> DataFrame:
-    lake = lake_files if not prefix else lake_files.where(F.col("path").startswith(prefix))
-    return lake.withColumnRenamed("name", "file_name")
-
-
-def file_formats(files: DataFrame, lake_files: DataFrame, prefix: str | None = RECORDINGS_ROOT) -> DataFrame:
+def file_formats(files: DataFrame, lake_files: DataFrame) -> DataFrame:
     """Format of each distinct ``(path, file_name)``: ``length, sample_rate, channels, frames, data_start, error``.
 
     Only a 4 KB prefix of each file reaches Python.  Files whose chunk list
@@ -64,7 +59,7 @@ def file_formats(files: DataFrame, lake_files: DataFrame, prefix: str | None = R
     branches reuse it.
     """
     workspace(files.sparkSession)
-    lake = _lake(lake_files, prefix)
+    lake = lake_files.withColumnRenamed("name", "file_name")
     head = lake.select("path", "file_name", "length", F.substring("content", 1, HEADER_PREFIX).alias("_head"))
     side = F.broadcast(files) if small_enough(files) else files
     first = (side.join(head, ["path", "file_name"]).withColumn("_h", _parse_header("_head", "length"))
@@ -81,7 +76,7 @@ def file_formats(files: DataFrame, lake_files: DataFrame, prefix: str | None = R
     return out
 
 
-def read_recordings(requests: DataFrame, lake_files: DataFrame, prefix: str | None = RECORDINGS_ROOT) -> DataFrame:
+def read_recordings(requests: DataFrame, lake_files: DataFrame) -> DataFrame:
     """Requests (``path, file_name, ...``) with their file's format; no bytes are attached.
 
     A catalogued file missing from the store fails the job; a request without
@@ -89,7 +84,7 @@ def read_recordings(requests: DataFrame, lake_files: DataFrame, prefix: str | No
     """
     checked = require_in_lake(requests, lake_files)
     files = checked.where(F.col("path").isNotNull()).select("path", "file_name").distinct()
-    fmt = file_formats(files, lake_files, prefix)
+    fmt = file_formats(files, lake_files)
     found = checked.where(F.col("path").isNotNull()).join(fmt, ["path", "file_name"])
     nopath = checked.where(F.col("path").isNull()).select(
         "*", F.lit(None).cast("long").alias("length"),
@@ -100,7 +95,7 @@ def read_recordings(requests: DataFrame, lake_files: DataFrame, prefix: str | No
 
 
 def attach_pcm(rows: DataFrame, lake_files: DataFrame, start_frame: str, frames: str,
-               prefix: str | None = RECORDINGS_ROOT, spread: bool = True, keep_empty: bool = True) -> DataFrame:
+               spread: bool = True, keep_empty: bool = True) -> DataFrame:
     """Add ``pcm``: the raw bytes of ``frames`` frames from ``start_frame`` of each row's file.
 
     The file bytes are joined to the (small) row keys and sliced with
@@ -108,7 +103,7 @@ def attach_pcm(rows: DataFrame, lake_files: DataFrame, start_frame: str, frames:
     copied per row.  Rows with null ``frames`` get null ``pcm`` (or are left
     out when ``keep_empty`` is false).
     """
-    lake = _lake(lake_files, prefix).select("path", "file_name", "content")
+    lake = lake_files.select("path", F.col("name").alias("file_name"), "content")
     block = F.col("channels") * 2
     pos = (F.col("data_start") + F.col(start_frame) * block + 1).cast("int")
     pcm = F.substring(F.col("content"), pos, (F.col(frames) * block).cast("int"))
@@ -159,24 +154,23 @@ def windows(recordings: DataFrame, clip_secs: float = CLIP_SECS, with_bytes: boo
     return attach_pcm(keyed, lake_files, "start_frame", "frames", keep_empty=False).select(*names, "pcm")
 
 
-def clips(requests: DataFrame, lake_files: DataFrame, clip_secs: float = CLIP_SECS,
-          prefix: str | None = RECORDINGS_ROOT) -> DataFrame:
+def clips(requests: DataFrame, lake_files: DataFrame, clip_secs: float = CLIP_SECS) -> DataFrame:
     """Cut ``clip_secs`` from each request's ``offset`` at the recording's own rate and channels.
 
     Adds ``sample_rate, channels, frames, pcm, error``: ``error`` is set and
     ``frames``/``pcm`` null when the file is unreadable, the offset negative or
     the start past the end; a start exactly at the end gives an empty clip.
     """
-    rec = read_recordings(requests, lake_files, prefix)
+    rec = read_recordings(requests, lake_files)
     start = frame_index("offset", "sample_rate")
     length = frame_index(F.lit(float(clip_secs)), "sample_rate")
     err = (F.when(F.col("error").isNotNull(), F.col("error"))
-           .when(F.col("offset").isNull(), F.lit("no offset"))
+           .when(F.col("offset").isNull() | F.isnan("offset"), F.lit("no offset"))
            .when(F.col("offset") < 0, F.lit("negative offset"))
            .when(start > F.col("frames"), F.lit("offset beyond the end of the recording")))
     rec = rec.withColumn("_err", err).withColumn("_start", start)
     rec = rec.withColumn("_n", F.when(F.col("_err").isNull(), F.least(length, F.col("frames") - F.col("_start"))))
-    cut = attach_pcm(rec, lake_files, "_start", "_n", prefix)
+    cut = attach_pcm(rec, lake_files, "_start", "_n")
     return cut.select(*requests.columns, "sample_rate", "channels", F.col("_n").alias("frames"), "pcm",
                       F.col("_err").alias("error"))
 

@@ -50,7 +50,7 @@ def sample_audio(training_set: DataFrame, lake_files: DataFrame, clip_secs: floa
         F.coalesce("file_name", "sample_name").alias("file_name"),
         F.coalesce("offset", F.lit(0.0)).alias("offset"), "path",
         F.col("file_name").alias("recording"), F.col("offset").alias("clip_offset"))
-    return audio.clips(req, lake_files, clip_secs, prefix=None)
+    return audio.clips(req, lake_files, clip_secs)
 
 
 def to_vector(values: F.Column) -> F.Column:

@@ -53,7 +53,10 @@ def _typed(results: F.Column) -> F.Column:
 def parse_results(text: str | F.Column = "results_json") -> F.Column:
     """The typed nested column of one staged score string; null when null or unparsable."""
     c = F.col(text) if isinstance(text, str) else text
-    return _typed(F.from_json(c, RAW_RESULTS, {"mode": "PERMISSIVE"}))
+    # Inside an object the text must be one whole array: anything after it, or a
+    # lone window, makes the object invalid.
+    whole = T.StructType([T.StructField("r", RAW_RESULTS)])
+    return _typed(F.from_json(F.concat(F.lit('{"r":'), c, F.lit("}")), whole, {"mode": "PERMISSIVE"})["r"])
 
 
 def parse_staged_scores(staged: DataFrame) -> DataFrame:

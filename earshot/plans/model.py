@@ -188,8 +188,3 @@ def detect_iteration(spark: SparkSession, root: str, iteration_id: int = EXAMPLE
     path = outputs_path or sinks.new_table_path(spark, "model_outputs")
     sinks.append_detections(det, path)
     return sinks.read_detections(spark, path).where(F.col("iteration_id") == F.lit(iteration_id))
-
-
-def report_accuracy(spark: SparkSession, root: str) -> DataFrame:
-    """Accuracy per reported iteration, as stored by the legacy report load."""
-    return reports.iteration_accuracy(reports.read_eval_reports(read_catalog(spark, root).lake_files))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +12,9 @@ from pyspark.sql import functions as F
 from earshot.operators import iterations as it_ops
 from earshot.operators import reports, scores
 from earshot.plans import model
-from earshot.plans.defaults import EXAMPLE_ITERATION
+from earshot.plans.defaults import EXAMPLE_ITERATION, EXAMPLE_NOW
 from earshot.sources import sinks
-from earshot.sources.catalog import SCHEMAS, read_catalog
+from earshot.sources.catalog import read_catalog
 
 
 def _now(now: dt.datetime | None) -> dt.datetime:
@@ -80,26 +81,15 @@ def replace_detections(spark: SparkSession, root: str, iteration_id: int = EXAMP
     return sinks.read_detections(spark, path)
 
 
-def iterations_schema_columns() -> list[str]:
-    return [f.name for f in SCHEMAS["model_iterations"].fields]
-
-
-def accuracy_updates(spark: SparkSession, root: str) -> DataFrame:
-    """The iteration table with accuracies set from the reports (``updated`` unchanged)."""
-    cat = read_catalog(spark, root)
-    acc = reports.iteration_accuracy(reports.read_eval_reports(cat.lake_files))
-    return it_ops.set_accuracy(cat.iterations, acc).select(*[F.col(c) for c in iterations_schema_columns()])
-
-
 def run_next_iteration(spark: SparkSession, root: str, snapshot_root: str | None = None,
-                       now: dt.datetime | None = None) -> DataFrame:
+                       now: dt.datetime = EXAMPLE_NOW) -> DataFrame:
     """One scheduler step: start the next ready iteration, run its job, then mark it done.
 
     The started table is written as a snapshot before the job runs; the job is
     training for ``training`` and detection for ``running``.  On success a
-    second snapshot marks the iteration ``trained`` or ``finished``; a failed
-    job raises and leaves only the first snapshot.  Returns the final table
-    (or the unchanged table when nothing is ready).
+    second snapshot marks the iteration ``trained``, with its new accuracy, or
+    ``finished``.  A failed job is logged and leaves only the first snapshot.
+    Returns the last table written (or the unchanged one when nothing is ready).
     """
     cat = read_catalog(spark, root)
     folder = snapshot_root or sinks.new_table_path(spark, "model_iterations")
@@ -107,12 +97,17 @@ def run_next_iteration(spark: SparkSession, root: str, snapshot_root: str | None
     if not picked:
         return cat.iterations
     iteration_id, status = int(picked[0]["id"]), picked[0]["status"]
-    started_path = os.path.join(folder, "started")
-    started = start_next_iteration(spark, root, now, snapshot=started_path)
-    if status == "ready_to_train":
-        model.train_iteration(spark, root, iteration_id)
-    else:
-        model.detect_iteration(spark, root, iteration_id)
+    table = start_next_iteration(spark, root, now, snapshot=os.path.join(folder, "started"))
+    try:
+        if status == "ready_to_train":
+            summary = model.train_iteration(spark, root, iteration_id)
+            finished = it_ops.set_accuracy(table, summary)
+        else:
+            model.detect_iteration(spark, root, iteration_id)
+            finished = table
+    except Exception:
+        logging.getLogger(__name__).exception("the job of iteration %s failed", iteration_id)
+        return table
     finished_path = os.path.join(folder, "finished")
-    sinks.write_snapshot(it_ops.finish_iteration(started, iteration_id, _now(now)), finished_path)
+    sinks.write_snapshot(it_ops.finish_iteration(finished, iteration_id, now), finished_path)
     return spark.read.parquet(finished_path)

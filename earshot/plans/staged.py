@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from earshot.operators import catalog as cat_ops
 from earshot.operators import reports, scores
+from earshot.operators.iterations import set_accuracy
 from earshot.plans.defaults import EXAMPLE_ITERATION
+from earshot.sources import sinks
 from earshot.sources.catalog import read_catalog
 
 
@@ -48,10 +50,21 @@ def scores_to_json(spark: SparkSession, root: str) -> DataFrame:
 
 def detect_from_staged_scores(spark: SparkSession, root: str, iteration_id: int = EXAMPLE_ITERATION,
                               threshold: float = scores.DEFAULT_THRESHOLD,
-                              duration: float = scores.DEFAULT_DURATION) -> DataFrame:
-    """Detection rows of one iteration from its staged scores."""
+                              duration: float = scores.DEFAULT_DURATION, outputs_path: str | None = None,
+                              replace: bool = False) -> DataFrame:
+    """Detection rows of one iteration from its staged scores, also loaded into ``model_outputs``.
+
+    They are appended to the table at ``outputs_path`` (a new one by default), or
+    take the place of the iteration's earlier rows with ``replace``.
+    """
     staged = read_catalog(spark, root).staged_scores
-    return scores.detect_from_staged_scores(staged, iteration_id, threshold, duration)
+    found = scores.detect_from_staged_scores(staged, iteration_id, threshold, duration)
+    path = outputs_path or sinks.new_table_path(spark, "model_outputs")
+    if replace:
+        sinks.replace_iteration(found, path, iteration_id)
+    else:
+        sinks.append_detections(found, path)
+    return found
 
 
 def detections_per_station(spark: SparkSession, root: str) -> DataFrame:
@@ -80,9 +93,13 @@ def parse_eval_summary(spark: SparkSession, root: str) -> DataFrame:
     return reports.parse_eval_summary(read_eval_reports(spark, root))
 
 
-def iteration_accuracy(spark: SparkSession, root: str) -> DataFrame:
-    """Verification accuracy of every reported iteration."""
-    return reports.iteration_accuracy(read_eval_reports(spark, root))
+def iteration_accuracy(spark: SparkSession, root: str, iterations_path: str | None = None) -> DataFrame:
+    """Verification accuracy of every reported iteration, also set in a new ``model_iterations`` table."""
+    cat = read_catalog(spark, root)
+    accuracy = reports.iteration_accuracy(reports.read_eval_reports(cat.lake_files))
+    sinks.write_snapshot(set_accuracy(cat.iterations, accuracy),
+                         iterations_path or sinks.new_table_path(spark, "model_iterations"))
+    return accuracy
 
 
 def report_confusion(spark: SparkSession, root: str) -> DataFrame:

@@ -112,22 +112,17 @@ def stream_new_recording_detections(spark: SparkSession, root: str, state: str |
                 mine = rows.where(F.col("iteration_id") == F.lit(iteration_id)).select("file_name")
                 scored = m.score_features(model, feats.join(mine, "file_name"))
                 parts.append(scores.to_detections(scores.above_threshold(scored, threshold), iteration_id))
-            target = os.path.join(out, f"batch={batch_id}")
             if parts:
                 result = parts[0]
                 for p in parts[1:]:
                     result = result.unionByName(p)
                 # A replayed batch keeps the output its first attempt committed.
-                result.write.mode("ignore").parquet(target)
+                sinks.write_batch(result, out, batch_id)
         finally:
             rows.unpersist()
 
     q = (jobs.stream_table(spark, root, "audio_files").writeStream.foreachBatch(detect_batch)
          .option("checkpointLocation", os.path.join(folder, "checkpoint")).trigger(availableNow=True).start())
     q.awaitTermination()
-    try:
-        return spark.read.schema(scores.MODEL_OUTPUTS).parquet(out).select(
-            *[f.name for f in scores.MODEL_OUTPUTS.fields])
-    except Exception:
-        return spark.createDataFrame([], scores.MODEL_OUTPUTS)
+    return sinks.read_detections(spark, out)
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,7 +40,9 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> Da
     """Read a table written by this module; an absent table reads as empty."""
     try:
         df = spark.read.schema(schema).parquet(path)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
@@ -64,6 +67,29 @@ def replace_iteration(df: DataFrame, path: str, iteration_id: int, max_writers:
     rows.repartition(max_writers).write.mode("overwrite").parquet(part)
 
 
+def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
+    """Write a streaming batch to ``folder/batch=<id>`` exactly once.
+
+    The rows go to a folder of their own that is renamed when complete, so a
+    crash leaves no half-written batch under that name.  A replayed batch finds
+    the complete one and leaves it.
+    """
+    spark = df.sparkSession
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    target = hadoop.Path(f"{folder}/batch={batch_id}")
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(hadoop.Path(target, "_SUCCESS")):
+        return
+    if files.exists(target):
+        # Remains of a writer that did not rename: they hold no committed rows.
+        df.write.mode("append").parquet(target.toString())
+        return
+    attempt = hadoop.Path(f"{folder}/_attempt-{batch_id}-{uuid.uuid4().hex}")
+    df.write.parquet(attempt.toString())
+    if not files.rename(attempt, target):
+        raise OSError(f"cannot rename {attempt.toString()} to {target.toString()}")
+
+
 def append_detections(df: DataFrame, path: str, max_writers: int = MAX_WRITERS) -> None:
     """Append detection rows to a ``model_outputs`` table."""
     append_rows(df.select(*[F.col(f.name).cast(f.dataType) for f in MODEL_OUTPUTS.fields]), path, max_writers)

@@ -10,8 +10,6 @@ already committed and leaves alone.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,6 +18,7 @@ from earshot.functions.columns import clip_name
 from earshot.operators import catalog as cat_ops
 from earshot.operators import quality, scores, uploads
 from earshot.sources.catalog import SCHEMAS, Catalog
+from earshot.sources.sinks import write_batch
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -54,7 +53,7 @@ def batch_folder_writer(targets: dict[str, tuple[callable, str]]):
         batch.persist()
         try:
             for derive, folder in targets.values():
-                derive(batch).write.mode("ignore").parquet(os.path.join(folder, f"batch={batch_id}"))
+                write_batch(derive(batch), folder, batch_id)
         finally:
             batch.unpersist()
     return write

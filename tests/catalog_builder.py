@@ -33,7 +33,7 @@ def wav_bytes(frames, rate):
 RECORDINGS = {
     # name: (path, seconds, rate, channels, tone)
     "rec_a.wav": ("/lake/r/one", 8.0, 8000, 1, 400.0),
-    "rec_b.wav": ("/lake/r/two", 10.0, 16000, 2, 1200.0),
+    "rec_b.wav": ("/archive/two", 10.0, 16000, 2, 1200.0),
     "rec_c.WAV": ("/lake/r/two", 4.0, 22050, 1, 2000.0),
     "empty.wav": ("/lake/r/one", 0.0, 8000, 1, 400.0),
 }
@@ -62,7 +62,7 @@ def build(folder: str) -> dict:
                              (3, 2, T0 - dt.timedelta(days=1), "x", "running", None)],
         "model_labels": [(1, 1, None), (1, 2, 0), (1, 3, 2), (2, 1, None)],
         "audio_files": [("rec_a.wav", "/lake/r/one", "ARU-1", T0), ("rec_a.wav", "/lake/backup", "ARU-1", T0),
-                        ("rec_b.wav", "/lake/r/two", "ARU-2", T0), ("rec_c.WAV", "/lake/r/two", "ARU-2", T0),
+                        ("rec_b.wav", "/archive/two", "ARU-2", T0), ("rec_c.WAV", "/lake/r/two", "ARU-2", T0),
                         ("bad.wav", "/lake/r/one", "ARU-1", T0), ("empty.wav", "/lake/r/one", "ARU-1", T0),
                         ("rec_a.wav", "/lake/r/one", "ARU-1", T0), ("ghost.wav", "/lake/r/one", "aru-1", T0)],
         "labeled_clips": [("rec_a.wav", 0.0, 1, None, 1, True, None, T0),

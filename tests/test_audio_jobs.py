@@ -23,7 +23,7 @@ def test_headers(spark, built):
     folder, _ = built
     rows = {(r.path, r.file_name): r for r in audio_jobs.scan_recording_headers(spark, folder).collect()}
     assert rows[("/lake/r/one", "rec_a.wav")].frames == 64000
-    assert rows[("/lake/r/two", "rec_b.wav")].channels == 2
+    assert rows[("/archive/two", "rec_b.wav")].channels == 2
     assert rows[("/lake/r/one", "bad.wav")].error is not None
     assert rows[("/lake/r/one", "empty.wav")].frames == 0 and rows[("/lake/r/one", "empty.wav")].error is None
 
