@@ -29,10 +29,12 @@ RUNS = 8
 DEPTH = 2
 PICKS = 1.5
 
-# Buckets above the limit are split by further picks, up to the deepest path.
-# What is still larger is compared in blocks, each pair of blocks in its own task.
-BUCKET_LIMIT = 400
+# Larger buckets are split by further picks, up to the deepest path.  Splitting
+# doesn't help where most members are similar, so it starts late, and buckets are
+# compared in blocks, each pair of blocks in its own task.
+SPLIT_ABOVE = 4000
 MAX_DEPTH = 5
+BLOCK = 1000
 
 _LAST = 2**63 - 1
 
@@ -82,11 +84,11 @@ def _buckets(sets: DataFrame, runs: int, depth: int) -> DataFrame:
     keys, done = write_shared(map_batches(sets.select("id", "text"), start, "id long, path long")), []
     while True:
         sized = write_shared(keys.join(keys.groupBy("path").agg(F.count("*").alias("size")).where("size > 1"), "path"))
-        large = sized.where(F.col("size") > BUCKET_LIMIT)
+        large = sized.where(F.col("size") > SPLIT_ABOVE)
         if depth >= MAX_DEPTH or large.isEmpty():
             done.append(sized)
             break
-        done.append(sized.where(F.col("size") <= BUCKET_LIMIT))
+        done.append(sized.where(F.col("size") <= SPLIT_ABOVE))
         paths = write_shared(large.groupBy("id").agg(F.collect_list("path").alias("paths")))
         keys = write_shared(map_batches(sets.select("id", "text").join(broadcast_if_small(paths, 80), "id"), extend, "id long, path long"))
         depth += 1
@@ -113,23 +115,30 @@ def _compare(table: pa.Table, least: float) -> pa.Table:
     sizes = np.array([len(s) for s in sets])
     _, codes = np.unique(np.concatenate(sets), return_inverse=True)
     starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-    earlier = [np.array([p for p in own if p < bucket], np.int64) for own in table["paths"].to_pylist()]
-    marked = np.zeros(codes.max() + 1, np.int32)
+    # Buckets before this one, with a zero in front so that no document has none.
+    before = [[0, *(p for p in own if p < bucket)] for own in table["paths"].to_pylist()]
+    _, paths = np.unique(np.concatenate(before), return_inverse=True)
+    n_paths = np.array([len(own) for own in before])
+    path_starts = np.concatenate([[0], np.cumsum(n_paths)[:-1]])
+    marked, visited = np.zeros(codes.max() + 1, np.int32), np.zeros(paths.max() + 1, bool)
     links, lowest = np.zeros(len(ids), np.int64), np.arange(len(ids))
     for a in range(len(ids) - 1):
-        own = codes[starts[a] : starts[a] + sizes[a]]
+        own, rest = codes[starts[a] : starts[a] + sizes[a]], slice(a + 1, None)
         marked[own] = 1
-        common = np.add.reduceat(marked[codes[starts[a + 1] :]], starts[a + 1 :] - starts[a + 1])
+        common = np.add.reduceat(marked[codes[starts[a + 1] :]], starts[rest] - starts[a + 1])
         marked[own] = 0
-        near = common >= least * (sizes[a] + sizes[a + 1 :] - common) - 1e-9
-        near &= ids[a + 1 :] != ids[a]
+        near = (common >= least * (sizes[a] + sizes[rest] - common) - 1e-9) & (ids[rest] != ids[a])
         if crossing:
-            near &= blocks[a + 1 :] != blocks[a]
-        for b in (np.flatnonzero(near) + a + 1).tolist():
-            if not len(earlier[a]) or not len(earlier[b]) or not np.isin(earlier[a], earlier[b]).any():
-                links[a] += weights[b]
-                links[b] += weights[a]
-            lowest[b] = min(lowest[b], a)
+            near &= blocks[rest] != blocks[a]
+        if not near.any():
+            continue
+        own = paths[path_starts[a] + 1 : path_starts[a] + n_paths[a]]
+        visited[own] = True
+        met = np.logical_or.reduceat(visited[paths[path_starts[a + 1] :]], path_starts[rest] - path_starts[a + 1])
+        visited[own] = False
+        links[a] += weights[rest][near & ~met].sum()
+        links[rest][near & ~met] += weights[a]
+        lowest[rest][near] = np.minimum(lowest[rest][near], a)
     linked = (links > 0) | (lowest < np.arange(len(ids)))
     return pa.table({"id": ids[linked], "other": ids[lowest[linked]], "links": links[linked]})
 
@@ -188,7 +197,7 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     repeated = members.where("_id > first").select("_id", "words")
     sets = texts.join(broadcast_if_small(repeated, 60), ["_id", "words"], "left_anti").select(F.col("_id").alias("id"), "text")
     buckets = write_shared(_buckets(sets, runs, DEPTH))
-    n_blocks = F.ceil(F.col("size") / BUCKET_LIMIT).cast("int")
+    n_blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     bucket = F.struct("path", n_blocks.alias("n_blocks"))
     wanted = write_shared(buckets.groupBy("id").agg(F.collect_set(bucket).alias("buckets")).join(
         leaders.groupBy(F.col("_id").alias("id")).agg(F.max("weight").alias("weight")), "id"))

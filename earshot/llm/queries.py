@@ -60,8 +60,11 @@ def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets of known forms and random-looking tokens in every document."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     found = secrets.scan(docs, secrets.fit_models(secrets.labelled_samples(docs)))
-    counts = [F.size(F.filter("known", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-              for kind, *_ in secrets.PATTERNS]
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter("known", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [count_of(kind) for kind, *_ in secrets.PATTERNS]
     return found.select("doc_id", *counts, F.sha2(secrets.spans_as_text(F.col("known")).cast("binary"), 256).alias("base_sha256"),
                         secrets.spans_as_text(F.col("secrets")).alias("spans"))
 

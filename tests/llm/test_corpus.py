@@ -105,7 +105,8 @@ def test_similar_documents_by_brute_force(docs, texts):
 
 
 def test_large_bucket_is_compared_in_blocks(spark, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "BUCKET_LIMIT", 8)
+    monkeypatch.setattr(jaccard_join, "SPLIT_ABOVE", 16)
+    monkeypatch.setattr(jaccard_join, "BLOCK", 8)
     base = [f"w{k}" for k in range(80)]
     rows = [(i, " ".join([*base[:79], f"end{i}"])) for i in range(40)]
     got = jaccard_join.join_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()
