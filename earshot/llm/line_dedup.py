@@ -74,7 +74,7 @@ def _similar_lines(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     replaced = variants.select("line_hash", "place", F.xxhash64("key", "without").alias("key"), F.lit(0).alias("role"))
     longer = variants.select("line_hash", "place", "key", F.lit(1).alias("role"))
     whole = lines.select("line_hash", "place", F.col("line_hash").alias("key"), F.lit(2).alias("role"))
-    keyed = replaced.unionByName(longer).unionByName(whole)
+    keyed = write_shared(replaced.unionByName(longer).unionByName(whole))
 
     def first_of(role: int) -> Column:
         return F.min(F.when(F.col("role") == role, F.col("place"))).alias(f"first_{role}")
