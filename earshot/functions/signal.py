@@ -38,46 +38,35 @@ def resampled_length(n: int, rate: int, target: int = TARGET_RATE) -> int:
     return -(-n * target // rate)
 
 
-def resample(x: np.ndarray, rate: int, target: int = TARGET_RATE, zeros: int = 24,
-             cutoff: float = 0.9, beta: float = 7.0) -> np.ndarray:
-    """Band-limited resampling of one signal by windowed-sinc interpolation.
+def resample(x: np.ndarray, rate: int, target: int = TARGET_RATE) -> np.ndarray:
+    """Band-limited resampling of one signal, flat up to the lower of the two Nyquist frequencies.
 
     Output sample ``k`` is the signal at time ``k / target``; there are
-    ``ceil(n * target / rate)`` of them.  The low-pass cut-off is ``cutoff``
-    times the lower of the two Nyquist frequencies, with a Kaiser window
-    spanning ``zeros`` sinc zero crossings on each side.
+    ``ceil(n * target / rate)`` of them.  The signal counts as silent outside its
+    samples.  It is padded with zeros to a length that both rates divide evenly,
+    so the spectrum can be cut or extended without any drift in time.
     """
     x = np.asarray(x, dtype=np.float64)
     n = len(x)
     if rate == target or n == 0:
         return x.astype(np.float32)
-    m = resampled_length(n, rate, target)
-    taps, kernel, up, down = _polyphase(rate, target, zeros, cutoff, beta)
-    half = -int(taps[0]) + 1
-    padded = np.concatenate([np.zeros(half), x, np.zeros(len(taps) + 1)])
-    out = np.empty(m, dtype=np.float64)
-    chunk = max(1, (1 << 20) // len(taps))
-    for lo in range(0, m, chunk):
-        k = np.arange(lo, min(m, lo + chunk), dtype=np.int64)
-        base = (k * down) // up
-        phase = (k * down) % up
-        window = padded[base[:, None] + taps[None, :] + half]
-        out[lo:lo + len(k)] = np.einsum("ij,ij->i", window, kernel[phase])
-    return out.astype(np.float32)
-
-
-@lru_cache(maxsize=16)
-def _polyphase(rate: int, target: int, zeros: int, cutoff: float, beta: float):
-    """Kaiser-windowed sinc taps for every phase of the rational ratio ``target / rate``."""
-    g = math.gcd(rate, target)
-    up, down = target // g, rate // g
-    fc = 0.5 * cutoff * min(1.0, target / rate)  # cycles per input sample
-    half = int(math.ceil(zeros / (2.0 * fc)))
-    taps = np.arange(-half + 1, half + 1)
-    d = taps[None, :] - (np.arange(up) / up)[:, None]
-    w = np.i0(beta * np.sqrt(np.clip(1.0 - (d / half) ** 2, 0.0, None))) / np.i0(beta)
-    kernel = 2.0 * fc * np.sinc(2.0 * fc * d) * w
-    return taps, kernel, up, down
+    common = math.gcd(rate, target)
+    up, down = target // common, rate // common
+    # At least as much silence as signal keeps its end from reaching its start.
+    blocks = _smooth_size(-(-2 * n // down))
+    before, after = blocks * down, blocks * up
+    spectrum = np.fft.rfft(x, before)
+    kept = np.zeros(after // 2 + 1, dtype=np.complex128)
+    limit = min(before, after) // 2
+    kept[: limit + 1] = spectrum[: limit + 1]
+    if before < after:
+        kept[limit] /= 2  # shared with its mirror image, which the longer spectrum holds too
+    return (np.fft.irfft(kept, after)[: resampled_length(n, rate, target)] * (after / before)).astype(np.float32)
+
+
+def _smooth_size(least: int) -> int:
+    """The smallest even number from ``least`` on that is 1, 3, 5 or 9 times a power of two; transforms of it are fast."""
+    return min(odd << max(1, (-(-least // odd) - 1).bit_length()) for odd in (1, 3, 5, 9))
 
 
 def _hz_to_mel(f):

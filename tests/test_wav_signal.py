@@ -108,3 +108,16 @@ def test_downmix_is_channel_mean():
     x = np.array([1.0, 0.0, 0.5, 0.5, -1.0, 1.0], dtype=np.float32)
     assert np.allclose(signal.downmix(x, 2), [0.5, 0.5, 0.0])
     assert np.array_equal(signal.downmix(x, 1), x)
+
+
+@pytest.mark.parametrize("rate", [8000, 16000, 22050, 44100])
+def test_spectrogram_equals_that_of_exact_interpolation(rate):
+    n = rate // 4
+    x = np.random.default_rng(rate).normal(scale=0.1, size=n)
+    # The sum of sinc functions, one per sample; for lower target rates each is as wide as the target's.
+    width = min(1.0, 24000 / rate)
+    times = np.arange(signal.resampled_length(n, rate)) * rate / 24000
+    exact = width * np.sinc(width * (times[:, None] - np.arange(n))) @ x
+    inner = slice(4, -4)
+    apart = abs(signal.log_mel(signal.resample(x, rate)) - signal.log_mel(exact))
+    assert apart[:, inner].max() < 0.05
