@@ -18,13 +18,17 @@ from earshot.llm.text import SPACE_CLASS, broadcast_if_small, write_shared
 # Lines of fewer words must be equal: one word is too much of them.
 LEAST_WORDS = 8
 
-_SPACES = " \t\n\x0b\f\r"
 _LAST = 2**63 - 1
 
 
+def _split_lines(text: Column) -> Column:
+    """Lines of a text in which all other white space is a plain space."""
+    return F.split(F.regexp_replace(text, "[\t\x0b\f\r]", " "), "\n", -1)
+
+
 def _words(line: Column) -> Column:
-    """Words of a line without its outer white space."""
-    return F.split(F.btrim(line, F.lit(_SPACES)), SPACE_CLASS + "+")
+    """Words of a line from ``_split_lines``."""
+    return F.array_remove(F.split(line, " "), "")
 
 
 def _without(words: Column, i: Column) -> Column:
@@ -32,27 +36,37 @@ def _without(words: Column, i: Column) -> Column:
     return F.concat(F.slice(words, F.lit(1), i - 1), F.slice(words, i + 1, F.size(words)))
 
 
-def _halves(words: Column) -> Column:
+def _halves(words: Column) -> list[Column]:
     """Hashes of the first and last half; both halvings of an even length, as the partner may be shorter."""
-    sizes = F.array_distinct(F.array(F.floor(F.size(words) / 2), F.floor((F.size(words) - 1) / 2)).cast("array<int>"))
-    return F.flatten(F.transform(sizes, lambda n: F.array(
-        F.xxhash64(F.lit("first"), F.slice(words, F.lit(1), n)), F.xxhash64(F.lit("last"), F.slice(words, -n, n)))))
+    size = F.size(words)
+    longer = F.floor(size / 2).cast("int")
+
+    def hashes(n: Column, wanted: Column) -> list[Column]:
+        return [F.when(wanted, F.xxhash64(F.lit("first"), F.slice(words, F.lit(1), n))),
+                F.when(wanted, F.xxhash64(F.lit("last"), F.slice(words, -n, n)))]
+
+    enough = size >= LEAST_WORDS
+    return hashes(longer, enough) + hashes(longer - 1, enough & (size % 2 == 0))
+
+
+HALVES = [f"half_{k}" for k in range(4)]
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     """One row per line with a word: its document, number, hash and the hashes of its halves."""
-    line = F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line")
-    words = docs.select("id", "text_hash", line).where(F.btrim("line", F.lit(_SPACES)) != "").withColumn("words", _words(F.col("line")))
+    line = F.posexplode(_split_lines(F.col("text"))).alias("line_no", "line")
+    words = docs.select("id", "text_hash", line).where(F.trim("line") != "").withColumn("words", _words(F.col("line")))
     return words.select(
         "id", "text_hash", "line_no", F.xxhash64("words").alias("line_hash"),
         # Place of the line in the corpus: by document id, then line.
         (F.col("id").cast("decimal(20,0)") * F.lit(2**31).cast("decimal(10,0)") + F.col("line_no")).alias("place"),
-        F.when(F.size("words") >= LEAST_WORDS, _halves(F.col("words"))).alias("halves"))
+        *(half.alias(name) for name, half in zip(HALVES, _halves(F.col("words")), strict=True)))
 
 
 def _similar_lines(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     """Hashes of distinct lines that have an earlier line within one edit."""
-    halves = firsts.where(F.col("halves").isNotNull()).select("line_hash", F.explode("halves").alias("half"))
+    halves = (firsts.where(F.col(HALVES[0]).isNotNull()).select("line_hash", F.explode(F.array(*HALVES)).alias("half"))
+              .where(F.col("half").isNotNull()))
     shared = (halves.groupBy("half").agg(F.min("line_hash").alias("a"), F.max("line_hash").alias("b"))
               .where("a < b").select("half"))
     wanted = halves.join(shared, "half", "left_semi").select("line_hash").distinct()
@@ -60,21 +74,23 @@ def _similar_lines(docs: DataFrame, firsts: DataFrame) -> DataFrame:
         "line_hash", "place", "id", "text_hash", "line_no"))
     by_doc = places.groupBy("id", "text_hash").agg(F.collect_list(F.struct("line_no", "line_hash", "place")).alias("wanted"))
     # Only the documents that hold the first of such lines are read again.
-    lines = write_shared(
-        docs.join(broadcast_if_small(by_doc, 60), ["id", "text_hash"])
-        .select(F.split("text", "\n", -1).alias("lines"), F.explode("wanted").alias("w"))
-        .select("w.line_hash", "w.place", _words(F.get("lines", F.col("w.line_no"))).alias("words"))
-        .distinct())
-
-    changed = F.transform(F.sequence(F.lit(1), F.size("words")), lambda i: F.struct(
-        F.xxhash64(_without(F.col("words"), i)).alias("key"), i.alias("without")))
-    variants = lines.select("line_hash", "place", F.explode(changed).alias("v")).select("line_hash", "place", "v.*")
+    found = (docs.join(broadcast_if_small(by_doc, 60), ["id", "text_hash"])
+             .select(_split_lines(F.col("text")).alias("lines"), F.explode("wanted").alias("w"))
+             .select("w.line_hash", "w.place", _words(F.get("lines", F.col("w.line_no"))).alias("words")).distinct())
+    lines = write_shared(found.withColumn("codes", F.transform("words", lambda word: F.xxhash64(word))))
+
+    # Hashing two arrays in turn equals hashing them joined, so the key is that
+    # of the line without the word.
+    position = F.col("without")
+    variants = (lines.select("line_hash", "place", "codes", F.explode(F.sequence(F.lit(1), F.size("codes"))).alias("without"))
+                .select("line_hash", "place", "without", F.xxhash64(
+                    F.slice("codes", F.lit(1), position - 1), F.slice("codes", position + 1, F.size("codes"))).alias("key")))
     # Lines that differ in one word agree without it; a line with one word more
     # agrees with the shorter one as it is.
-    replaced = variants.select("line_hash", "place", F.xxhash64("key", "without").alias("key"), F.lit(0).alias("role"))
-    longer = variants.select("line_hash", "place", "key", F.lit(1).alias("role"))
-    whole = lines.select("line_hash", "place", F.col("line_hash").alias("key"), F.lit(2).alias("role"))
-    keyed = write_shared(replaced.unionByName(longer).unionByName(whole))
+    roles = F.array(F.struct(F.xxhash64("key", "without").alias("key"), F.lit(0).alias("role")),
+                    F.struct(F.col("key"), F.lit(1).alias("role")))
+    whole = lines.select("line_hash", "place", F.xxhash64("codes").alias("key"), F.lit(2).alias("role"))
+    keyed = write_shared(variants.select("line_hash", "place", F.inline(roles)).unionByName(whole))
 
     def first_of(role: int) -> Column:
         return F.min(F.when(F.col("role") == role, F.col("place"))).alias(f"first_{role}")
@@ -111,10 +127,10 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     keyed = docs.withColumns({"_id": F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST)), "_text_hash": F.xxhash64(text_col)})
     texts = keyed.select(F.col("_id").alias("id"), F.col("_text_hash").alias("text_hash"), F.col(text_col).alias("text"))
     lines = write_shared(_lines(texts))
-    # The first occurrence stands for all of a line's.
+    # The first occurrence stands for all of a line's, whose halves are equal.
     firsts = write_shared(lines.groupBy("line_hash").agg(
-        F.min("place").alias("place"), F.min_by(F.struct("id", "text_hash", "line_no", "halves"), "place").alias("at"))
-        .select("line_hash", "place", "at.*"))
+        F.min("place").alias("place"), *(F.min_by(name, "place").alias(name) for name in ("id", "text_hash", "line_no")),
+        *(F.min(name).alias(name) for name in HALVES)))
     similar = write_shared(_similar_lines(texts, firsts)).withColumn("similar", F.lit(True))
     marks = firsts.select("line_hash", F.col("place").alias("first")).join(similar, "line_hash", "left")
     removed = write_shared(lines.select("id", "text_hash", "line_no", "line_hash", "place").join(marks, "line_hash")
