@@ -11,7 +11,7 @@ time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.columns import clip_name, file_uri, merged_class
@@ -242,6 +242,38 @@ def labels_since_iteration_update(cat: Catalog) -> DataFrame:
                     F.coalesce("newer_labels", F.lit(0)).alias("newer_labels")))
 
 
+def label_drift(cat: Catalog) -> DataFrame:
+    """Per iteration and class: its share among certain labels when the iteration was updated, and now.
+
+    ``position`` ranks an iteration's classes by how far the share moved, compared
+    as whole numbers.  Shares are null where no label is that old.
+    """
+    its = iteration_project(cat).select("iteration_id", "project_id", F.col("updated").alias("it_updated")).distinct()
+    chosen = cat.model_labels.where(F.col("label_id").isNotNull()).select(
+        "iteration_id", "label_id", merged_class().cast("long").alias("class_id")).distinct()
+    files = project_files(cat, known_projects=True).withColumnRenamed("name", "file_name")
+    counts = (certain_clips(cat.labeled_clips).where(F.col("modified").isNotNull())
+              .select("file_name", "label_id", "modified").join(chosen.join(its, "iteration_id"), "label_id")
+              .join(files, ["project_id", "file_name"], "left_semi")
+              .groupBy("iteration_id", "class_id").agg(
+                  F.count_if(F.col("modified") <= F.col("it_updated")).alias("labels_then"),
+                  F.count(F.lit(1)).alias("labels_now")))
+    # One row per class: an iteration's rows are few.
+    whole = Window.partitionBy("iteration_id")
+    totals = counts.withColumns({"_then": F.sum("labels_then").over(whole), "_now": F.sum("labels_now").over(whole)})
+    share_then = F.try_divide(F.col("labels_then").cast("double"), F.col("_then"))
+    share_now = F.col("labels_now").cast("double") / F.col("_now")
+
+    def exact(left: str, right: str) -> F.Column:
+        return F.col(left).cast("decimal(18,0)") * F.col(right).cast("decimal(18,0)")
+
+    moved = F.abs(exact("labels_now", "_then") - exact("labels_then", "_now"))
+    position = F.row_number().over(whole.orderBy(moved.desc(), "class_id"))
+    return totals.select("iteration_id", "class_id", "labels_then", "labels_now", share_then.alias("share_then"),
+                         share_now.alias("share_now"), (share_now - share_then).alias("change"),
+                         F.when(F.col("_then") > 0, position).alias("position"))
+
+
 def station_files(cat: Catalog) -> DataFrame:
     """Distinct ``(file_name, project_id, station_id)`` reached by catalog rows."""
     return catalog_projects(cat).where(F.col("name").isNotNull()).select(
