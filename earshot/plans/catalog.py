@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from earshot.operators import catalog as ops
 from earshot.operators import quality, uploads
 from earshot.plans.defaults import EXAMPLE_ITERATION, EXAMPLE_PROJECT
+from earshot.sources import sinks
 from earshot.sources.catalog import read_catalog
 
 
@@ -123,9 +124,22 @@ def split_samples(spark: SparkSession, root: str, iteration_id: int = EXAMPLE_IT
     return uploads.split_samples(uploads.training_set(read_catalog(spark, root), iteration_id), train_fraction)
 
 
-def validate_catalog(spark: SparkSession, root: str) -> DataFrame:
-    """Failing-row counts per table and check."""
-    report, _, _ = quality.validate_catalog(read_catalog(spark, root))
+def validate_catalog(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Failing-row counts per table and check; also writes the rows apart.
+
+    ``output`` (by default a new folder of the workspace) gets ``quarantine``, each
+    failing row once with the names of its checks, and ``validated/<table>`` with
+    the rows that pass every check.
+    """
+    cat = read_catalog(spark, root)
+    report, quarantine, validated = quality.validate_catalog(cat)
+    # Nothing in these tables refers to others; reading them checks their columns.
+    validated |= {"projects": cat.projects, "sound_labels": cat.sound_labels, "users": cat.users,
+                  "ml_models": cat.ml_models, "model_iterations": cat.iterations}
+    folder = output or sinks.new_table_path(spark, "validation")
+    sinks.write_snapshot(quarantine, f"{folder}/quarantine")
+    for table, rows in validated.items():
+        sinks.write_snapshot(rows, f"{folder}/validated/{table}")
     return report
 
 

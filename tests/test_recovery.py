@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from earshot.functions.columns import frame_index
 from earshot.operators.scores import MODEL_OUTPUTS, parse_results
+from earshot.plans.catalog import validate_catalog
 from earshot.sources import sinks, wavtree
 
 
@@ -44,3 +45,18 @@ def test_only_a_whole_array_parses_as_scores(spark):
 def test_frame_of_an_offset_that_is_no_number(spark):
     rows = spark.createDataFrame([(float("nan"),), (1.5,)], "offset double")
     assert [r[0] for r in rows.select(frame_index("offset", F.lit(8000))).collect()] == [None, 12000]
+
+
+def test_validation_writes_failing_and_passing_rows_apart(spark, data_root, tmp_path):
+    root = f"{data_root}/odd"
+    report = {(r.table_name, r.issue): r.rows for r in validate_catalog(spark, root, str(tmp_path / "out")).collect()}
+    stored = spark.read.parquet(f"{root}/labeled_clips.parquet")
+    passing = spark.read.parquet(str(tmp_path / "out/validated/labeled_clips"))
+    failing = spark.read.parquet(str(tmp_path / "out/quarantine")).where("table_name = 'labeled_clips'")
+    assert report["labeled_clips", "repeated_row"] == stored.count() - stored.distinct().count()
+    known = {r.id for r in spark.read.parquet(f"{root}/sound_labels.parquet").collect()}
+    assert {r.label_id for r in passing.select("label_id").distinct().collect()} <= known
+    # A distinct row passes, fails, or only repeats one that passes.
+    repeats = failing.where("reasons = array('repeated_row')").count()
+    assert passing.count() + failing.count() - repeats == stored.distinct().count()
+    assert len(os.listdir(tmp_path / "out/validated")) == 10
