@@ -19,12 +19,15 @@ from pyspark.sql import types as T
 from earshot.functions import signal
 from earshot.functions.columns import frame_index
 from earshot.functions.wav import HEADER_PREFIX, pcm16_to_float, read_header
-from earshot.session import workspace
+from earshot.session import materialize, workspace
 from earshot.sources.catalog import Catalog
-from earshot.sources.lake import require_in_lake, small_enough
+from earshot.sources.lake import broadcast_if_small
 
 CLIP_SECS = signal.CLIP_SECS
 
+# Files above this many bytes share their windows among tasks.
+LONG_FILE = 64 << 20
+
 HEADER = T.StructType([
     T.StructField("sample_rate", T.IntegerType()),
     T.StructField("channels", T.IntegerType()),
@@ -50,22 +53,21 @@ _parse_header = F.pandas_udf(_parse_header_batch, HEADER).asNondeterministic()
 
 
 def file_formats(files: DataFrame, lake_files: DataFrame) -> DataFrame:
-    """Format of each distinct ``(path, file_name)``: ``length, sample_rate, channels, frames, data_start, error``.
+    """Format of each distinct ``(path, file_name)`` in the store: ``length, sample_rate, channels, frames, data_start, error``.
 
-    Only a 4 KB prefix of each file reaches Python.  Files whose chunk list
-    runs past it are parsed again from their whole bytes; that second pass
-    is planned only when such a file exists.  The result (one small row per
-    file) is written once to the shared folder, so later size checks and plan
-    branches reuse it.
+    Files that the store lacks give no row.  Only a 4 KB prefix of each file
+    reaches Python.  Files whose chunk list runs past it are parsed again from
+    their whole bytes; that second pass is planned only when such a file
+    exists.  The result (one small row per file) is written once to the shared
+    folder, so later size checks and plan branches reuse it.
     """
     workspace(files.sparkSession)
     lake = lake_files.withColumnRenamed("name", "file_name")
     head = lake.select("path", "file_name", "length", F.substring("content", 1, HEADER_PREFIX).alias("_head"))
-    side = F.broadcast(files) if small_enough(files) else files
-    first = (side.join(head, ["path", "file_name"]).withColumn("_h", _parse_header("_head", "length"))
-             .drop("_head").persist())
+    first = (broadcast_if_small(files).join(head, ["path", "file_name"])
+             .withColumn("_h", _parse_header("_head", "length")).drop("_head").persist())
     parsed = first.where(~F.col("_h.need_more"))
-    if first.where(F.col("_h.need_more")).limit(1).count() > 0:
+    if not first.where(F.col("_h.need_more")).isEmpty():
         more = (first.where(F.col("_h.need_more")).drop("_h")
                 .join(lake.select("path", "file_name", "content"), ["path", "file_name"])
                 .withColumn("_h", _parse_header("content", "length")).drop("content"))
@@ -82,42 +84,46 @@ def read_recordings(requests: DataFrame, lake_files: DataFrame) -> DataFrame:
     A catalogued file missing from the store fails the job; a request without
     a path gets an error instead.
     """
-    checked = require_in_lake(requests, lake_files)
-    files = checked.where(F.col("path").isNotNull()).select("path", "file_name").distinct()
-    fmt = file_formats(files, lake_files)
-    found = checked.where(F.col("path").isNotNull()).join(fmt, ["path", "file_name"])
-    nopath = checked.where(F.col("path").isNull()).select(
-        "*", F.lit(None).cast("long").alias("length"),
-        F.lit(None).cast("int").alias("sample_rate"), F.lit(None).cast("int").alias("channels"),
-        F.lit(None).cast("long").alias("frames"), F.lit(None).cast("long").alias("data_start"),
-        F.lit("no catalogued path").alias("error"))
-    return found.unionByName(nopath)
-
-
-def attach_pcm(rows: DataFrame, lake_files: DataFrame, start_frame: str, frames: str,
-               spread: bool = True, keep_empty: bool = True) -> DataFrame:
-    """Add ``pcm``: the raw bytes of ``frames`` frames from ``start_frame`` of each row's file.
-
-    The file bytes are joined to the (small) row keys and sliced with
-    ``substring`` in the same generated code, so a file's bytes are never
-    copied per row.  Rows with null ``frames`` get null ``pcm`` (or are left
-    out when ``keep_empty`` is false).
+    requests = materialize(requests)
+    files = requests.where(F.col("path").isNotNull()).select("path", "file_name").distinct()
+    found = requests.join(file_formats(files, lake_files).withColumn("_stored", F.lit(True)), ["path", "file_name"], "left")
+    missing = F.raise_error(F.concat(F.lit("catalogued file missing from the file store: "), F.col("path"), F.lit("/"),
+                                     F.coalesce("file_name", F.lit("null"))))
+    error = (F.when(F.col("path").isNull(), F.lit("no catalogued path")).when(F.col("_stored"), F.col("error"))
+             .otherwise(missing.cast("string")))
+    # Writing the rows runs the check, whatever columns are read later.
+    return materialize(found.withColumn("error", error).select(
+        *requests.columns, "length", "sample_rate", "channels", "frames", "data_start", "error"))
+
+
+def slice_audio(rows: DataFrame, lake_files: DataFrame, slices: F.Column, spread_by: str) -> DataFrame:
+    """One row for each struct of ``slices``, an array that may refer to the file's bytes as ``content``.
+
+    ``rows`` need ``path, file_name, length``; written rows are best, as their
+    size is checked first.  Slices are cut in the task that scans the file and
+    stay there, for the signal functions to follow.  Only those of files over
+    ``LONG_FILE`` bytes are dealt out by file and ``spread_by``, as one such
+    file would keep its task busy long after the others.
+
+    The generator, unlike a plain column, can't be merged with a Python function
+    that reads a slice; merged, each row would carry its whole file along.
     """
-    lake = lake_files.select("path", F.col("name").alias("file_name"), "content")
+    lake = lake_files.select("path", F.col("name").alias("file_name"), F.col("length").alias("_size"), "content")
+    side = broadcast_if_small(rows)
+
+    def cut(files: DataFrame) -> DataFrame:
+        return side.join(files, ["path", "file_name"]).select(*rows.columns, F.inline_outer(slices))
+
+    if rows.where(F.col("length") > LONG_FILE).isEmpty():
+        return cut(lake)
+    return cut(lake.where(F.col("_size") <= LONG_FILE)).unionByName(
+        cut(lake.where(F.col("_size") > LONG_FILE)).repartition("file_name", spread_by))
+
+
+def frame_bytes(start: F.Column, frames: F.Column) -> F.Column:
+    """The raw bytes of ``frames`` frames from ``start`` of a file's ``content``."""
     block = F.col("channels") * 2
-    pos = (F.col("data_start") + F.col(start_frame) * block + 1).cast("int")
-    pcm = F.substring(F.col("content"), pos, (F.col(frames) * block).cast("int"))
-    wanted = rows.where(F.col(frames).isNotNull())
-    side = F.broadcast(wanted) if small_enough(wanted) else wanted
-    sliced = side.join(lake, ["path", "file_name"]).select(*rows.columns, pcm.alias("pcm"))
-    if spread:
-        # The exchange spreads the windows of a long (hot) recording over many
-        # tasks and keeps later Python stages from seeing whole files.
-        sliced = sliced.repartition("file_name", start_frame)
-    if not keep_empty:
-        return sliced
-    rest = rows.where(F.col(frames).isNull()).select(*rows.columns, F.lit(None).cast("binary").alias("pcm"))
-    return sliced.unionByName(rest)
+    return F.substring(F.col("content"), (F.col("data_start") + start * block + 1).cast("int"), (frames * block).cast("int"))
 
 
 def headers(requests: DataFrame, lake_files: DataFrame) -> DataFrame:
@@ -136,22 +142,20 @@ def windows(recordings: DataFrame, clip_secs: float = CLIP_SECS, with_bytes: boo
     Needs ``path, file_name`` and the format columns; with ``with_bytes`` the
     window's samples are cut from ``lake_files`` into ``pcm``.
     """
-    L = window_length(clip_secs)
-    readable = recordings.where(F.col("error").isNull()).withColumn("_L", L)
-    n = F.when(F.col("_L") > 0, F.ceil(F.col("frames") / F.col("_L"))).otherwise(F.lit(0)).cast("int")
-    ex = readable.withColumn("window_idx", F.explode(F.when(n > 0, F.sequence(F.lit(0), n - 1))))
-    start = F.col("window_idx").cast("long") * F.col("_L")
-    wframes = F.least(F.col("_L"), F.col("frames") - start)
-    out = ex.select("*", (F.col("window_idx") * F.lit(float(clip_secs))).alias("offset"),
-                    start.alias("start_frame"), wframes.alias("win_frames"))
-    cols = [F.col("file_name"), F.col("window_idx").cast("int").alias("window_idx"), "offset", "start_frame",
-            F.col("win_frames").alias("frames"), (F.col("win_frames") == F.col("_L")).alias("is_full"),
-            "sample_rate", "channels"]
-    if not with_bytes:
-        return out.select(*cols)
-    names = ["file_name", "window_idx", "offset", "start_frame", "frames", "is_full", "sample_rate", "channels"]
-    keyed = out.select(*cols, "path", "data_start")
-    return attach_pcm(keyed, lake_files, "start_frame", "frames", keep_empty=False).select(*names, "pcm")
+    files = recordings.where(F.col("error").isNull()).withColumn("_L", window_length(clip_secs)).where(
+        (F.col("_L") > 0) & (F.col("frames") > 0)).withColumnRenamed("frames", "_total")
+
+    def window(i: F.Column) -> F.Column:
+        start = i.cast("long") * F.col("_L")
+        frames = F.least(F.col("_L"), F.col("_total") - start)
+        fields = [i.cast("int").alias("window_idx"), (i * F.lit(float(clip_secs))).alias("offset"),
+                  start.alias("start_frame"), frames.alias("frames"), (frames == F.col("_L")).alias("is_full")]
+        return F.struct(*fields, *([frame_bytes(start, frames).alias("pcm")] if with_bytes else []))
+
+    each = F.transform(F.sequence(F.lit(0), F.ceil(F.col("_total") / F.col("_L")).cast("int") - 1), window)
+    cut = slice_audio(files, lake_files, each, "start_frame") if with_bytes else files.select("*", F.inline_outer(each))
+    return cut.select("file_name", "window_idx", "offset", "start_frame", "frames", "is_full", "sample_rate", "channels",
+                      *(["pcm"] if with_bytes else []))
 
 
 def clips(requests: DataFrame, lake_files: DataFrame, clip_secs: float = CLIP_SECS) -> DataFrame:
@@ -170,7 +174,9 @@ def clips(requests: DataFrame, lake_files: DataFrame, clip_secs: float = CLIP_SE
            .when(start > F.col("frames"), F.lit("offset beyond the end of the recording")))
     rec = rec.withColumn("_err", err).withColumn("_start", start)
     rec = rec.withColumn("_n", F.when(F.col("_err").isNull(), F.least(length, F.col("frames") - F.col("_start"))))
-    cut = attach_pcm(rec, lake_files, "_start", "_n")
+    one = F.array(F.struct(frame_bytes(F.col("_start"), F.col("_n")).alias("pcm")))
+    cut = slice_audio(rec.where(F.col("_n").isNotNull()), lake_files, one, "_start").unionByName(
+        rec.where(F.col("_n").isNull()).withColumn("pcm", F.lit(None).cast("binary")))
     return cut.select(*requests.columns, "sample_rate", "channels", F.col("_n").alias("frames"), "pcm",
                       F.col("_err").alias("error"))
 

@@ -29,6 +29,7 @@ FEATURES = 2 * signal.N_MELS
 HIDDEN = 64
 MAX_ITER = 80
 SEED = 17
+ROWS_PER_TASK = 2000
 
 
 @dataclass
@@ -69,7 +70,9 @@ def sample_features(training_set: DataFrame, lake_files: DataFrame) -> DataFrame
 def fit(train: DataFrame, classes: list[int], max_iter: int = MAX_ITER, seed: int = SEED) -> TrainedModel:
     """Fit scaler and perceptron on ``class_id``/``features`` rows."""
     idx = (F.array_position(F.array(*[F.lit(int(c)).cast("long") for c in classes]), F.col("class_id")) - 1)
-    data = train.select(idx.cast("double").alias("label"), "features")
+    # Every pass runs one task a partition, so small training sets go into few.
+    parts = -(-train.count() // ROWS_PER_TASK)
+    data = train.select(idx.cast("double").alias("label"), "features").coalesce(max(1, parts))
     outputs = max(2, len(classes))
     pipe = Pipeline(stages=[
         StandardScaler(inputCol="features", outputCol="scaled", withMean=True, withStd=True),

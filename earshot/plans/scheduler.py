@@ -50,17 +50,15 @@ def store_training_report(spark: SparkSession, root: str, errors_path: str | Non
                           iterations_path: str | None = None) -> DataFrame:
     """Load every report: replace each reported iteration's training errors and set its accuracy.
 
-    Both new tables are written before either is returned; the result is the
-    parsed error rows of all reports.
+    All iterations' errors are replaced as one change, then the accuracy is set;
+    the result is the parsed error rows of all reports.
     """
     cat = read_catalog(spark, root)
     texts = reports.read_eval_reports(cat.lake_files)
     errors = reports.parse_training_errors(texts)
     errors_path = errors_path or sinks.new_table_path(spark, "training_errors")
     iterations_path = iterations_path or sinks.new_table_path(spark, "model_iterations")
-    reported = [r[0] for r in texts.select("iteration_id").distinct().collect()]
-    for iteration_id in sorted(reported):
-        sinks.replace_iteration(errors, errors_path, iteration_id)
+    sinks.append_rows(errors, errors_path, replaced=texts)
     sinks.write_snapshot(it_ops.set_accuracy(cat.iterations, reports.iteration_accuracy(texts)), iterations_path)
     return errors
 

@@ -1,41 +1,29 @@
-"""The file store: membership checks and size-checked broadcasts.
-
-``lake_files`` holds one row per stored file with its bytes.  Requests (rows
-with ``path`` and ``file_name``) are checked against the store's keys first, a
-key-only join that never reads the bytes; a catalogued file missing from the
-store fails the job when the plan runs.  When the request side is proven
-small by an exact count it is broadcast, so the store streams through without
-being shuffled; otherwise both sides shuffle on the file key.
+"""Size-checked broadcasts for joins with the file store.
+
+``lake_files`` holds one row per stored file with its bytes.  When the rows
+that ask for files are proven small, they are broadcast and the store streams
+through without a shuffle; otherwise both sides shuffle on the file key.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# Bytes up to which requests are broadcast to the scan of the store.
+BROADCAST_MAX_BYTES = 64 << 20
 
-# Request rows up to which the request side is broadcast to the file scan.
-BROADCAST_MAX_ROWS = 2_000_000
+# What a broadcast row takes besides its texts: row header, hash table entry and one word a column.
+ROW_BYTES, COLUMN_BYTES = 64, 16
 
 
-def require_in_lake(requests: DataFrame, lake_files: DataFrame) -> DataFrame:
-    """``requests`` unchanged, but the plan fails if any ``(path, file_name)`` is not in the store.
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """``df`` marked for a broadcast when its measured size is at most ``max_bytes``, else unchanged.
 
-    Rows with a null path are not looked up.  The distinct requested keys are
-    matched against a streamed scan of the store's keys (broadcast when an
-    exact count proves them few), so the store itself is never shuffled; the
-    small set of found keys then flags each request.
+    The size is summed where the rows are, so pass rows that are already written
+    (see ``session.materialize``): their plan then doesn't run again.
     """
-    keys = (requests.where(F.col("path").isNotNull()).select("path", "file_name").distinct())
-    store = lake_files.select("path", F.col("name").alias("file_name"))
-    side = F.broadcast(keys) if small_enough(keys) else keys
-    found = side.join(store, ["path", "file_name"]).distinct().withColumn("_lk_found", F.lit(True))
-    joined = requests.join(found, ["path", "file_name"], "left")
-    missing = F.col("path").isNotNull() & F.col("_lk_found").isNull()
-    check = F.when(missing, F.raise_error(F.concat(
-        F.lit("catalogued file missing from the file store: "), F.col("path"), F.lit("/"), F.col("file_name"))))
-    return joined.where(check.isNull()).select(*requests.columns)
-
-
-def small_enough(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows, counted exactly (a bounded action)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    texts = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    row = sum(texts, F.lit(ROW_BYTES + COLUMN_BYTES * len(df.columns)))
+    return F.broadcast(df) if (df.agg(F.sum(row)).first()[0] or 0) <= max_bytes else df

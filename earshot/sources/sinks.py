@@ -1,14 +1,15 @@
 """Result tables: detections, training errors and catalog snapshots.
 
-Tables are Parquet folders partitioned by ``iteration_id``.  Appending adds
-files; replacing one iteration overwrites only that iteration's partition
-folder (also when the new rows are empty, where a dynamic partition overwrite
-would keep the old rows), so other iterations' files are never touched.
+A result table is a folder of loads, each a folder of its own that gets its
+name only when complete, so readers see a load whole or not at all.  A load
+that replaces iterations holds a marker row for each; reading leaves out their
+rows of earlier loads.  No load changes or removes the files of another, and a
+replacement costs as much as its own rows.
 """
 
 from __future__ import annotations
 
-import os
+import time
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -36,35 +37,51 @@ def new_table_path(spark: SparkSession, name: str) -> str:
     return subfolder(spark, "tables", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_result(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a table written by this module; an absent table reads as empty."""
+    stored = T.StructType([*schema.fields, T.StructField("load", T.LongType()), T.StructField("marker", T.BooleanType())])
     try:
-        df = spark.read.schema(schema).parquet(path)
+        df = spark.read.schema(stored).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    # Markers lie in folders of their own, so finding them reads no other rows.
+    since = df.where("marker").groupBy("iteration_id").agg(F.max("load").alias("_since"))
+    rows = df.where(~F.coalesce("marker", F.lit(False))).join(since, "iteration_id", "left")
+    return rows.where(F.col("_since").isNull() | (F.col("load") >= F.col("_since"))).select(schema.fieldNames())
+
+
+def _write_whole(df: DataFrame, folder: str, name: str, partition_by: tuple[str, ...] = ()) -> None:
+    """Write ``df`` to a folder without a final name, then rename it to ``folder/name``."""
+    hadoop = df.sparkSession._jvm.org.apache.hadoop.fs
+    target = hadoop.Path(f"{folder}/{name}")
+    attempt = hadoop.Path(f"{folder}/_attempt-{uuid.uuid4().hex}")
+    df.write.partitionBy(*partition_by).parquet(attempt.toString())
+    files = target.getFileSystem(df.sparkSession._jsc.hadoopConfiguration())
+    if not files.rename(attempt, target):
+        raise OSError(f"cannot rename {attempt.toString()} to {target.toString()}")
 
 
-def append_rows(df: DataFrame, path: str, max_writers: int = MAX_WRITERS) -> None:
-    """Append rows, partitioned by iteration, with at most ``max_writers`` concurrent writers.
+def append_rows(df: DataFrame, path: str, max_writers: int = MAX_WRITERS, replaced: DataFrame | None = None) -> None:
+    """Add a load to the table at ``path`` with at most ``max_writers`` concurrent writers.
 
-    A shuffle (not a coalesce) narrows the writers, so the work upstream keeps
-    its own parallelism.
+    With ``replaced``, rows of ``iteration_id``, the new rows take the place of
+    all earlier ones of these iterations, also where there are none.  A shuffle
+    (not a coalesce) narrows the writers, so the work upstream keeps its own
+    parallelism.
     """
-    df.repartition(max_writers).write.mode("append").partitionBy("iteration_id").parquet(path)
+    rows = df.withColumn("marker", F.lit(False))
+    if replaced is not None:
+        markers = replaced.select(F.col("iteration_id").cast("long")).distinct().withColumn("marker", F.lit(True))
+        rows = rows.unionByName(markers, allowMissingColumns=True)
+    _write_whole(rows.repartition(max_writers), path, f"load={time.time_ns()}", ("marker", "iteration_id"))
 
 
 def replace_iteration(df: DataFrame, path: str, iteration_id: int, max_writers: int = MAX_WRITERS) -> None:
-    """Replace one iteration's rows with ``df``'s; other iterations stay byte for byte.
-
-    Only the ``iteration_id=<id>`` partition folder of a result table written
-    by this module is replaced; that is the one removal a replace-mode load asks for.
-    """
-    part = os.path.join(path, f"iteration_id={int(iteration_id)}")
-    rows = df.where(F.col("iteration_id") == F.lit(iteration_id)).drop("iteration_id")
-    rows.repartition(max_writers).write.mode("overwrite").parquet(part)
+    """Replace one iteration's rows with ``df``'s, as one change."""
+    one = df.sparkSession.range(1).select(F.lit(iteration_id).cast("long").alias("iteration_id"))
+    append_rows(df.where(F.col("iteration_id") == F.lit(iteration_id)), path, max_writers, replaced=one)
 
 
 def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
@@ -84,10 +101,7 @@ def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
         # Remains of a writer that did not rename: they hold no committed rows.
         df.write.mode("append").parquet(target.toString())
         return
-    attempt = hadoop.Path(f"{folder}/_attempt-{batch_id}-{uuid.uuid4().hex}")
-    df.write.parquet(attempt.toString())
-    if not files.rename(attempt, target):
-        raise OSError(f"cannot rename {attempt.toString()} to {target.toString()}")
+    _write_whole(df, folder, f"batch={batch_id}")
 
 
 def append_detections(df: DataFrame, path: str, max_writers: int = MAX_WRITERS) -> None:
@@ -96,7 +110,7 @@ def append_detections(df: DataFrame, path: str, max_writers: int = MAX_WRITERS)
 
 
 def read_detections(spark: SparkSession, path: str) -> DataFrame:
-    return read_partitioned(spark, path, MODEL_OUTPUTS)
+    return read_result(spark, path, MODEL_OUTPUTS)
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append", max_writers: int = MAX_WRITERS,

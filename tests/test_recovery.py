@@ -24,7 +24,7 @@ def test_half_written_batch_is_completed(spark, tmp_path):
 
 
 def test_absent_table_reads_as_empty(spark, tmp_path):
-    assert sinks.read_partitioned(spark, str(tmp_path / "absent"), MODEL_OUTPUTS).count() == 0
+    assert sinks.read_result(spark, str(tmp_path / "absent"), MODEL_OUTPUTS).count() == 0
 
 
 def test_files_land_under_a_file_root(spark, tmp_path):
