@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from earshot.functions import signal
 from earshot.functions.columns import frame_index
 from earshot.functions.wav import HEADER_PREFIX, pcm16_to_float, read_header
-from earshot.session import materialize, workspace
+from earshot.session import materialize
 from earshot.sources.catalog import Catalog
 from earshot.sources.lake import broadcast_if_small
 
@@ -61,21 +61,17 @@ def file_formats(files: DataFrame, lake_files: DataFrame) -> DataFrame:
     exists.  The result (one small row per file) is written once to the shared
     folder, so later size checks and plan branches reuse it.
     """
-    workspace(files.sparkSession)
     lake = lake_files.withColumnRenamed("name", "file_name")
     head = lake.select("path", "file_name", "length", F.substring("content", 1, HEADER_PREFIX).alias("_head"))
-    first = (broadcast_if_small(files).join(head, ["path", "file_name"])
-             .withColumn("_h", _parse_header("_head", "length")).drop("_head").persist())
-    parsed = first.where(~F.col("_h.need_more"))
-    if not first.where(F.col("_h.need_more")).isEmpty():
-        more = (first.where(F.col("_h.need_more")).drop("_h")
-                .join(lake.select("path", "file_name", "content"), ["path", "file_name"])
-                .withColumn("_h", _parse_header("content", "length")).drop("content"))
-        parsed = parsed.unionByName(more)
-    out = parsed.select(*files.columns, "length", "_h.sample_rate", "_h.channels", "_h.frames", "_h.data_start",
-                        "_h.error").checkpoint()
-    first.unpersist()
-    return out
+    first = materialize(broadcast_if_small(files).join(head, ["path", "file_name"])
+                        .withColumn("_h", _parse_header("_head", "length")).drop("_head"))
+    more = first.where(F.col("_h.need_more"))
+    if not more.isEmpty():
+        whole = lake.select("path", "file_name", "content")
+        first = first.where(~F.col("_h.need_more")).unionByName(materialize(
+            broadcast_if_small(more.drop("_h")).join(whole, ["path", "file_name"])
+            .withColumn("_h", _parse_header("content", "length")).drop("content")))
+    return first.select(*files.columns, "length", "_h.sample_rate", "_h.channels", "_h.frames", "_h.data_start", "_h.error")
 
 
 def read_recordings(requests: DataFrame, lake_files: DataFrame) -> DataFrame:

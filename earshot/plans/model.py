@@ -28,7 +28,7 @@ from earshot.sources.catalog import Catalog, read_catalog
 def _features(spark: SparkSession, cat: Catalog, iteration_id: int) -> DataFrame:
     """Split-tagged features of one iteration's usable samples, written once to the workspace.
 
-    The perceptron passes over its data many times; checkpointing keeps the
+    The perceptron passes over its data many times; a written table keeps the
     audio decoding to a single pass and cuts the lineage.
     """
     workspace(spark)

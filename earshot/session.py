@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import shutil
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -94,14 +95,11 @@ def ship_library(spark: SparkSession) -> None:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and return it with its lineage cut.
+    """Write ``df`` once to a new folder of the workspace and read it back, its lineage cut.
 
-    The frame is cached while the checkpoint is written, so its plan runs
-    once rather than twice; the cache is released afterwards.
+    The plan runs once, adaptive execution fits the number of files to the rows,
+    and Spark knows the size of what it reads back.
     """
-    workspace(df.sparkSession)
-    cached = df.persist()
-    try:
-        return cached.checkpoint()
-    finally:
-        cached.unpersist()
+    folder = subfolder(df.sparkSession, "steps", uuid.uuid4().hex)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
