@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from earshot.functions import signal
 from earshot.operators import audio
 from earshot.operators import catalog as cat_ops
+from earshot.operators import levels
 from earshot.plans.defaults import EXAMPLE_ITERATION
 from earshot.sources.catalog import Catalog, read_catalog
 
@@ -125,3 +126,9 @@ def window_skew_report(spark: SparkSession, root: str) -> DataFrame:
     recs = (cat_ops.catalog_projects(cat).where(F.col("name").isNotNull())
             .groupBy("project_id", F.col("name").alias("file_name")).agg(F.min("path").alias("path")))
     return audio.window_skew(cat, recs)
+
+
+def recorder_health(spark: SparkSession, root: str) -> DataFrame:
+    """Per recorder: missing and unreadable recordings, and the sound levels of the others."""
+    cat = read_catalog(spark, root)
+    return levels.recorder_health(cat.audio_files, cat.lake_files)

@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from earshot.functions.columns import clip_name
 from earshot.operators import audio
 from earshot.operators import catalog as cat_ops
-from earshot.operators import uploads
+from earshot.operators import scores, uploads
 from earshot.plans.defaults import EXAMPLE_ITERATION, EXAMPLE_PROJECT
 from earshot.session import workspace
 from earshot.sources.catalog import read_catalog
-from earshot.sources.wavtree import write_files
+from earshot.sources.wavtree import read_clips, write_files
 
 MANIFEST_COLUMNS = ["label", "file_name", "offset", "path", "sample_name", "sample_rate", "channels", "frames",
                     "error"]
@@ -86,3 +86,26 @@ def import_uploads(spark: SparkSession, root: str, iteration_id: int = EXAMPLE_I
     manifest_path = os.path.join(out, "_manifest")
     written.write.mode("errorifexists").parquet(manifest_path)
     return spark.read.parquet(manifest_path).select("class_id", "name", "label_id", "content")
+
+
+def extract_detection_clips(staged_scores: DataFrame, recordings_root: str, output_root: str | None = None,
+                            threshold: float = scores.DEFAULT_THRESHOLD) -> DataFrame:
+    """Cut every detected sound out of recordings kept as files, so that annotators can listen to it.
+
+    Recordings are read at ``<recordings_root>/<path>/<file_name>``; those without
+    a detection stay unopened.  Clips go to
+    ``<output_root>/<iteration>/<label>/<file>-<offset>.wav``.  One row per
+    distinct iteration, label, file and offset, with its highest probability.
+    """
+    spark = staged_scores.sparkSession
+    keys = ["iteration_id", "label_id", "file_name", "offset"]
+    paths = staged_scores.select("iteration_id", "file_name", "path").distinct()
+    spots = (scores.detect_from_staged_scores(staged_scores, None, threshold).groupBy(*keys)
+             .agg(F.max("probability").alias("probability")).join(paths, ["iteration_id", "file_name"]))
+    cut = read_clips(spots, recordings_root, audio.CLIP_SECS)
+    out = _output_root(spark, output_root, "detected")
+    target = F.concat_ws("/", "iteration_id", "label_id", clip_name("file_name", F.col("offset").cast("double")))
+    written = write_files(cut, out, target, F.col("pcm"), True, F.col("sample_rate"), F.col("channels"), exclude=("pcm",))
+    written.write.parquet(os.path.join(out, "_manifest"))
+    return spark.read.parquet(os.path.join(out, "_manifest")).select(
+        *keys, "probability", "sample_rate", "channels", "frames", "peak", "error")
