@@ -120,7 +120,7 @@ def window_skew_report(spark: SparkSession, root: str) -> DataFrame:
     """Per project: recordings, windows, the largest recording and its share of the windows.
 
     A large share means one recording dominates the project's detection work;
-    the window exchange after byte slicing spreads it over tasks.
+    a file over 64 MB shares its windows among tasks.
     """
     cat = read_catalog(spark, root)
     recs = (cat_ops.catalog_projects(cat).where(F.col("name").isNotNull())
