@@ -1,11 +1,17 @@
-"""Duplicate lines across documents, exact ones and those that differ in one word.
-
-Lines are compared word by word.  Two lines within one edit agree after deleting
-one word from either or both, so every line emits the hashes of its variants with
-one word deleted, and equal hashes bring similar lines together.  Lines that are
-within one edit also share their first or last half, which rules out nearly all
-lines before any variant is made.  Everything runs as built-in column
-expressions.
+"""Duplicate lines across documents, exact ones and those that differ in few words.
+
+Lines are compared word by word, and longer lines may differ in more words.
+
+Two lines within one edit agree after deleting one word from either or both, so
+every short line emits the hashes of its variants with one word deleted, and equal
+hashes bring similar lines together.  Lines that are within one edit also share
+their first or last half, which rules out nearly all lines before any variant is
+made.
+
+Long lines are cut into segments from either end.  There are more segments than
+edits, so one is unchanged, and it has moved by no more words than there are
+segments before it.  Lines that share one are compared whole.  Everything runs as
+built-in column expressions.
 """
 
 from __future__ import annotations
@@ -18,6 +24,16 @@ from earshot.llm.text import SPACE_CLASS, broadcast_if_small, write_shared
 # Lines of fewer words must be equal: one word is too much of them.
 LEAST_WORDS = 8
 
+# One word in so many may differ, and one in any line of ``LEAST_WORDS``.  Lines that
+# keep four fifths of their runs of five words despite scattered edits are within this.
+WORDS_PER_EDIT = 16
+
+# Lines from this length on may differ in several words.
+LONG = 2 * WORDS_PER_EDIT
+
+# Words of a segment: with k edits, k + 2 segments fit a line of k * WORDS_PER_EDIT words.
+SEGMENT = 8
+
 _LAST = 2**63 - 1
 
 
@@ -45,7 +61,8 @@ def _halves(words: Column) -> list[Column]:
         return [F.when(wanted, F.xxhash64(F.lit("first"), F.slice(words, F.lit(1), n))),
                 F.when(wanted, F.xxhash64(F.lit("last"), F.slice(words, -n, n)))]
 
-    enough = size >= LEAST_WORDS
+    # The longer of two lines within one edit may be the first long one.
+    enough = size.between(LEAST_WORDS, LONG)
     return hashes(longer, enough) + hashes(longer - 1, enough & (size % 2 == 0))
 
 
@@ -63,8 +80,8 @@ def _lines(docs: DataFrame) -> DataFrame:
         *(half.alias(name) for name, half in zip(HALVES, _halves(F.col("words")), strict=True)))
 
 
-def _similar_lines(docs: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Hashes of distinct lines that have an earlier line within one edit."""
+def _similar_short_lines(docs: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Hashes of distinct lines of up to ``LONG`` words that have an earlier line within one edit."""
     halves = (firsts.where(F.col(HALVES[0]).isNotNull()).select("line_hash", F.explode(F.array(*HALVES)).alias("half"))
               .where(F.col("half").isNotNull()))
     shared = (halves.groupBy("half").agg(F.min("line_hash").alias("a"), F.max("line_hash").alias("b"))
@@ -113,12 +130,73 @@ def _within_one_edit(a: Column, b: Column) -> Column:
     return F.when(F.size(a) == F.size(b), apart <= 1).when(F.abs(F.size(a) - F.size(b)) == 1, removed).otherwise(False)
 
 
+def _segments(lines: DataFrame) -> DataFrame:
+    """Keys of the segments of long lines, with those of the places where an edited line may have them.
+
+    Half of the edits at most lie in the segments of one end.  The first segment
+    there with no more edits up to it than segments before it has none itself.
+    """
+    size = F.size("codes")
+    numbers = F.explode(F.sequence(F.lit(0), F.floor(size / (2 * WORDS_PER_EDIT)).cast("int")))
+    placed = (lines.select("line_hash", "codes", numbers.alias("i"))
+              .select("line_hash", "codes", "i", F.explode(F.sequence(-F.col("i"), F.col("i"))).alias("by")))
+    start = F.col("i") * SEGMENT + F.col("by")
+    first, last = F.slice("codes", start + 1, F.lit(SEGMENT)), F.slice("codes", size - start - SEGMENT + 1, F.lit(SEGMENT))
+    keys = placed.select("line_hash", (F.col("by") == 0).alias("in_place"), F.xxhash64(F.lit(0), "i", first).alias("first"),
+                         F.xxhash64(F.lit(1), "i", last).alias("last"))
+    return keys.select("line_hash", F.explode(F.array("first", "last")).alias("key"), "in_place")
+
+
+def _as_text(codes: Column, part: int) -> Column:
+    """One character for every word, from a part of its hash."""
+    # All values lie below the surrogates, so each is a character of its own.
+    digits = F.transform(codes, lambda code: F.lpad(F.hex(F.pmod(F.shiftrightunsigned(code, 24 * part), F.lit(0xD7FF)) + 1), 4, "0"))
+    return F.decode(F.unhex(F.array_join(digits, "")), "UTF-16BE")
+
+
+def _similar_long_lines(docs: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Hashes of distinct lines of at least ``LONG`` words that have an earlier such line within the edits allowed."""
+    lines = (docs.select(F.explode(_split_lines(F.col("text"))).alias("line")).where(F.length("line") >= 2 * LONG - 1)
+             .select(_words(F.col("line")).alias("words")).where(F.size("words") >= LONG)
+             .select(F.xxhash64("words").alias("line_hash"), F.transform("words", lambda word: F.xxhash64(word)).alias("codes")))
+    keyed = _segments(lines)
+    shared = write_shared(keyed.groupBy("key").agg(F.min("line_hash").alias("a"), F.max("line_hash").alias("b"), F.max("in_place").alias("c"))
+                          .where("a < b and c").select("key"))
+    found = write_shared(keyed.join(broadcast_if_small(shared, 16), "key").groupBy("key", "line_hash").agg(F.max("in_place").alias("in_place")))
+    wanted = write_shared(found.select("line_hash").distinct().join(firsts.select("line_hash", "place"), "line_hash"))
+    coded = write_shared(lines.join(broadcast_if_small(wanted, 40), "line_hash").dropDuplicates(["line_hash"]).select(
+        "place", F.size("codes").alias("size"), *(_as_text(F.col("codes"), part).alias(f"text_{part}") for part in range(2))))
+    members = write_shared(found.join(wanted, "line_hash").join(coded.select("place", "size"), "place"))
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        """Places of lines that are within the edits allowed of their ``earlier`` one."""
+        other = coded.select(F.col("place").alias("earlier"), *(F.col(n).alias(f"other_{n}") for n in ("size", "text_0", "text_1")))
+        allowed = F.floor(F.least("size", "other_size") / WORDS_PER_EDIT)
+        # Different words can share a character of one text, hardly of both.
+        near = [F.levenshtein(f"text_{part}", f"other_text_{part}") <= allowed for part in range(2)]
+        return write_shared(pairs.distinct().join(coded, "place").join(other, "earlier")
+                            .where(F.abs(F.col("size") - F.col("other_size")) <= allowed).where(near[0]).where(near[1])
+                            .select("place").distinct())
+
+    # Most lines are similar to the first that shares a segment; only the others
+    # are compared with all earlier ones.
+    first = members.groupBy("key").agg(F.min("place").alias("any"), F.min(F.when(F.col("in_place"), F.col("place"))).alias("placed"))
+    done = similar(members.join(first, "key").select("place", F.when(F.col("in_place"), F.col("any")).otherwise(F.col("placed")).alias("earlier"))
+                   .where("earlier < place"))
+    earlier = members.select("key", F.col("place").alias("earlier"), F.col("size").alias("other_size"), F.col("in_place").alias("other_in_place"))
+    rest = similar(members.join(done, "place", "left_anti").join(earlier, "key")
+                   .where(f"earlier < place and (in_place or other_in_place) and abs(size - other_size) <= least(size, other_size) div {WORDS_PER_EDIT}")
+                   .select("place", "earlier"))
+    return wanted.join(done.unionByName(rest), "place").select("line_hash")
+
+
 def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Remove every line that has an equal or similar line earlier in the corpus.
 
     Earlier means in a document with a smaller id or further up in the same one.
     Similar lines have at least ``LEAST_WORDS`` words and differ by one replaced,
-    added or removed word.  Lines without words always stay.  Returns the columns
+    added or removed word, or by one for every ``WORDS_PER_EDIT`` words of the
+    shorter line if that is more.  Lines without words always stay.  Returns the columns
     of ``docs`` with the remaining text, and ``n_removed_lines``.
 
     Documents with null ids come last and count as one, as do documents that share
@@ -131,7 +209,8 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     firsts = write_shared(lines.groupBy("line_hash").agg(
         F.min("place").alias("place"), *(F.min_by(name, "place").alias(name) for name in ("id", "text_hash", "line_no")),
         *(F.min(name).alias(name) for name in HALVES)))
-    similar = write_shared(_similar_lines(texts, firsts)).withColumn("similar", F.lit(True))
+    similar = write_shared(_similar_short_lines(texts, firsts).unionByName(_similar_long_lines(texts, firsts)).distinct()).withColumn(
+        "similar", F.lit(True))
     marks = firsts.select("line_hash", F.col("place").alias("first")).join(similar, "line_hash", "left")
     removed = write_shared(lines.select("id", "text_hash", "line_no", "line_hash", "place").join(marks, "line_hash")
                            .where(F.col("similar") | (F.col("place") > F.col("first")))

@@ -113,12 +113,39 @@ def test_large_bucket_is_compared_in_blocks(spark, monkeypatch):
     assert {(r.class_id, r.n_links) for r in got} == {(0, 39)}
 
 
+def word_edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_long_lines_may_differ_in_more_words(spark):
+    rng = random.Random(4)
+    rows, expected = [], {}
+    for i in range(150):
+        line = [f"w{rng.randrange(5000)}" for _ in range(rng.randint(32, 150))]
+        other = list(line)
+        for _ in range(rng.randint(1, len(line) // 16 + 2)):
+            at = rng.randrange(len(other))
+            other[at : at + rng.randint(0, 1)] = rng.choice([[], ["new"], ["new"]])
+        rows += [(2 * i, " ".join(line)), (2 * i + 1, " ".join(other))]
+        expected[2 * i + 1] = int(word_edits(line, other) <= min(len(line), len(other)) // 16)
+    # Lines that begin alike; the last one is similar to the second only.
+    start, ends = [f"s{k}" for k in range(20)], [[f"e{n}-{k}" for k in range(20)] for n in range(2)]
+    rows += [(1000 + n, " ".join(start + end)) for n, end in enumerate([*ends, ["x", "y", *ends[1][2:]]])]
+    expected |= {1000: 0, 1001: 0, 1002: 1}
+    got = {r.doc_id: r.n_removed_lines for r in line_dedup.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {i: got[i] for i in expected} == expected and 20 < sum(expected.values()) < 140
+
+
 def test_lines_by_brute_force(docs, texts):
     def near(a, b):
-        if len(a) == len(b):
-            return sum(x != y for x, y in zip(a, b, strict=True)) <= (len(a) >= 8)
-        a, b = (a, b) if len(a) > len(b) else (b, a)
-        return len(b) >= 8 and len(a) == len(b) + 1 and any(a[:k] + a[k + 1 :] == b for k in range(len(a)))
+        size = min(len(a), len(b))
+        allowed = max(1, size // 16) if size >= 8 else 0
+        return abs(len(a) - len(b)) <= allowed and len(set(a) - set(b)) <= allowed and word_edits(a, b) <= allowed
 
     last = 2**63 - 1
     places = sorted({((last if i is None else i, k), tuple(words_of(line))) for i, text in texts
