@@ -104,6 +104,7 @@ def _buckets(sets: DataFrame, runs: int, depth: int) -> DataFrame:
 def _compare(table: pa.Table, least: float) -> pa.Table:
     """Links within one bucket, or between two blocks of one, as a count and an edge per member.
 
+    The edge leads to the first of all members that links connect with this one.
     A pair counts only in the first of the buckets that both members are in.
     """
     # Repeated rows are one document.
@@ -121,7 +122,7 @@ def _compare(table: pa.Table, least: float) -> pa.Table:
     n_paths = np.array([len(own) for own in before])
     path_starts = np.concatenate([[0], np.cumsum(n_paths)[:-1]])
     marked, visited = np.zeros(codes.max() + 1, np.int32), np.zeros(paths.max() + 1, bool)
-    links, lowest = np.zeros(len(ids), np.int64), np.arange(len(ids))
+    links, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
     for a in range(len(ids) - 1):
         own, rest = codes[starts[a] : starts[a] + sizes[a]], slice(a + 1, None)
         marked[own] = 1
@@ -138,9 +139,11 @@ def _compare(table: pa.Table, least: float) -> pa.Table:
         visited[own] = False
         links[a] += weights[rest][near & ~met].sum()
         links[rest][near & ~met] += weights[a]
-        lowest[rest][near] = np.minimum(lowest[rest][near], a)
-    linked = (links > 0) | (lowest < np.arange(len(ids)))
-    return pa.table({"id": ids[linked], "other": ids[lowest[linked]], "links": links[linked]})
+        joined = np.unique(np.append(root[rest][near], root[a]))
+        if len(joined) > 1:
+            root[np.isin(root, joined)] = joined[0]
+    linked = (links > 0) | (root < np.arange(len(ids)))
+    return pa.table({"id": ids[linked], "other": ids[root[linked]], "links": links[linked]})
 
 
 def connected(edges: DataFrame) -> DataFrame:

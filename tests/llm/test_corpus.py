@@ -104,6 +104,16 @@ def test_similar_documents_by_brute_force(docs, texts):
     assert got[None].class_id is None
 
 
+def test_documents_linked_through_a_later_one_are_one_class(spark):
+    rows = []
+    for i in range(0, 600, 3):
+        words = [f"w{i}-{k}" for k in range(100)]
+        # The third is similar to both others, which are not similar to each other.
+        rows += [(i, " ".join(["x"] * 9 + words[9:])), (i + 1, " ".join(words[:-9] + ["y"] * 9)), (i + 2, " ".join(words))]
+    got = jaccard_join.join_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.class_id, r.n_links) for r in got} == {i: (i - i % 3, 1 + (i % 3 == 2)) for i in range(600)}
+
+
 def test_large_bucket_is_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "SPLIT_ABOVE", 16)
     monkeypatch.setattr(jaccard_join, "BLOCK", 8)
