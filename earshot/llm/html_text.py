@@ -38,6 +38,8 @@ _SILENT = frozenset("""script style noscript template textarea select button svg
     head title option""".split())
 _ENDS_PARAGRAPH = frozenset("""address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5
     h6 header hr main menu nav ol p pre section table ul""".split())
+# Elements whose content holds no markup, with the tag that ends them.
+_RAW = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.I) for tag in ("script", "style", "textarea", "title")}
 # An opening tag also closes an open element of these kinds beside it.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
            "th": {"td", "th"}}
@@ -91,7 +93,7 @@ def parse(source: str | None) -> Page:
         parts.clear()
         linked = 0
 
-    for found in _MARKUP.finditer(source):
+    while found := _MARKUP.search(source, at):
         if not silent and found.start() > at:
             parts.append(source[at : found.start()])
             linked += (found.start() - at) * (links > 0)
@@ -99,7 +101,10 @@ def parse(source: str | None) -> Page:
         if found[2] is None:
             continue
         closing, tag = found[1], found[2].lower()
-        if silent:
+        if tag in _RAW and not closing and not found[3].endswith("/"):
+            end = _RAW[tag].search(source, at)
+            at = end.end() if end else len(source)
+        elif silent:
             silent = "" if closing and tag == silent else silent
         elif tag in _SILENT:
             silent = "" if closing or found[3].endswith("/") else tag

@@ -223,6 +223,13 @@ def test_article_text_without_other_parts(spark):
     assert got[0] == "Title 0\none & two three\nfour five" and got[1] == got[2] == ""
 
 
+def test_page_text_after_a_script_with_comparisons():
+    for raw in ("<script>for(i=0;i<n;i++)f(i)</script>", "<head><script>if(a<b)c='</head>'</SCRIPT ></head>", "<style>a<b</style>",
+                "<textarea><p>no</textarea>", "<title>a<b</title>", "<script src='a.js'></script>"):
+        assert [t for t in html_text.parse(f"<p>one</p>{raw}<p>two</p><script>g()</script><p>three").text if t] == ["one", "two", "three"]
+    assert [t for t in html_text.parse("<p>one</p><script>never closed <p>two").text if t] == ["one"]
+
+
 def test_benchmark_items_are_found_and_others_left(spark):
     rng = random.Random(9)
     word = lambda: "".join(rng.choices("abcdefghij", k=5))
