@@ -19,9 +19,9 @@ from earshot.llm.text import as_bytes, hash_windows, hash_words, map_batches, wi
 SHINGLE = 5
 SIMILARITY = 0.8
 
-# Two texts of similarity 0.8 differ in about ten of 64 bits; sixteen leaves two
-# standard deviations.
-RADIUS = 16
+# Two texts of similarity 0.8 differ in about ten of 64 bits; twenty-two leaves
+# four standard deviations.
+RADIUS = 22
 
 # Characters of benchmark text whose index is sent to the executors at once; a
 # larger benchmark is searched in several blocks.

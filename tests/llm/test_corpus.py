@@ -243,6 +243,16 @@ def test_benchmark_items_are_found_and_others_left(spark):
         assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(20)} | {(50, 25)}
 
 
+def test_every_passage_as_similar_as_asked_is_found():
+    rng = random.Random(2)
+    items = [(i, " ".join(f"{rng.randrange(10**6)}" for _ in range(40))) for i in range(1500)]
+    index = decontaminate.ItemIndex(items)
+    for i, text in items:
+        changed = " ".join([*"abcd", *text.split()[4:]])
+        if decontaminate._similarity(*decontaminate._shingles(changed), *decontaminate._shingles(text)) >= decontaminate.SIMILARITY:
+            assert i in {found[0] for found in index.search(changed)}
+
+
 def test_licenses_differ_by_version(spark):
     lines = ["Text", "This work is licensed under the GNU General Public License, version 2.", "Licensed under CC BY-SA 4.0.",
              "Our licence to talk about anything else is long and has nothing in common with a notice."]
