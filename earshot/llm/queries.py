@@ -10,8 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.llm import (bpe, decontaminate, html_text, jaccard_join, licenses, line_dedup, passages, quality_crf,
-                         quality_rules, secrets)
+from earshot.llm import (bpe, collocations, conversations, decontaminate, html_text, jaccard_join, licenses, line_dedup, passages, quality_crf,
+                         quality_rules, secrets, toxicity)
 from earshot.llm.text import broadcast_if_small, read_table
 
 
@@ -29,9 +29,9 @@ def tokenize_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
-def is_held_out(doc_id: Column) -> Column:
+def is_held_out(doc_id: Column, folds: int = 4, fold: int = 2) -> Column:
     """Whether a document's label is kept from training, to measure quality on."""
-    return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))
+    return F.coalesce(F.crc32(doc_id.cast("string")) % folds == fold, F.lit(False))
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame) -> quality_crf.LineModel:
@@ -106,3 +106,28 @@ def judge_by_rules(spark: SparkSession, folder: str) -> DataFrame:
 def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """License notices in all documents."""
     return licenses.scan_licenses(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def repair_conversations(rows: DataFrame) -> DataFrame:
+    """Faults, cheapest repair and a digest of the repaired text of every conversation in ``rows``."""
+    assessed = conversations.assess(rows)
+    digests = conversations.digest(conversations.repair(rows, assessed)).withColumnRenamed("conv_id", "repaired_id")
+    # A conversation of which nothing is left has no digest of its own.
+    return assessed.join(digests, assessed["conv_id"].eqNullSafe(digests["repaired_id"]), "left").select(
+        "conv_id", "gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit",
+        F.coalesce("repaired_sha256", F.sha2(F.lit(b""), 256)).alias("repaired_sha256"))
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score and verdict of every document."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = is_held_out(F.col("doc_id"), 5, 0)
+    labels = broadcast_if_small(read_table(spark, folder, "labels").select("doc_id", "toxic"), 16)
+    model = toxicity.fit(docs.where(~held_out).join(labels, "doc_id"))
+    return toxicity.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= toxicity.TOXIC).cast("int").alias("predicted"))
+
+
+def mine_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Phrases of each language whose words belong together."""
+    return collocations.mine(read_table(spark, folder, "documents").select("lang", "text"))

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from earshot.session import workspace
 
@@ -37,6 +40,22 @@ def map_batches(df: DataFrame, func: Callable[[pa.RecordBatch], pa.RecordBatch],
     return df.mapInArrow(run, schema)
 
 
+def map_stream(df: DataFrame, func: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str) -> DataFrame:
+    """Apply ``func`` to the rows of each partition, as they lie; it gives the rows of the result.
+
+    Rows pass through in bounded Arrow batches, so a partition may be of any size.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS_PER_BATCH))
+    target = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = func(row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        while rows := list(islice(results, ROWS_PER_BATCH)):
+            yield pa.RecordBatch.from_arrays([pa.array(column, field.type) for column, field in zip(zip(*rows), target)], schema=target)
+
+    return df.mapInArrow(run, schema)
+
+
 def with_row_key(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Add ``row_key``, equal only for rows with the same id and text.
 
