@@ -1,10 +1,9 @@
 """Sound classifier: features of training samples, MLlib training, scoring and storage.
 
-The model is an MLlib pipeline (standard scaling, then a multilayer
-perceptron) over each window's band statistics (96 band means and 96 band
-deviations of the log-mel spectrogram).  MLlib's class indices are not label
-ids, so the class list is saved with the model and every prediction is mapped
-back through it.
+The model is a regularised multinomial regression over the mean level of each of a
+window's 96 mel bands, less the mean of all, so that loud and soft recordings of one sound
+look alike.  MLlib's class indices are not label ids, so the class list is saved
+with the model and every prediction is mapped back through it.
 """
 
 from __future__ import annotations
@@ -16,8 +15,7 @@ import time
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import MultilayerPerceptronClassifier
-from pyspark.ml.feature import StandardScaler
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,9 +24,11 @@ from earshot.functions import signal
 from earshot.operators import audio
 
 FEATURES = 2 * signal.N_MELS
-HIDDEN = 64
 MAX_ITER = 80
-SEED = 17
+
+# Penalty on large weights.  Cross-validation by recording found this range to serve best.
+REGULARISATION = 0.07
+
 ROWS_PER_TASK = 2000
 
 
@@ -67,28 +67,30 @@ def sample_features(training_set: DataFrame, lake_files: DataFrame) -> DataFrame
         .where(F.col("features").isNotNull())
 
 
-def fit(train: DataFrame, classes: list[int], max_iter: int = MAX_ITER, seed: int = SEED) -> TrainedModel:
-    """Fit scaler and perceptron on ``class_id``/``features`` rows."""
+def _with_inputs(rows: DataFrame) -> DataFrame:
+    """Add ``inputs``, the band means relative to their own mean, from ``features``."""
+    means = F.slice(vector_to_array("features"), 1, signal.N_MELS)
+    level = F.aggregate("_means", F.lit(0.0), lambda total, x: total + x) / signal.N_MELS
+    return rows.withColumn("_means", means).withColumn("inputs", array_to_vector(F.transform("_means", lambda x: x - level))).drop("_means")
+
+
+def fit(train: DataFrame, classes: list[int], max_iter: int = MAX_ITER, regularisation: float = REGULARISATION) -> TrainedModel:
+    """Fit the classifier on ``class_id``/``features`` rows."""
     idx = (F.array_position(F.array(*[F.lit(int(c)).cast("long") for c in classes]), F.col("class_id")) - 1)
     # Every pass runs one task a partition, so small training sets go into few.
     parts = -(-train.count() // ROWS_PER_TASK)
-    data = train.select(idx.cast("double").alias("label"), "features").coalesce(max(1, parts))
-    outputs = max(2, len(classes))
-    pipe = Pipeline(stages=[
-        StandardScaler(inputCol="features", outputCol="scaled", withMean=True, withStd=True),
-        MultilayerPerceptronClassifier(featuresCol="scaled", labelCol="label", layers=[FEATURES, HIDDEN, outputs],
-                                       maxIter=max_iter, seed=seed),
-    ])
+    data = _with_inputs(train).select(idx.cast("double").alias("label"), "inputs").coalesce(max(1, parts))
+    pipe = Pipeline(stages=[LogisticRegression(featuresCol="inputs", labelCol="label", family="multinomial", maxIter=max_iter,
+                                               regParam=regularisation, standardization=False)])
     return TrainedModel(pipe.fit(data), [int(c) for c in classes])
 
 
 def predict(model: TrainedModel, features: DataFrame) -> DataFrame:
     """Add ``predicted_class`` (a label id) and ``probabilities`` (one per class, in class order)."""
-    out = model.pipeline.transform(features)
-    probs = F.slice(vector_to_array("probability", "float32"), 1, len(model.classes))
+    out = model.pipeline.transform(_with_inputs(features))
     return out.select(*features.columns,
                       F.element_at(model.class_array(), F.col("prediction").cast("int") + 1).alias("predicted_class"),
-                      probs.alias("probabilities")).drop("features")
+                      vector_to_array("probability", "float32").alias("probabilities")).drop("features")
 
 
 def _fs(spark: SparkSession, folder: str):
@@ -171,6 +173,6 @@ def classes_of(train: DataFrame) -> list[int]:
 
 def iteration_model_folder(root: str, iteration_id: int, catalog: str = "") -> str:
     """``<root>/models/<key>/iteration=<id>``: models of different catalogs or feature layouts never mix."""
-    layout = f"{catalog.rstrip('/')}|features={FEATURES}|hidden={HIDDEN}"
+    layout = f"{catalog.rstrip('/')}|features={FEATURES}|relative band means"
     key = hashlib.sha1(layout.encode("utf-8")).hexdigest()[:12]
     return os.path.join(root, "models", key, f"iteration={int(iteration_id)}")

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from earshot.operators import calibration, consensus, listening, similar
 from earshot.operators import catalog as cat_ops
-from earshot.operators import listening
 from earshot.operators.scores import explode_staged_scores
 from earshot.sources.catalog import read_catalog
 
@@ -36,3 +37,22 @@ def labeling_queue(spark: SparkSession, root: str) -> DataFrame:
 def label_drift(spark: SparkSession, root: str) -> DataFrame:
     """How far each class's share among certain labels moved since its iteration was updated."""
     return cat_ops.label_drift(read_catalog(spark, root))
+
+
+def calibrate_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every staged score with the chance that annotators agree with it."""
+    cat = read_catalog(spark, root)
+    return calibration.calibrate_scores(explode_staged_scores(cat.staged_scores), cat.labeled_clips, cat.model_labels, cat.iterations)
+
+
+def consensus_labels(spark: SparkSession, root: str) -> DataFrame:
+    """One label per labelled spot, with the support that annotators give it."""
+    return consensus.consensus_labels(read_catalog(spark, root).labeled_clips)
+
+
+def find_similar_sounds(spark: SparkSession, root: str) -> DataFrame:
+    """For every label, the unlabelled places in all recordings that sound most like its examples."""
+    cat = read_catalog(spark, root)
+    files = cat.audio_files.where(F.col("name").isNotNull() & F.col("path").isNotNull()).groupBy(F.col("name").alias("file_name")).agg(
+        F.min("path").alias("path"))
+    return similar.find_similar_sounds(cat.labeled_clips, files, cat.lake_files)

@@ -8,8 +8,9 @@ of executors and can be restarted from its last written table.
 from __future__ import annotations
 
 import os
+from multiprocessing.pool import ThreadPool
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.columns import file_uri, percent_two_decimals
@@ -21,14 +22,14 @@ from earshot.operators.iterations import set_accuracy
 from earshot.plans.audio import iteration_audio
 from earshot.plans.defaults import EXAMPLE_ITERATION
 from earshot.session import materialize, workspace
-from earshot.sources import sinks
+from earshot.sources import recordings, sinks
 from earshot.sources.catalog import Catalog, read_catalog
 
 
 def _features(spark: SparkSession, cat: Catalog, iteration_id: int) -> DataFrame:
     """Split-tagged features of one iteration's usable samples, written once to the workspace.
 
-    The perceptron passes over its data many times; a written table keeps the
+    The optimiser passes over its data many times; a written table keeps the
     audio decoding to a single pass and cuts the lineage.
     """
     workspace(spark)
@@ -138,8 +139,13 @@ def model_roundtrip(spark: SparkSession, root: str, iteration_id: int = EXAMPLE_
         (F.abs(F.col("probability") - F.col("reloaded_probability")) <= F.lit(1e-6)).alias("same"))
 
 
-def _windows(cat: Catalog, iteration_id: int) -> DataFrame:
-    return audio.windows(iteration_audio(cat, iteration_id), with_bytes=True, lake_files=cat.lake_files)
+def _windows(cat: Catalog, iteration_id: int, recordings_root: str | None = None, num_partitions: int | None = None) -> DataFrame:
+    """Windows of the iteration's recordings, from files below ``recordings_root`` where given."""
+    if recordings_root:
+        files = cat_ops.iteration_recordings(cat, iteration_id).where(F.col("path").isNotNull())
+        return recordings.read_windows(recordings.catalogued_formats(files, recordings_root), recordings_root, num_partitions=num_partitions)
+    windows = audio.windows(iteration_audio(cat, iteration_id), with_bytes=True, lake_files=cat.lake_files)
+    return windows.repartition(num_partitions) if num_partitions else windows
 
 
 def score_windows(spark: SparkSession, root: str, iteration_id: int = EXAMPLE_ITERATION) -> DataFrame:
@@ -149,19 +155,18 @@ def score_windows(spark: SparkSession, root: str, iteration_id: int = EXAMPLE_IT
 
 
 def classify_files(spark: SparkSession, root: str, iteration_id: int = EXAMPLE_ITERATION,
-                   staged_path: str | None = None, num_partitions: int | None = None) -> DataFrame:
+                   staged_path: str | None = None, num_partitions: int | None = None, recordings_root: str | None = None) -> DataFrame:
     """Score every window of each recording and stage one score string per file.
 
     Recordings that cannot be decoded, or hold no frames, stage ``[]``.  The
     staged table is written (so a threshold can change without inference) and
-    read back.
+    read back.  Windows are dealt out evenly to ``num_partitions`` tasks.  With
+    ``recordings_root`` the recordings are read as files, and only their audio.
     """
     cat = read_catalog(spark, root)
     model = model_for(spark, cat, iteration_id)
     recs = cat_ops.iteration_recordings(cat, iteration_id)
-    if num_partitions:
-        recs = recs.repartition(num_partitions, "file_name")
-    windows = _windows(cat, iteration_id)
+    windows = _windows(cat, iteration_id, recordings_root, num_partitions)
     scored = m.score_windows(model, windows).withColumn("iteration_id", F.lit(iteration_id).cast("long"))
     per_file = scores.scores_to_json(scored)
     staged = (recs.select(F.lit(iteration_id).cast("long").alias("iteration_id"), "file_name", "path",
@@ -188,3 +193,102 @@ def detect_iteration(spark: SparkSession, root: str, iteration_id: int = EXAMPLE
     path = outputs_path or sinks.new_table_path(spark, "model_outputs")
     sinks.append_detections(det, path)
     return sinks.read_detections(spark, path).where(F.col("iteration_id") == F.lit(iteration_id))
+
+
+def refresh_staged_scores(spark: SparkSession, root: str, iteration_id: int = EXAMPLE_ITERATION, staged_path: str | None = None,
+                          refreshed_path: str | None = None) -> DataFrame:
+    """Bring an iteration's staged scores up to date, running the model only on recordings that need it.
+
+    Scores are kept if the recording still has its path and its file hasn't changed
+    since they were made.  ``staged_path`` is the table to start from, by default the
+    catalog's; the new one, other iterations' rows included, goes to the new folder
+    ``refreshed_path``.  It remembers in ``scored_file`` which state of a file was scored.
+    Rows: ``file_name, path, action`` ('kept' or 'scored')``, windows, results_json``.
+    """
+    cat = read_catalog(spark, root)
+    staged = spark.read.parquet(staged_path) if staged_path else cat.staged_scores.withColumn("scored_file", F.lit(None).cast("timestamp_ntz"))
+    mine = F.col("iteration_id") == F.lit(iteration_id)
+    updated = F.broadcast(cat.iterations.where(F.col("id") == F.lit(iteration_id)).select("updated"))
+    files = cat.lake_files.select("path", F.col("name").alias("file_name"), F.col("modified"))
+    wanted = cat_ops.iteration_recordings(cat, iteration_id).where(F.col("path").isNotNull()).join(files, ["path", "file_name"], "left")
+    missing = F.raise_error(F.concat(F.lit("catalogued file missing from the file store: "), F.col("name"))).cast("timestamp_ntz")
+    earlier = staged.where(mine).select("path", "file_name", "results_json", "scored_file").dropDuplicates(["path", "file_name"])
+    known = F.expr("json_array_length(results_json) is not null")
+    unchanged = F.when(F.col("scored_file").isNull(), F.col("modified") <= F.col("updated")).otherwise(F.col("scored_file") == F.col("modified"))
+    found = materialize(wanted.withColumn("modified", F.coalesce("modified", missing)).join(earlier, ["path", "file_name"], "left").join(updated)
+                        .withColumn("action", F.when(known & unchanged, "kept").otherwise("scored")).drop("updated", "scored_file"))
+    rest = found.where("action = 'scored'").drop("results_json")
+    result = found.where("action = 'kept'")
+    if not rest.isEmpty():
+        windows = audio.windows(audio.read_recordings(rest.select("file_name", "path"), cat.lake_files), with_bytes=True, lake_files=cat.lake_files)
+        scored = scores.scores_to_json(m.score_windows(model_for(spark, cat, iteration_id), windows), ("file_name",))
+        result = result.unionByName(rest.join(scored, "file_name", "left").withColumn("results_json", F.coalesce("results_json", F.lit("[]"))))
+    result = materialize(result)
+    columns = ["iteration_id", "file_name", "path", "name", "results_json", "scored_file"]
+    rows = result.select(F.lit(iteration_id).cast("long").alias("iteration_id"), "*", F.col("modified").alias("scored_file")).select(columns)
+    sinks.write_snapshot(staged.where(~mine).select(columns).unionByName(rows), refreshed_path or sinks.new_table_path(spark, "staged_scores"))
+    return result.select("file_name", "path", "action", F.expr("json_array_length(results_json)").cast("long").alias("windows"), "results_json")
+
+
+FOLDS = 5
+
+# Penalties of the classifiers that compete with always predicting the most frequent class.
+CANDIDATES = (0.02, 0.07, 0.3)
+
+FITS_AT_ONCE = 4
+
+# With a penalty like this only the classes' frequencies are learned.
+FREQUENCIES_ONLY = 1e6
+
+
+def recording_folds(samples: DataFrame, folds: int = FOLDS, buckets: int = 1024) -> DataFrame:
+    """Add ``fold``: samples of one recording share theirs, each upload stands alone, and folds are used evenly.
+
+    Recordings are numbered in the order of a hash, one bucket of it at a time.
+    """
+    own = F.when(F.col("origin") == "clip", F.concat(F.lit("clip/"), F.col("recording"))).otherwise(
+        F.concat_ws("/", F.lit("upload"), F.col("class_id"), F.col("sample_name")))
+    keyed = samples.withColumn("_group", own)
+    groups = keyed.select("_group").distinct().withColumn("_hash", F.xxhash64("_group")).withColumn("_bucket", F.pmod("_hash", F.lit(buckets)))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = groups.groupBy("_bucket").count().withColumn("_before", F.coalesce(F.sum("count").over(before), F.lit(0))).drop("count")
+    place = F.row_number().over(Window.partitionBy("_bucket").orderBy("_hash", "_group")) - 1 + F.col("_before")
+    numbered = groups.join(starts, "_bucket").select("_group", (place % folds).cast("int").alias("fold"))
+    return keyed.join(numbered, "_group").drop("_group")
+
+
+def cross_validate_classifier(spark: SparkSession, root: str, iteration_id: int = EXAMPLE_ITERATION,
+                              candidates: tuple[float, ...] = CANDIDATES) -> DataFrame:
+    """Choose the iteration's classifier by its predictions for recordings it has never heard, and save it.
+
+    Setting 0 always predicts the most frequent class, the others are classifiers
+    with the penalties ``candidates``.  One row per setting and sample.
+    """
+    cat = read_catalog(spark, root)
+    samples = materialize(recording_folds(materialize(m.sample_features(uploads.training_set(cat, iteration_id), cat.lake_files))))
+    used = [row[0] for row in samples.select("fold").distinct().orderBy("fold").collect()]
+
+    def predictions(task: tuple[int, int]) -> DataFrame:
+        fold, setting = task
+        others, held = samples.where(F.col("fold") != fold), samples.where(F.col("fold") == fold)
+        frequent = others.groupBy("class_id").count().orderBy(F.desc("count"), "class_id").first()
+        predicted = F.lit(frequent and frequent["class_id"])
+        if setting and frequent:
+            held = m.predict(m.fit(others, m.classes_of(others), regularisation=candidates[setting - 1]), held)
+            predicted = F.col("predicted_class")
+        return held.select(F.lit(setting).alias("setting"), "class_id", "sample_name", "fold", predicted.cast("long").alias("predicted_class"))
+
+    # Each fit is a row of small jobs, so several run side by side.
+    with ThreadPool(FITS_AT_ONCE) as pool:
+        parts = pool.map(predictions, [(fold, setting) for fold in used or [0] for setting in range(len(candidates) + 1)])
+    results = parts[0]
+    for part in parts[1:]:
+        results = results.unionByName(part)
+    results = materialize(results)
+    right = F.count_if(F.col("class_id") == F.col("predicted_class"))
+    best = results.groupBy("setting").agg(right.alias("right")).orderBy(F.desc("right"), "setting").first()
+    if best is None:
+        return results.withColumn("chosen", F.lit(False))
+    chosen = m.fit(samples, m.classes_of(samples), regularisation=(FREQUENCIES_ONLY, *candidates)[best["setting"]])
+    m.save(chosen, spark, m.iteration_model_folder(workspace(spark), iteration_id, cat.root))
+    return results.withColumn("chosen", F.col("setting") == best["setting"])

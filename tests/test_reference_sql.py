@@ -8,12 +8,9 @@ from compare import duck, rows_of_duck, rows_of_spark
 from earshot.plans import catalog, listening, staged, scheduler
 from earshot.plans.sql import available, reference_sql
 
-JOBS = {
-    **{n: getattr(catalog, n) for n in dir(catalog) if not n.startswith("_")},
-    **{n: getattr(staged, n) for n in dir(staged) if not n.startswith("_")},
-    **{n: getattr(listening, n) for n in dir(listening) if not n.startswith("_")},
-    **{n: getattr(scheduler, n) for n in dir(scheduler) if not n.startswith("_")},
-}
+# Functions that the modules define themselves, not operators that they import.
+JOBS = {name: job for module in (catalog, staged, listening, scheduler) for name, job in vars(module).items()
+        if getattr(job, "__module__", None) == module.__name__}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
