@@ -21,7 +21,7 @@ from earshot.functions.columns import frame_index
 from earshot.functions.wav import HEADER_PREFIX, pcm16_to_float, read_header
 from earshot.session import materialize
 from earshot.sources.catalog import Catalog
-from earshot.sources.lake import broadcast_if_small
+from earshot.sources.lake import broadcast_if_small, in_same_folders
 
 CLIP_SECS = signal.CLIP_SECS
 
@@ -61,7 +61,7 @@ def file_formats(files: DataFrame, lake_files: DataFrame) -> DataFrame:
     exists.  The result (one small row per file) is written once to the shared
     folder, so later size checks and plan branches reuse it.
     """
-    lake = lake_files.withColumnRenamed("name", "file_name")
+    lake = in_same_folders(lake_files, files).withColumnRenamed("name", "file_name")
     head = lake.select("path", "file_name", "length", F.substring("content", 1, HEADER_PREFIX).alias("_head"))
     first = materialize(broadcast_if_small(files).join(head, ["path", "file_name"])
                         .withColumn("_h", _parse_header("_head", "length")).drop("_head"))
@@ -104,7 +104,7 @@ def slice_audio(rows: DataFrame, lake_files: DataFrame, slices: F.Column, spread
     The generator, unlike a plain column, can't be merged with a Python function
     that reads a slice; merged, each row would carry its whole file along.
     """
-    lake = lake_files.select("path", F.col("name").alias("file_name"), F.col("length").alias("_size"), "content")
+    lake = in_same_folders(lake_files, rows).select("path", F.col("name").alias("file_name"), F.col("length").alias("_size"), "content")
     side = broadcast_if_small(rows)
 
     def cut(files: DataFrame) -> DataFrame:

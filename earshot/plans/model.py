@@ -100,24 +100,36 @@ def training_errors_from_predictions(spark: SparkSession, root: str,
     return errors_from_predictions(verify, iteration_id)
 
 
-def train_iteration(spark: SparkSession, root: str, iteration_id: int = EXAMPLE_ITERATION,
-                    errors_path: str | None = None, iterations_path: str | None = None) -> DataFrame:
+def train_and_evaluate(spark: SparkSession, cat: Catalog, iteration_id: int) -> tuple[DataFrame, DataFrame]:
+    """Train and save the iteration's model; its training errors, and one row ``iteration_id, mistakes, total, accuracy``."""
+    verify = materialize(train(spark, cat, iteration_id)[1])
+    summary = verify.agg(F.count_if(F.col("class_id") != F.col("predicted_class")).alias("mistakes"),
+                         F.count(F.lit(1)).alias("total")).select(
+        F.lit(iteration_id).cast("long").alias("iteration_id"), "mistakes", "total",
+        percent_two_decimals("mistakes", "total").alias("accuracy"))
+    return errors_from_predictions(verify, iteration_id), summary
+
+
+def earlier_errors(spark: SparkSession, previous_path: str | None) -> DataFrame:
+    """The ``training_errors`` of an earlier results folder, or none."""
+    if previous_path is None:
+        return spark.createDataFrame([], sinks.TRAINING_ERRORS)
+    return sinks.read_result(spark, f"{previous_path}/training_errors", sinks.TRAINING_ERRORS)
+
+
+def train_iteration(spark: SparkSession, root: str, iteration_id: int = EXAMPLE_ITERATION, results_path: str | None = None,
+                    previous_path: str | None = None) -> DataFrame:
     """Whole training job: fit, evaluate, replace the iteration's training errors, set its accuracy.
 
+    ``training_errors``, with other iterations' rows from ``previous_path``, and
+    ``model_iterations`` are written together to the new folder ``results_path``.
     Returns one row: ``iteration_id, mistakes, total, accuracy, model_path``.
     """
     cat = read_catalog(spark, root)
-    _, verify = train(spark, cat, iteration_id)
-    verify = materialize(verify)
-    errors = errors_from_predictions(verify, iteration_id)
-    summary = verify.agg(F.count_if(F.col("class_id") != F.col("predicted_class")).alias("mistakes"),
-                         F.count(F.lit(1)).alias("total")).select(
-        F.lit(iteration_id).cast("long").alias("iteration_id"), "mistakes", "total",
-        percent_two_decimals("mistakes", "total").alias("accuracy"))
-    errors_path = errors_path or sinks.new_table_path(spark, "training_errors")
-    iterations_path = iterations_path or sinks.new_table_path(spark, "model_iterations")
-    sinks.replace_iteration(errors, errors_path, iteration_id)
-    sinks.write_snapshot(set_accuracy(cat.iterations, summary), iterations_path)
+    errors, summary = train_and_evaluate(spark, cat, iteration_id)
+    sinks.write_together(results_path or sinks.new_table_path(spark, "training_results"),
+                         training_errors=sinks.replace_iterations(earlier_errors(spark, previous_path), errors, summary),
+                         model_iterations=set_accuracy(cat.iterations, summary))
     folder = m.iteration_model_folder(workspace(spark), iteration_id, cat.root)
     return summary.withColumn("model_path", F.lit(folder))
 

@@ -51,17 +51,19 @@ def scores_to_json(spark: SparkSession, root: str) -> DataFrame:
 def detect_from_staged_scores(spark: SparkSession, root: str, iteration_id: int = EXAMPLE_ITERATION,
                               threshold: float = scores.DEFAULT_THRESHOLD,
                               duration: float = scores.DEFAULT_DURATION, outputs_path: str | None = None,
-                              replace: bool = False) -> DataFrame:
+                              replaced_path: str | None = None) -> DataFrame:
     """Detection rows of one iteration from its staged scores, also loaded into ``model_outputs``.
 
-    They are appended to the table at ``outputs_path`` (a new one by default), or
-    take the place of the iteration's earlier rows with ``replace``.
+    They are appended to the table at ``outputs_path`` (a new one by default).  With
+    ``replaced_path`` that table stays as it is, and a new one there has them in place
+    of the iteration's earlier rows.
     """
     staged = read_catalog(spark, root).staged_scores
     found = scores.detect_from_staged_scores(staged, iteration_id, threshold, duration)
     path = outputs_path or sinks.new_table_path(spark, "model_outputs")
-    if replace:
-        sinks.replace_iteration(found, path, iteration_id)
+    if replaced_path:
+        mine = spark.createDataFrame([(iteration_id,)], "iteration_id long")
+        sinks.write_snapshot(sinks.replace_iterations(sinks.read_detections(spark, path), found, mine), replaced_path)
     else:
         sinks.append_detections(found, path)
     return found

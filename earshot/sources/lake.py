@@ -27,3 +27,17 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> D
     texts = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
     row = sum(texts, F.lit(ROW_BYTES + COLUMN_BYTES * len(df.columns)))
     return F.broadcast(df) if (df.agg(F.sum(row)).first()[0] or 0) <= max_bytes else df
+
+
+# Folders up to which a scan of the store looks for each by name.
+MOST_FOLDERS = 200
+
+
+def in_same_folders(lake_files: DataFrame, files: DataFrame) -> DataFrame:
+    """``lake_files`` without folders that ``files`` doesn't name, if it names few.
+
+    The filter reaches the Parquet scan, which then skips the bytes of other
+    folders; a join alone would read them all.  ``files`` should be written already.
+    """
+    folders = [row[0] for row in files.select("path").distinct().limit(MOST_FOLDERS + 1).collect()]
+    return lake_files.where(F.col("path").isin(folders)) if len(folders) <= MOST_FOLDERS else lake_files

@@ -1,15 +1,13 @@
 """Result tables: detections, training errors and catalog snapshots.
 
-A result table is a folder of loads, each a folder of its own that gets its
-name only when complete, so readers see a load whole or not at all.  A load
-that replaces iterations holds a marker row for each; reading leaves out their
-rows of earlier loads.  No load changes or removes the files of another, and a
-replacement costs as much as its own rows.
+All are plain Parquet tables.  Rows are appended in place; anything that takes the
+place of earlier rows is written as a new table to a new folder, with the rows that
+stay, so readers of the old one aren't disturbed and a failure leaves it as it was.
+Tables that must agree are written below one folder, to be read once all are there.
 """
 
 from __future__ import annotations
 
-import time
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -38,52 +36,52 @@ def new_table_path(spark: SparkSession, name: str) -> str:
 
 
 def read_result(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a table written by this module; an absent table reads as empty."""
-    stored = T.StructType([*schema.fields, T.StructField("load", T.LongType()), T.StructField("marker", T.BooleanType())])
+    """Read a result table; an absent one reads as empty."""
     try:
-        df = spark.read.schema(stored).parquet(path)
+        return spark.read.schema(schema).parquet(path).select(schema.fieldNames())
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)
-    # Markers lie in folders of their own, so finding them reads no other rows.
-    since = df.where("marker").groupBy("iteration_id").agg(F.max("load").alias("_since"))
-    rows = df.where(~F.coalesce("marker", F.lit(False))).join(since, "iteration_id", "left")
-    return rows.where(F.col("_since").isNull() | (F.col("load") >= F.col("_since"))).select(schema.fieldNames())
 
 
-def _write_whole(df: DataFrame, folder: str, name: str, partition_by: tuple[str, ...] = ()) -> None:
+def append_rows(df: DataFrame, path: str, max_writers: int = MAX_WRITERS) -> None:
+    """Append to the table at ``path`` with at most ``max_writers`` concurrent writers.
+
+    A shuffle (not a coalesce) narrows the writers, so the work upstream keeps its
+    own parallelism.
+    """
+    df.repartition(max_writers).write.mode("append").parquet(path)
+
+
+def replace_iterations(earlier: DataFrame, rows: DataFrame, replaced: DataFrame) -> DataFrame:
+    """``earlier`` with ``rows`` in place of all it has for the ``iteration_id`` values of ``replaced``."""
+    gone = replaced.select(F.col("iteration_id").cast("long")).distinct()
+    return earlier.join(gone, "iteration_id", "left_anti").select(earlier.columns).unionByName(rows)
+
+
+def write_snapshot(df: DataFrame, path: str) -> None:
+    """Write a whole table as a new folder (which must not exist yet)."""
+    df.write.mode("errorifexists").parquet(path)
+
+
+def write_together(folder: str, **tables: DataFrame) -> None:
+    """Write tables that must agree to ``folder/<name>``; pass the folder on to readers only afterwards."""
+    for name, table in tables.items():
+        write_snapshot(table, f"{folder}/{name}")
+
+
+def _write_whole(df: DataFrame, folder: str, name: str) -> None:
     """Write ``df`` to a folder without a final name, then rename it to ``folder/name``."""
     hadoop = df.sparkSession._jvm.org.apache.hadoop.fs
     target = hadoop.Path(f"{folder}/{name}")
     attempt = hadoop.Path(f"{folder}/_attempt-{uuid.uuid4().hex}")
-    df.write.partitionBy(*partition_by).parquet(attempt.toString())
+    df.write.parquet(attempt.toString())
     files = target.getFileSystem(df.sparkSession._jsc.hadoopConfiguration())
     if not files.rename(attempt, target):
         raise OSError(f"cannot rename {attempt.toString()} to {target.toString()}")
 
 
-def append_rows(df: DataFrame, path: str, max_writers: int = MAX_WRITERS, replaced: DataFrame | None = None) -> None:
-    """Add a load to the table at ``path`` with at most ``max_writers`` concurrent writers.
-
-    With ``replaced``, rows of ``iteration_id``, the new rows take the place of
-    all earlier ones of these iterations, also where there are none.  A shuffle
-    (not a coalesce) narrows the writers, so the work upstream keeps its own
-    parallelism.
-    """
-    rows = df.withColumn("marker", F.lit(False))
-    if replaced is not None:
-        markers = replaced.select(F.col("iteration_id").cast("long")).distinct().withColumn("marker", F.lit(True))
-        rows = rows.unionByName(markers, allowMissingColumns=True)
-    _write_whole(rows.repartition(max_writers), path, f"load={time.time_ns()}", ("marker", "iteration_id"))
-
-
-def replace_iteration(df: DataFrame, path: str, iteration_id: int, max_writers: int = MAX_WRITERS) -> None:
-    """Replace one iteration's rows with ``df``'s, as one change."""
-    one = df.sparkSession.range(1).select(F.lit(iteration_id).cast("long").alias("iteration_id"))
-    append_rows(df.where(F.col("iteration_id") == F.lit(iteration_id)), path, max_writers, replaced=one)
-
-
 def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     """Write a streaming batch to ``folder/batch=<id>`` exactly once.
 
@@ -118,8 +116,3 @@ def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append", max_wr
     """Write to a database table over at most ``max_writers`` connections."""
     (df.write.mode(mode).option("numPartitions", max_writers).option("batchsize", batch_size)
      .jdbc(url, table, properties=properties or {}))
-
-
-def write_snapshot(df: DataFrame, path: str) -> None:
-    """Write a whole table as a new snapshot folder (which must not exist yet)."""
-    df.write.mode("errorifexists").parquet(path)

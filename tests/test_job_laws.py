@@ -6,9 +6,10 @@ import os
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from earshot.operators import scores
-from earshot.plans import audio, model, scheduler
+from earshot.plans import audio, model, scheduler, staged
 from earshot.sources.catalog import read_catalog
 
 
@@ -44,9 +45,9 @@ def test_resample_lengths(spark, root):
 def test_replace_detections(spark, root, tmp_path):
     got = scheduler.replace_detections(spark, root, iteration_id=4, threshold=0.25,
                                        outputs_path=str(tmp_path / "outputs"))
-    staged = read_catalog(spark, root).staged_scores
-    others = scores.detect_from_staged_scores(staged, None).where("iteration_id != 4")
-    mine = scores.detect_from_staged_scores(staged, 4, 0.25)
+    table = read_catalog(spark, root).staged_scores
+    others = scores.detect_from_staged_scores(table, None).where("iteration_id != 4")
+    mine = scores.detect_from_staged_scores(table, 4, 0.25)
     want = sorted(map(tuple, others.unionByName(mine).collect()), key=repr)
     assert sorted(map(tuple, got.collect()), key=repr) == want
 
@@ -54,11 +55,13 @@ def test_replace_detections(spark, root, tmp_path):
 def test_scheduler_changes_one_row(spark, root):
     now = dt.datetime(2026, 6, 1)
     before = {r.id: tuple(r) for r in read_catalog(spark, root).iterations.collect()}
-    after = {r.id: tuple(r) for r in scheduler.start_next_iteration(spark, root, now=now).collect()}
+    launched = []
+    after = {r.id: tuple(r) for r in scheduler.start_next_iteration(spark, root, now=now, launch=lambda *job: launched.append(job)).collect()}
     changed = [i for i in before if before[i] != after[i]]
     (picked,) = [r.id for r in scheduler.next_iteration(spark, root).collect()]
     assert changed == [picked]
     assert after[picked][4] in ("training", "running") and after[picked][2] == now
+    assert launched == [(picked, after[picked][4])]
 
 
 def test_one_scheduler_step(spark, root, tmp_path):
@@ -69,3 +72,35 @@ def test_one_scheduler_step(spark, root, tmp_path):
     expected = {"ready_to_train": ("training", "trained"), "ready_to_run": ("running", "finished")}[picked.status]
     assert (started[picked.id].status, final[picked.id].status) == expected
     assert final[picked.id].updated == now
+
+
+def test_a_second_step_keeps_other_iterations_errors(spark, root, tmp_path):
+    scheduler.store_training_report(spark, root, str(tmp_path / "reports"))
+    (picked,) = scheduler.next_iteration(spark, root).collect()
+    earlier = spark.read.parquet(str(tmp_path / "reports" / "training_errors"))
+    assert earlier.where(F.col("iteration_id") != picked.id).count() > 0
+    outputs = str(tmp_path / "outputs")
+    scheduler.run_next_iteration(spark, root, str(tmp_path / "step"), previous_path=str(tmp_path / "reports"), outputs_path=outputs)
+    kept = spark.read.parquet(str(tmp_path / "step" / "finished" / "training_errors"))
+    others = F.col("iteration_id") != picked.id
+    assert sorted(map(tuple, kept.where(others).collect())) == sorted(map(tuple, earlier.where(others).collect()))
+
+
+def test_reports_give_errors_and_accuracy_together(spark, root, tmp_path):
+    scheduler.store_training_report(spark, root, str(tmp_path / "results"))
+    accuracy = {r.iteration_id: r.accuracy for r in staged.iteration_accuracy(spark, root).collect()}
+    table = {r.id: r.accuracy for r in spark.read.parquet(str(tmp_path / "results" / "model_iterations")).collect()}
+    assert accuracy and all(table[i] == a for i, a in accuracy.items())
+    errors = spark.read.parquet(str(tmp_path / "results" / "training_errors"))
+    assert errors.count() == staged.parse_training_errors(spark, root).count() > 0
+
+
+def test_a_failed_job_leaves_the_started_table(spark, root, tmp_path, monkeypatch):
+    def fail(*args, **settings):
+        raise RuntimeError("made up for the test")
+
+    monkeypatch.setattr(model, "train_and_evaluate", fail)
+    monkeypatch.setattr(model, "detect_iteration", fail)
+    (picked,) = scheduler.next_iteration(spark, root).collect()
+    table = {r.id: r.status for r in scheduler.run_next_iteration(spark, root, str(tmp_path / "step")).collect()}
+    assert table[picked.id] in ("training", "running") and not (tmp_path / "step" / "finished").exists()

@@ -122,30 +122,14 @@ def test_split_counts_and_determinism(spark, partitions):
     assert sorted(map(tuple, split.collect())) == sorted(map(tuple, again.collect()))
 
 
-def test_replace_one_iteration_leaves_others(spark, tmp_path):
-    schema = "iteration_id long, file_name string, offset float, duration double, label_id int, probability float"
-    path = str(tmp_path / "outputs")
-    a = spark.createDataFrame([(1, "a", 0.0, 4.0, 1, 0.9), (2, "b", 4.0, 4.0, 2, 0.6)], schema)
-    sinks.append_detections(a, path)
-    sinks.append_detections(a.where("iteration_id = 2"), path)
-    before = sorted(map(tuple, sinks.read_detections(spark, path).where("iteration_id = 1").collect()))
-    sinks.replace_iteration(spark.createDataFrame([], schema), path, 2)
-    after = sinks.read_detections(spark, path)
-    assert after.where("iteration_id = 2").count() == 0
-    assert sorted(map(tuple, after.where("iteration_id = 1").collect())) == before
-
-
-def test_replacement_is_one_change(spark, tmp_path):
+def test_replaced_iterations_leave_others_and_the_old_table(spark, tmp_path):
     schema = "iteration_id long, file_name string, offset float, duration double, label_id int, probability float"
     path = str(tmp_path / "outputs")
     rows = spark.createDataFrame([(i, f, 0.0, 4.0, 1, 0.9) for i in (1, 2, 3) for f in "ab"], schema)
     sinks.append_detections(rows, path)
-    # Made-up crash: a replacement that was written but never got its name.
-    (tmp_path / "outputs" / "_attempt-1" / "marker=true" / "iteration_id=1").mkdir(parents=True)
-    assert sinks.read_detections(spark, path).count() == 6
-    before = {f: f.stat().st_mtime_ns for f in (tmp_path / "outputs").rglob("*.parquet")}
-    both = rows.where("iteration_id < 3 and file_name = 'a'")
-    sinks.append_rows(both, path, replaced=spark.createDataFrame([(1,), (2,), (2,)], "iteration_id long"))
-    found = sorted((r.iteration_id, r.file_name) for r in sinks.read_detections(spark, path).collect())
-    assert found == [(1, "a"), (2, "a"), (3, "a"), (3, "b")]
-    assert all(f.stat().st_mtime_ns == t for f, t in before.items())
+    sinks.append_detections(rows.where("iteration_id = 2"), path)
+    new = rows.where("iteration_id = 1 and file_name = 'a'")
+    replaced = spark.createDataFrame([(1,), (2,), (2,)], "iteration_id long")
+    result = sinks.replace_iterations(sinks.read_detections(spark, path), new, replaced)
+    assert sorted((r.iteration_id, r.file_name) for r in result.collect()) == [(1, "a"), (3, "a"), (3, "b")]
+    assert sinks.read_detections(spark, path).count() == 8
