@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,8 +35,10 @@ _INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em fo
     samp small span strike strong sub sup time tt u var wbr br""".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is never text of the page.
-_SILENT = frozenset("""script style noscript template textarea select button svg math iframe object canvas audio video
-    head title option""".split())
+_SILENT = frozenset("""script style noscript template textarea select datalist button svg math iframe object canvas audio
+    video head title""".split())
+# What a head may hold; anything else ends it.
+_IN_HEAD = frozenset("base link meta noscript script style template title".split())
 _ENDS_PARAGRAPH = frozenset("""address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5
     h6 header hr main menu nav ol p pre section table ul""".split())
 # Elements whose content holds no markup, with the tag that ends them.
@@ -44,9 +47,12 @@ _RAW = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.I) for tag in ("script",
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
            "th": {"td", "th"}}
 
-_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S)
+# Quotes in a tag count only after an equals sign.  No part can be read in two ways, so broken tags cost no time.
+_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>|<[!?][^<>]*+>""", re.S)
 _NAMED = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _TOKEN = re.compile(r"[a-z]+")
+# Names that begin like this tell something about an element, not what it is: ``has-sidebar``, ``category-social``.
+_ABOUT = frozenset("has no not with without is category tag topic type format status".split())
 
 N_FEATURES = 12
 
@@ -63,11 +69,19 @@ class Page:
 
 
 def _marker(tag: str, attributes: str) -> int:
-    """1 if the tag or its attributes name an article, -1 if they name another part, else 0."""
-    tokens = {tag}
+    """1 if the tag or its attributes name an article, -1 if they name another part, else 0.
+
+    The tag decides first; among the names, one of another part does.
+    """
+    if tag in ARTICLE_TOKENS or tag in OTHER_TOKENS:
+        return 1 if tag in ARTICLE_TOKENS else -1
+    tokens: set[str] = set()
     if "=" in attributes:
         for found in _NAMED.findall(attributes):
-            tokens.update(_TOKEN.findall("".join(found).lower()))
+            for name in "".join(found).lower().split():
+                words = _TOKEN.findall(name)
+                if words and not (len(words) > 1 and words[0] in _ABOUT):
+                    tokens.update(words)
     return -1 if tokens & OTHER_TOKENS else int(bool(tokens & ARTICLE_TOKENS))
 
 
@@ -78,7 +92,7 @@ def parse(source: str | None) -> Page:
     open_tags, open_nodes = ["#page"], [0]
     parts: list[str] = []
     linked = at = links = 0
-    silent = ""
+    silent, inside = "", Counter()
 
     def end_block() -> None:
         nonlocal linked
@@ -94,6 +108,8 @@ def parse(source: str | None) -> Page:
         linked = 0
 
     while found := _MARKUP.search(source, at):
+        if silent == "head" and source[at : found.start()].strip():
+            silent = ""
         if not silent and found.start() > at:
             parts.append(source[at : found.start()])
             linked += (found.start() - at) * (links > 0)
@@ -101,13 +117,18 @@ def parse(source: str | None) -> Page:
         if found[2] is None:
             continue
         closing, tag = found[1], found[2].lower()
+        if silent and tag != silent:
+            # A silent element that was never closed ends with the element around it, a head with the page's first part.
+            inside[tag] += -1 if closing else tag not in _VOID
+            if closing and inside[tag] < 0 and tag in open_tags or silent == "head" and not closing and tag not in _IN_HEAD:
+                silent = ""
         if tag in _RAW and not closing and not found[3].endswith("/"):
             end = _RAW[tag].search(source, at)
             at = end.end() if end else len(source)
         elif silent:
             silent = "" if closing and tag == silent else silent
         elif tag in _SILENT:
-            silent = "" if closing or found[3].endswith("/") else tag
+            silent, inside = "" if closing or found[3].endswith("/") else tag, Counter()
         elif tag in _INLINE:
             if tag == "a":
                 links = max(0, links + (-1 if closing else 1))

@@ -1,23 +1,25 @@
 """License notices found by conditional compression.
 
-A line that speaks of licensing is compressed alone and once more with every
-template as a raw zstandard dictionary.  The template that saves most explains
-the line best; it is confirmed by comparing the words, which also tells apart
-templates that differ only in a version.
+Every template holds a phrase that speaks of licensing.  Where a text has one, the words
+around it are taken as far as each template reaches, across line breaks.  Such a
+window is compressed alone and once more with the template as a raw zstandard
+dictionary.  The templates that save most explain it best; they are confirmed by
+comparing the words, which also tells apart templates that differ only in a version.
 """
 
 from __future__ import annotations
 
+import bisect
 import difflib
 import functools
 import re
+from collections.abc import Iterator
 
-import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.llm.text import map_batches
+from earshot.llm.text import map_stream
 
 # License id and wording of common notices.
 TEMPLATES = (
@@ -41,9 +43,10 @@ TEMPLATES = (
     ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
 )
 
-# Every template holds one of these, so other lines need no comparison.
-CANDIDATE = r"(?i)licen[sc]e|permission is hereby|redistribution and use"
+# Every template holds one of these, so text around other words needs no comparison.
+CANDIDATE = r"(?i)licen[sc]e|cc by|permission\W+is\W+hereby|redistribution\W+and\W+use"
 
+_PHRASE = re.compile(CANDIDATE)
 _WORD = re.compile(r"\w+(?:[-.]\w+)*")
 
 
@@ -68,45 +71,63 @@ def _differences(wording: str, line: str) -> tuple[int, str]:
     return sum(n for *_, n in changed), "; ".join(f"{old or '-'} > {new or '-'}" for old, new, _ in changed)
 
 
-def match_line(line: str, templates: tuple[tuple[str, str], ...] = TEMPLATES, least_saving: float = 0.3,
-               most_changed: float = 0.2, n_best: int = 4) -> tuple[str, float, int, str] | None:
-    """License, share of bytes saved, number of differing words and their list, or None."""
-    data = line.encode()
-    alone = len(zstandard.ZstdCompressor(level=9, write_content_size=False).compress(data))
-    savings = [1 - len(c.compress(data)) / alone for c in _compressors(templates)]
-    ranked = sorted(range(len(templates)), key=lambda i: -savings[i])[:n_best]
-    found = []
-    for i in ranked:
-        if savings[i] >= least_saving:
-            n, changes = _differences(templates[i][1], line)
-            if n <= most_changed * len(_WORD.findall(templates[i][1])):
-                found.append((n, -savings[i], templates[i][0], changes))
-    if not found:
-        return None
-    n, saving, license_id, changes = min(found)
-    return license_id, -saving, n, changes
+@functools.lru_cache(maxsize=2)
+def _reach(templates: tuple[tuple[str, str], ...]) -> list[list[tuple[int, int]]]:
+    """For every template, the words before and from each of its licensing phrases on."""
+    reach = []
+    for _, wording in templates:
+        starts = [word.start() for word in _WORD.finditer(wording)]
+        at = {bisect.bisect_right(starts, found.start()) - 1 for found in _PHRASE.finditer(wording)}
+        reach.append([(k, len(starts) - k) for k in sorted(at)])
+    return reach
+
+
+def find_notices(text: str, templates: tuple[tuple[str, str], ...] = TEMPLATES, least_saving: float = 0.3, most_changed: float = 0.2,
+                 n_best: int = 4) -> list[tuple[int, int, str, float, int, str]]:
+    """Notices in a text, none overlapping: start, end, license, share of bytes saved, differing words and their list."""
+    words = [word.span() for word in _WORD.finditer(text)]
+    starts = [start for start, _ in words]
+    windows: dict[tuple[int, int], set[int]] = {}
+    for phrase in _PHRASE.finditer(text):
+        at = max(bisect.bisect_right(starts, phrase.start()) - 1, 0)
+        for i, reach in enumerate(_reach(templates)):
+            for before, after in reach:
+                window = max(at - before, 0), min(at + after, len(words))
+                windows.setdefault(window, set()).add(i)
+    plain, found = zstandard.ZstdCompressor(level=9, write_content_size=False), []
+    for (first, last), fitting in windows.items():
+        start, end = words[first][0], words[last - 1][1]
+        data = " ".join(text[start:end].split()).encode("utf-8", "surrogatepass")
+        alone = len(plain.compress(data))
+        savings = {i: 1 - len(_compressors(templates)[i].compress(data)) / alone for i in fitting}
+        for i in sorted(savings, key=lambda i: -savings[i])[:n_best]:
+            if savings[i] >= least_saving:
+                n, changes = _differences(templates[i][1], text[start:end])
+                size = len(_WORD.findall(templates[i][1]))
+                if n <= most_changed * size:
+                    found.append((n / size, -size, -savings[i], start, end, templates[i][0], n, changes))
+    notices = []
+    for _, _, saving, start, end, license_id, n, changes in sorted(found):
+        if all(end <= other[0] or other[1] <= start for other in notices):
+            notices.append((start, end, license_id, -saving, n, changes))
+    return sorted(notices)
 
 
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   templates: tuple[tuple[str, str], ...] = TEMPLATES) -> DataFrame:
-    """One row per line of a document that states a license.
+    """One row per license notice in a document, wrapped ones and those within other text included.
 
-    Returns the id, ``line_no`` (from 0), ``license``, ``saving`` (share of the
-    compressed size that the template saves), ``n_changed`` differing words,
-    ``changes`` and the ``line``.  Repeated rows give repeated results, null and
+    Returns the id, ``line_no`` (from 0) on which the notice begins, ``license``, ``saving``
+    (share of the compressed size that the template saves), ``n_changed`` differing words,
+    ``changes`` and the ``notice``.  Repeated rows give repeated results, null and
     empty texts none.
     """
-    lines = (docs.where(F.col(text_col).rlike(CANDIDATE))
-             .select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n", -1)).alias("line_no", "line"))
-             .where(F.col("line").rlike(CANDIDATE)))
-
-    def match(batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows = [(i, n, line, match_line(line, templates)) for i, n, line in zip(*(c.to_pylist() for c in batch.columns), strict=True)]
-        rows = [(i, n, *found, line) for i, n, line, found in rows if found]
-        columns = list(zip(*rows, strict=True)) or [[]] * 7
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
-
-    names = ["id", "line_no", "license", "saving", "n_changed", "changes", "line"]
-    types = [pa.int64(), pa.int32(), pa.string(), pa.float64(), pa.int32(), pa.string(), pa.string()]
-    schema = "id long, line_no int, license string, saving double, n_changed int, changes string, line string"
-    return map_batches(lines.withColumn("id", F.col("id").cast("long")), match, schema).withColumnRenamed("id", id_col)
+    texts = docs.where(F.col(text_col).rlike(CANDIDATE)).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+
+    def notices(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for i, text in rows:
+            for start, end, *found in find_notices(text, templates):
+                yield i, text.count("\n", 0, start), *found, text[start:end]
+
+    schema = "id long, line_no int, license string, saving double, n_changed int, changes string, notice string"
+    return map_stream(texts, notices, schema).withColumnRenamed("id", id_col)

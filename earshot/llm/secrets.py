@@ -92,10 +92,9 @@ def fit_models(samples: DataFrame) -> list[float]:
     driver, at most two per pair of characters.  Without samples of a kind its
     model is uniform.
     """
-    pairs = (samples.where(F.length("string") > 1)
-             .select("is_random", F.explode(F.transform(
-                 F.sequence(F.lit(1), F.length("string") - 1), lambda i: F.substring("string", i, 2))).alias("pair"))
-             .where(F.col("pair").rlike(r"^[+-z]{2}$")).groupBy("is_random", "pair").count())
+    # The lookahead finds overlapping pairs in one pass over each string.
+    found = F.regexp_extract_all("string", F.lit("(?=([+-z]{2}))"), F.lit(1))
+    pairs = samples.select("is_random", F.explode(found).alias("pair")).groupBy("is_random", "pair").count()
     counts = {True: [0] * (_SIZE * _SIZE), False: [0] * (_SIZE * _SIZE)}
     for is_random, pair, count in pairs.collect():
         counts[is_random][(ord(pair[0]) - _FIRST) * _SIZE + ord(pair[1]) - _FIRST] = count
@@ -112,11 +111,15 @@ def score(token: Column, ratios: list[float]) -> Column:
     """Log-likelihood ratio of ``token``: above zero if it looks random rather than ordinary."""
     table = F.from_json(F.lit(json.dumps(ratios)), "array<double>")
 
-    def code(i: Column) -> Column:
-        return F.ascii(F.substring(token, i, 1)) - _FIRST
+    # The token is taken apart once and passed once, however long it is.
+    codes = F.transform(F.array_remove(F.split(token, ""), ""), lambda char: F.ascii(char) - _FIRST)
+    start = F.struct(F.lit(-1).alias("last"), F.lit(0.0).alias("total"))
 
-    return F.aggregate(F.sequence(F.lit(1), F.length(token) - 1), F.lit(0.0),
-                       lambda total, i: total + F.get(table, code(i) * _SIZE + code(i + 1)))
+    def add(seen: Column, code: Column) -> Column:
+        ratio = F.when(seen["last"] >= 0, F.get(table, seen["last"] * _SIZE + code)).otherwise(0.0)
+        return F.struct(code.alias("last"), (seen["total"] + ratio).alias("total"))
+
+    return F.aggregate(codes, start, add, lambda seen: seen["total"])
 
 
 def scan(docs: DataFrame, ratios: list[float], text_col: str = "text", threshold: float = THRESHOLD) -> DataFrame:

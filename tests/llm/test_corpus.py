@@ -4,6 +4,8 @@ import collections
 import os
 import random
 import re
+import textwrap
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -230,6 +232,49 @@ def test_page_text_after_a_script_with_comparisons():
     assert [t for t in html_text.parse("<p>one</p><script>never closed <p>two").text if t] == ["one"]
 
 
+@pytest.mark.parametrize("page", [
+    "<html><head><title>t</title><body><article><p>one</p></article></body></html>",
+    "<head><meta charset=utf-8><p>one</p>",
+    "<article class='post has-sidebar'><p>one</article>",
+    "<div class='entry category-social'><p>one</div>",
+    "<div><datalist><option>no<option>never</datalist><p>one</div>",
+    "<div><button>no</div><p>one",
+    "<article data-x=it's><p>one</p></article><i title='a'></i>",
+    "<p class=\"a\"\">one</p>",
+    "<p title='a > b'>one</p>"])
+def test_markup_that_is_common_or_broken(page):
+    parsed = html_text.parse(page)
+    assert [text for text in parsed.text if text] == ["one"]
+    assert all(marker >= 0 for marker in parsed.marker)
+
+
+def test_broken_tags_take_no_time():
+    start = time.monotonic()
+    for part in ("<a b", "<a b='", '<a "', "<a b=\"<", "<!", "<p class='x' \""):
+        html_text.parse(part * (1_000_000 // len(part)))
+    assert time.monotonic() - start < 60
+
+
+def test_wrapped_and_embedded_notices():
+    prose = "This tool began as a small script that somebody wrote on a train and it has grown a lot since then. " * 3
+    gpl = licenses.TEMPLATES[6][1] + ", or any later version."
+    for wording, name in ((gpl, "GPL-3.0"), (licenses.TEMPLATES[1][1] + ", including without limitation", "MIT")):
+        wrapped = "\n".join(f" * {line}" for line in textwrap.wrap(wording, 72))
+        for text in (wrapped, prose + wording + " " + prose, prose + "\n" + wrapped + "\n" + prose, f"{wording}\n\nLicensed under CC BY 4.0."):
+            found = [notice[2] for notice in licenses.find_notices(text)]
+            assert found == [name] + ["CC-BY-4.0"] * text.endswith("4.0.")
+    assert not licenses.find_notices(prose + "The license of the tool is a matter of taste. " + prose)
+
+
+def test_score_of_a_very_long_token(spark):
+    # A made-up token as long as an embedded picture.
+    token = "".join(random.Random(1).choices("abcXYZ019", k=1_000_000))
+    ratios = [0.25] * secrets._SIZE**2
+    start = time.monotonic()
+    (row,) = spark.createDataFrame([(token,)], "token string").select(secrets.score(F.col("token"), ratios).alias("score")).collect()
+    assert row.score == 0.25 * (len(token) - 1) and time.monotonic() - start < 60
+
+
 def test_benchmark_items_are_found_and_others_left(spark):
     rng = random.Random(9)
     word = lambda: "".join(rng.choices("abcdefghij", k=5))
