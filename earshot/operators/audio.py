@@ -132,11 +132,12 @@ def window_length(clip_secs: float = CLIP_SECS) -> F.Column:
 
 
 def windows(recordings: DataFrame, clip_secs: float = CLIP_SECS, with_bytes: bool = False,
-            lake_files: DataFrame | None = None) -> DataFrame:
+            lake_files: DataFrame | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Consecutive ``clip_secs`` windows of each readable recording from frame 0; the last may be short.
 
     Needs ``path, file_name`` and the format columns; with ``with_bytes`` the
-    window's samples are cut from ``lake_files`` into ``pcm``.
+    window's samples are cut from ``lake_files`` into ``pcm``.  Columns named in
+    ``keep`` are passed on.
     """
     files = recordings.where(F.col("error").isNull()).withColumn("_L", window_length(clip_secs)).where(
         (F.col("_L") > 0) & (F.col("frames") > 0)).withColumnRenamed("frames", "_total")
@@ -150,7 +151,7 @@ def windows(recordings: DataFrame, clip_secs: float = CLIP_SECS, with_bytes: boo
 
     each = F.transform(F.sequence(F.lit(0), F.ceil(F.col("_total") / F.col("_L")).cast("int") - 1), window)
     cut = slice_audio(files, lake_files, each, "start_frame") if with_bytes else files.select("*", F.inline_outer(each))
-    return cut.select("file_name", "window_idx", "offset", "start_frame", "frames", "is_full", "sample_rate", "channels",
+    return cut.select(*keep, "file_name", "window_idx", "offset", "start_frame", "frames", "is_full", "sample_rate", "channels",
                       *(["pcm"] if with_bytes else []))
 
 

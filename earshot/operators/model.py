@@ -134,13 +134,13 @@ def exists(spark: SparkSession, folder: str) -> bool:
     return bool(_versions(spark, folder))
 
 
-def window_features(windows: DataFrame) -> DataFrame:
+def window_features(windows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """``file_name, window_idx, offset, is_full, features``: the model input of each full window.
 
     Windows that are not full keep a null vector; they are never scored.
     """
     vec = to_vector(audio.features_pcm("pcm", "channels", "sample_rate"))
-    return windows.select("file_name", "window_idx", "offset", "is_full",
+    return windows.select(*keep, "file_name", "window_idx", "offset", "is_full",
                           F.when(F.col("is_full"), vec).alias("features"))
 
 

@@ -12,6 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from earshot.operators import audio
 from earshot.operators import catalog as cat_ops
@@ -24,6 +25,11 @@ from earshot.sources.catalog import read_catalog
 from earshot.streaming import jobs
 
 
+# Recordings that a stream has scored, and the batch they came with.
+SCORED = T.StructType([T.StructField("iteration_id", T.LongType()), T.StructField("file_name", T.StringType()),
+                       T.StructField("batch", T.LongType())])
+
+
 def _state(spark: SparkSession, state: str | None, kind: str) -> str:
     return state or os.path.join(workspace(spark), "streams", f"{kind}-{uuid.uuid4().hex[:12]}")
 
@@ -78,14 +84,13 @@ def stream_new_recording_detections(spark: SparkSession, root: str, state: str |
                                     statuses: tuple[str, ...] = ("running", "finished")) -> DataFrame:
     """Detect sounds in newly catalogued recordings for every running or finished iteration of their project.
 
-    Each micro-batch of catalog rows is resolved to projects and iterations,
-    its recordings are windowed and scored with each iteration's model, and
-    the detections are written under the batch id (a replayed batch replaces
-    its own output).
+    A recording is known by its name within an iteration, and scored once, however
+    often and in whichever batches it is catalogued.  Each batch's recordings and
+    detections are written under its id, so a replayed batch adds nothing.
     """
     cat = read_catalog(spark, root)
     folder = _state(spark, state, "new-recordings")
-    out = os.path.join(folder, "model_outputs")
+    out, scored_path = os.path.join(folder, "model_outputs"), os.path.join(folder, "recordings")
     its = cat_ops.iteration_project(cat).where(F.col("status").isin(*statuses)).select("iteration_id", "project_id")
     rec = cat_ops.recorder_projects(cat, known_projects=True)
 
@@ -93,36 +98,29 @@ def stream_new_recording_detections(spark: SparkSession, root: str, state: str |
         rows = (batch.where(F.col("name").isNotNull() & F.col("path").isNotNull())
                 .join(rec, batch["sn"] == rec["serial_number"])
                 .select("project_id", F.col("name").alias("file_name"), "path")
-                .join(its, "project_id"))
-        rows = rows.groupBy("iteration_id", "file_name").agg(F.min("path").alias("path")).persist()
-        try:
-            wanted = sorted(r[0] for r in rows.select("iteration_id").distinct().collect())
-            # Each new recording is decoded and featurised once, whatever the number of iterations.
-            files = rows.groupBy("file_name").agg(F.min("path").alias("path"))
-            win = audio.windows(audio.read_recordings(files, cat.lake_files), with_bytes=True,
-                                lake_files=cat.lake_files)
-            feats = materialize(m.window_features(win))
-            parts = []
-            for iteration_id in wanted:
-                try:
-                    model = model_for(spark, cat, iteration_id)
-                except NoTrainingSamples:
-                    # An iteration without any usable training sample has no model to score with.
-                    continue
-                mine = rows.where(F.col("iteration_id") == F.lit(iteration_id)).select("file_name")
-                scored = m.score_features(model, feats.join(mine, "file_name"))
-                parts.append(scores.to_detections(scores.above_threshold(scored, threshold), iteration_id))
-            if parts:
-                result = parts[0]
-                for p in parts[1:]:
-                    result = result.unionByName(p)
-                # A replayed batch keeps the output its first attempt committed.
-                sinks.write_batch(result, out, batch_id)
-        finally:
-            rows.unpersist()
+                .join(its, "project_id").groupBy("iteration_id", "file_name").agg(F.min("path").alias("path")))
+        earlier = sinks.read_result(spark, scored_path, SCORED).where(F.col("batch") != batch_id)
+        rows = materialize(rows.join(earlier, ["iteration_id", "file_name"], "left_anti"))
+        # Projects may have different recordings of one name, so a recording is told by its path too.
+        recording = ("path", "file_name")
+        win = audio.windows(audio.read_recordings(rows.select(*recording).distinct(), cat.lake_files), with_bytes=True,
+                            lake_files=cat.lake_files, keep=("path",))
+        # Each new recording is decoded and featurised once, whatever the number of iterations.
+        feats = materialize(m.window_features(win, keep=("path",)))
+        result = spark.createDataFrame([], scores.MODEL_OUTPUTS)
+        for (iteration_id,) in rows.select("iteration_id").distinct().orderBy("iteration_id").collect():
+            try:
+                model = model_for(spark, cat, iteration_id)
+            except NoTrainingSamples:
+                # An iteration without any usable training sample has no model to score with.
+                continue
+            mine = rows.where(F.col("iteration_id") == F.lit(iteration_id)).select(*recording)
+            scored = m.score_features(model, feats.join(mine, list(recording)))
+            result = result.unionByName(scores.to_detections(scores.above_threshold(scored, threshold), iteration_id))
+        sinks.write_batch(result, out, batch_id)
+        sinks.write_batch(rows.select("iteration_id", "file_name"), scored_path, batch_id)
 
     q = (jobs.stream_table(spark, root, "audio_files").writeStream.foreachBatch(detect_batch)
          .option("checkpointLocation", os.path.join(folder, "checkpoint")).trigger(availableNow=True).start())
     q.awaitTermination()
     return sinks.read_detections(spark, out)
-

@@ -2,9 +2,11 @@
 
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+import catalog_builder
 from earshot.operators import quality, scores, uploads
 from earshot.plans import streams
 from earshot.sources.catalog import read_catalog
@@ -68,3 +70,30 @@ def test_upload_inventory_and_clip_requests(spark, data_root, tmp_path):
     assert _sorted(first) == _sorted(second)
     keys = [(r.project_id, r.label, r.file_name, r.offset) for r in first.collect()]
     assert len(keys) == len(set(keys))
+
+
+def test_new_recordings_are_scored_once_and_from_their_own_project(spark, tmp_path):
+    catalog = str(tmp_path / "catalog")
+    catalog_builder.build(catalog)
+
+    def change(name, edit):
+        path = os.path.join(catalog, f"{name}.parquet")
+        table = pq.read_table(path)
+        pq.write_table(pa.Table.from_pylist(edit(table.to_pylist()), table.schema), path)
+
+    # A second project gets a recording of its own by the name of one of the first's, silent instead of a tone.
+    change("monitoring_stations", lambda rows: [*rows, {"id": 20, "project_id": 2, "name": "south"}])
+    change("equipment", lambda rows: [*rows, {"serial_number": "ARU-3", "station_id": 20}])
+    change("model_iterations", lambda rows: [row | {"status": "running"} for row in rows])
+    change("model_labels", lambda rows: [*rows, *({"iteration_id": 3, "label_id": label, "combine_with_id": None} for label in (1, 2))])
+    change("audio_files", lambda rows: [*rows, rows[0] | {"path": "/lake/other", "sn": "ARU-3"}])
+    silent = catalog_builder.wav_bytes(catalog_builder.tone(20.0, 8000, 1, 400.0, amp=0.0), 8000)
+    change("lake_files", lambda rows: [*rows, rows[0] | {"path": "/lake/other", "content": silent, "length": len(silent)}])
+    state = str(tmp_path / "state")
+    first = _sorted(streams.stream_new_recording_detections(spark, catalog, state=state, threshold=0.0))
+    windows = {(row[0], row[1]): {r[2] for r in first if r[:2] == row[:2]} for row in first}
+    assert windows[1, "rec_a.wav"] == {0.0, 4.0}
+    assert len(windows[3, "rec_a.wav"]) == 5
+    # Catalogued again later, nothing is added.
+    pq.write_table(pq.read_table(os.path.join(catalog, "audio_files.parquet")), os.path.join(catalog, "audio_files-2.parquet"))
+    assert _sorted(streams.stream_new_recording_detections(spark, catalog, state=state, threshold=0.0)) == first
