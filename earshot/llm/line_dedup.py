@@ -10,8 +10,9 @@ made.
 
 Long lines are cut into segments from either end.  There are more segments than
 edits, so one is unchanged, and it has moved by no more words than there are
-segments before it.  Lines that share one are compared whole.  Everything runs as
-built-in column expressions.
+segments before it.  Lines that share one are compared with the first line that has
+it, and those that differ from it with others that share one of their rarest runs of
+words.  Everything runs as built-in column expressions.
 """
 
 from __future__ import annotations
@@ -31,8 +32,19 @@ WORDS_PER_EDIT = 16
 # Lines from this length on may differ in several words.
 LONG = 2 * WORDS_PER_EDIT
 
-# Words of a segment: with k edits, k + 2 segments fit a line of k * WORDS_PER_EDIT words.
-SEGMENT = 8
+# Segments of a long line from either end: first word, number of words, and offsets
+# whose differences are all moves up to the segment's number.  The first m + 1 of them
+# fit m * WORDS_PER_EDIT words.
+SEGMENTS = [(0, 8, (0,)), (8, 8, (0, 1)), (16, 16, (0, 1, 3)), (32, 16, (0, 1, 3)),
+            (48, 16, (0, 1, 4, 6)), (64, 16, (0, 1, 4, 6)), (80, 16, (0, 1, 4, 6))]
+
+# Very long lines are also cut into pieces of so many words, with keys at these offsets:
+# three in a row, and all multiples of three.
+PIECE = 12
+PIECE_OFFSETS = [0, 1, 2, 3, 6, 9]
+
+# Words of the runs that tell apart lines which share a passage.
+RUN = 3
 
 _LAST = 2**63 - 1
 
@@ -130,21 +142,39 @@ def _within_one_edit(a: Column, b: Column) -> Column:
     return F.when(F.size(a) == F.size(b), apart <= 1).when(F.abs(F.size(a) - F.size(b)) == 1, removed).otherwise(False)
 
 
-def _segments(lines: DataFrame) -> DataFrame:
-    """Keys of the segments of long lines, with those of the places where an edited line may have them.
+def _literals(values: list[int]) -> Column:
+    return F.array(*map(F.lit, values))
+
 
-    Half of the edits at most lie in the segments of one end.  The first segment
-    there with no more edits up to it than segments before it has none itself.
+def _segment_keys(lines: DataFrame) -> DataFrame:
+    """Keys of parts of long lines; two lines within the edits allowed share at least one.
+
+    One end of a line has half of the edits at most.  The first segment there with no
+    more edits up to it than segments before it has none itself, and has moved by no
+    more words than there are segments before it.  Any such move is the difference of
+    two of the segment's offsets, so one key of either line covers the same words.
+
+    Lines with segments beyond those of ``SEGMENTS`` also have keys that hold anywhere
+    in a line.  Cut into pieces of ``PIECE`` words they have more pieces than edits, and of
+    three places in a row in an unchanged piece one is a multiple of three in the other line.
     """
+    parts, n_parts = [], []
+    for i, (start, words, offsets) in enumerate(SEGMENTS):
+        parts += [(2 * i + end, end, start + offset, words - max(offsets)) for end in range(2) for offset in offsets]
+        n_parts.append(len(parts))
     size = F.size("codes")
-    numbers = F.explode(F.sequence(F.lit(0), F.floor(size / (2 * WORDS_PER_EDIT)).cast("int")))
-    placed = (lines.select("line_hash", "codes", numbers.alias("i"))
-              .select("line_hash", "codes", "i", F.explode(F.sequence(-F.col("i"), F.col("i"))).alias("by")))
-    start = F.col("i") * SEGMENT + F.col("by")
-    first, last = F.slice("codes", start + 1, F.lit(SEGMENT)), F.slice("codes", size - start - SEGMENT + 1, F.lit(SEGMENT))
-    keys = placed.select("line_hash", (F.col("by") == 0).alias("in_place"), F.xxhash64(F.lit(0), "i", first).alias("first"),
-                         F.xxhash64(F.lit(1), "i", last).alias("last"))
-    return keys.select("line_hash", F.explode(F.array("first", "last")).alias("key"), "in_place")
+    placed = F.get(_literals(n_parts), F.least(F.floor(size / LONG).cast("int"), F.lit(len(SEGMENTS) - 1)))
+    anywhere = F.when(size >= LONG * len(SEGMENTS), F.floor(size / PIECE).cast("int") * len(PIECE_OFFSETS)).otherwise(0)
+    numbered = lines.select("line_hash", "codes", F.explode(F.sequence(F.lit(0), placed + anywhere - 1)).alias("part"))
+
+    tag, end, offset, words = (F.get(_literals(list(values)), F.col("part")) for values in zip(*parts))
+    beyond = F.col("part") - len(parts)
+    piece = F.floor(beyond / len(PIECE_OFFSETS)).cast("int") * PIECE
+    free = beyond >= 0
+    words = F.when(free, PIECE - 2).otherwise(words)
+    start = (F.when(free, piece + F.get(_literals(PIECE_OFFSETS), F.pmod(beyond, F.lit(len(PIECE_OFFSETS)))))
+             .when(end == 0, offset).otherwise(size - offset - words))
+    return numbered.select("line_hash", F.xxhash64(F.when(free, -1).otherwise(tag), F.slice("codes", start + 1, words)).alias("key"))
 
 
 def _as_text(codes: Column, part: int) -> Column:
@@ -154,40 +184,71 @@ def _as_text(codes: Column, part: int) -> Column:
     return F.decode(F.unhex(F.array_join(digits, "")), "UTF-16BE")
 
 
+def _edits_allowed(size: str, other: str) -> Column:
+    return F.floor(F.least(size, other) / WORDS_PER_EDIT).cast("int")
+
+
+def _pairs_by_rare_runs(lines: DataFrame, rest: DataFrame, partners: DataFrame) -> DataFrame:
+    """Pairs of a line of ``rest`` and an earlier one of ``partners`` that may be within the edits allowed.
+
+    A line has more runs of ``RUN`` words than edits, several times over.  Its rarest ones,
+    one more than edits, are enough to find all similar lines, so a passage that many lines
+    share doesn't bring them together.
+    """
+    def runs(of: DataFrame, step: int) -> DataFrame:
+        starts = F.sequence(F.lit(0), F.col("size") - RUN, F.lit(step))
+        return (lines.join(of, "place", "left_semi").select("place", "size", "codes", F.explode(starts).alias("start"))
+                .select("place", "size", "start", F.xxhash64(F.slice("codes", F.col("start") + 1, RUN)).alias("run")))
+
+    own = write_shared(runs(rest, RUN))
+    by_count = F.sort_array(F.collect_list(F.struct("count", "run", "start")))
+    rare = write_shared(own.join(own.groupBy("run").count(), "run").groupBy("place", "size").agg(by_count.alias("runs"))
+                        .select("place", "size", F.inline(F.slice("runs", F.lit(1), _edits_allowed("size", "size") + 1))).drop("count"))
+    wanted = write_shared(rare.select("run").distinct())
+    other = runs(partners, 1).join(broadcast_if_small(wanted, 16), "run").select(
+        "run", F.col("place").alias("earlier"), F.col("size").alias("other_size"), F.col("start").alias("other_start"))
+    allowed = _edits_allowed("size", "other_size")
+    return (rare.join(other, (rare.run == other.run) & (F.col("earlier") < F.col("place"))
+                      & (F.abs(F.col("size") - F.col("other_size")) <= allowed) & (F.abs(F.col("start") - F.col("other_start")) <= allowed))
+            .select("place", "earlier").distinct())
+
+
 def _similar_long_lines(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     """Hashes of distinct lines of at least ``LONG`` words that have an earlier such line within the edits allowed."""
     lines = (docs.select(F.explode(_split_lines(F.col("text"))).alias("line")).where(F.length("line") >= 2 * LONG - 1)
              .select(_words(F.col("line")).alias("words")).where(F.size("words") >= LONG)
              .select(F.xxhash64("words").alias("line_hash"), F.transform("words", lambda word: F.xxhash64(word)).alias("codes")))
-    keyed = _segments(lines)
-    shared = write_shared(keyed.groupBy("key").agg(F.min("line_hash").alias("a"), F.max("line_hash").alias("b"), F.max("in_place").alias("c"))
-                          .where("a < b and c").select("key"))
-    found = write_shared(keyed.join(broadcast_if_small(shared, 16), "key").groupBy("key", "line_hash").agg(F.max("in_place").alias("in_place")))
+    keyed = _segment_keys(lines)
+    shared = write_shared(keyed.groupBy("key").agg(F.min("line_hash").alias("a"), F.max("line_hash").alias("b")).where("a < b").select("key"))
+    found = write_shared(keyed.join(broadcast_if_small(shared, 16), "key").distinct())
     wanted = write_shared(found.select("line_hash").distinct().join(firsts.select("line_hash", "place"), "line_hash"))
     coded = write_shared(lines.join(broadcast_if_small(wanted, 40), "line_hash").dropDuplicates(["line_hash"]).select(
-        "place", F.size("codes").alias("size"), *(_as_text(F.col("codes"), part).alias(f"text_{part}") for part in range(2))))
-    members = write_shared(found.join(wanted, "line_hash").join(coded.select("place", "size"), "place"))
+        "place", F.size("codes").alias("size"), "codes", *(_as_text(F.col("codes"), part).alias(f"text_{part}") for part in range(2))))
 
     def similar(pairs: DataFrame) -> DataFrame:
         """Places of lines that are within the edits allowed of their ``earlier`` one."""
-        other = coded.select(F.col("place").alias("earlier"), *(F.col(n).alias(f"other_{n}") for n in ("size", "text_0", "text_1")))
-        allowed = F.floor(F.least("size", "other_size") / WORDS_PER_EDIT)
+        texts = coded.drop("codes")
+        other = texts.select(F.col("place").alias("earlier"), *(F.col(n).alias(f"other_{n}") for n in ("size", "text_0", "text_1")))
+        near = (pairs.join(texts, "place").join(other, "earlier").withColumn("allowed", _edits_allowed("size", "other_size"))
+                .where(F.abs(F.col("size") - F.col("other_size")) <= F.col("allowed")))
         # Different words can share a character of one text, hardly of both.
-        near = [F.levenshtein(f"text_{part}", f"other_text_{part}") <= allowed for part in range(2)]
-        return write_shared(pairs.distinct().join(coded, "place").join(other, "earlier")
-                            .where(F.abs(F.col("size") - F.col("other_size")) <= allowed).where(near[0]).where(near[1])
-                            .select("place").distinct())
-
-    # Most lines are similar to the first that shares a segment; only the others
-    # are compared with all earlier ones.
-    first = members.groupBy("key").agg(F.min("place").alias("any"), F.min(F.when(F.col("in_place"), F.col("place"))).alias("placed"))
-    done = similar(members.join(first, "key").select("place", F.when(F.col("in_place"), F.col("any")).otherwise(F.col("placed")).alias("earlier"))
-                   .where("earlier < place"))
-    earlier = members.select("key", F.col("place").alias("earlier"), F.col("size").alias("other_size"), F.col("in_place").alias("other_in_place"))
-    rest = similar(members.join(done, "place", "left_anti").join(earlier, "key")
-                   .where(f"earlier < place and (in_place or other_in_place) and abs(size - other_size) <= least(size, other_size) div {WORDS_PER_EDIT}")
-                   .select("place", "earlier"))
-    return wanted.join(done.unionByName(rest), "place").select("line_hash")
+        for part in range(2):
+            near = near.where(F.expr(f"levenshtein(text_{part}, other_text_{part}, allowed) >= 0"))
+        return write_shared(near.select("place").distinct())
+
+    # Most lines are similar to the earliest that shares a key, or to the first of
+    # another key.  Only the others are compared with more.
+    members = write_shared(found.join(wanted, "line_hash").select("key", "place"))
+    groups = write_shared(members.groupBy("key").agg(F.min("place").alias("earlier"), F.count("*").alias("members")))
+    pairs = write_shared(members.join(groups, "key").where("earlier < place").groupBy("place", "earlier").agg(F.max("members").alias("members")))
+    earliest = pairs.groupBy("place").agg(F.min("earlier").alias("earlier"))
+    done = similar(earliest)
+    open_pairs = pairs.join(done, "place", "left_anti")
+    done = done.unionByName(similar(open_pairs.join(earliest, ["place", "earlier"], "left_anti").select("place", "earlier")))
+    rest = write_shared(open_pairs.where("members > 2").select("place").distinct().join(done, "place", "left_anti"))
+    keys = members.join(rest, "place", "left_semi").select("key").distinct()
+    partners = write_shared(members.join(keys, "key", "left_semi").select("place").distinct())
+    return wanted.join(done.unionByName(similar(_pairs_by_rare_runs(coded, rest, partners))), "place").select("line_hash")
 
 
 def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -339,3 +339,23 @@ def test_empty_tables(spark):
                    html_text.extract(none, html_text.fit(none, "text"), "text", "main"),
                    quality_crf.score(none, quality_crf.fit(none.withColumn("quality", F.lit(1))))):
         assert result.count() == 0
+
+
+def test_long_lines_that_share_a_passage(spark):
+    rng = random.Random(9)
+    passage = [f"p{k}" for k in range(50)]
+    rows, lines = [], []
+    for i in range(60):
+        line = [f"w{rng.randrange(3000)}" for _ in range(rng.choice([10, 14, 40, 300]))]
+        at = rng.choice([0, 3, len(line)])
+        line[at:at] = passage
+        # Some are like an earlier line that isn't the first with the passage.
+        if i > 20 and rng.random() < 0.5:
+            line = list(rng.choice(lines))
+            for _ in range(rng.randint(1, len(line) // 16 + 1)):
+                line[rng.randrange(len(line))] = "new"
+        lines.append(line)
+        rows.append((i, " ".join(line)))
+    expected = {i: int(any(word_edits(a, b) <= min(len(a), len(b)) // 16 for b in lines[:i])) for i, a in enumerate(lines)}
+    got = {r.doc_id: r.n_removed_lines for r in line_dedup.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == expected and 10 < sum(expected.values()) < 50
