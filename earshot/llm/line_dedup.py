@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.llm.text import SPACE_CLASS, broadcast_if_small, write_shared
+from earshot.llm.text import BROADCAST_BYTES, broadcast_if_small, write_shared
 
 # Lines of fewer words must be equal: one word is too much of them.
 LEAST_WORDS = 8
@@ -78,18 +78,64 @@ def _halves(words: Column) -> list[Column]:
     return hashes(longer, enough) + hashes(longer - 1, enough & (size % 2 == 0))
 
 
+def _literals(values: list[int]) -> Column:
+    return F.array(*map(F.lit, values))
+
+
+def _segment_keys(words: Column) -> Column:
+    """Keys of parts of a long line; two lines within the edits allowed share at least one.
+
+    One end of a line has half of the edits at most.  The first segment there with no
+    more edits up to it than segments before it has none itself, and has moved by no
+    more words than there are segments before it.  Any such move is the difference of
+    two of the segment's offsets, so one key of either line covers the same words.
+
+    Lines with segments beyond those of ``SEGMENTS`` also have keys that hold anywhere
+    in a line.  Cut into pieces of ``PIECE`` words they have more pieces than edits, and of
+    three places in a row in an unchanged piece one is a multiple of three in the other line.
+    """
+    parts, n_parts = [], []
+    for i, (start, length, offsets) in enumerate(SEGMENTS):
+        parts += [(2 * i + end, end, start + offset, length - max(offsets)) for end in range(2) for offset in offsets]
+        n_parts.append(len(parts))
+    size = F.size(words)
+    placed = F.get(_literals(n_parts), F.least(F.floor(size / LONG).cast("int"), F.lit(len(SEGMENTS) - 1)))
+    anywhere = F.when(size >= LONG * len(SEGMENTS), F.floor(size / PIECE).cast("int") * len(PIECE_OFFSETS)).otherwise(0)
+
+    def key(part: Column) -> Column:
+        tag, end, offset, length = (F.get(_literals(list(values)), part) for values in zip(*parts))
+        beyond = part - len(parts)
+        piece = F.floor(beyond / len(PIECE_OFFSETS)).cast("int") * PIECE
+        anywhere_start = piece + F.get(_literals(PIECE_OFFSETS), F.pmod(beyond, F.lit(len(PIECE_OFFSETS))))
+        return (F.when(beyond >= 0, F.xxhash64(F.lit(-1), F.slice(words, anywhere_start + 1, F.lit(PIECE - 2))))
+                .otherwise(F.xxhash64(tag, F.slice(words, F.when(end == 0, offset).otherwise(size - offset - length) + 1, length))))
+
+    return F.when(size >= LONG, F.transform(F.sequence(F.lit(0), placed + anywhere - 1), key))
+
+
 HALVES = [f"half_{k}" for k in range(4)]
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """One row per line with a word: its document, number, hash and the hashes of its halves."""
+    """One row per line with a word: its document, number, hash, the hashes of its halves and its segment keys."""
     line = F.posexplode(_split_lines(F.col("text"))).alias("line_no", "line")
     words = docs.select("id", "text_hash", line).where(F.trim("line") != "").withColumn("words", _words(F.col("line")))
     return words.select(
         "id", "text_hash", "line_no", F.xxhash64("words").alias("line_hash"),
         # Place of the line in the corpus: by document id, then line.
         (F.col("id").cast("decimal(20,0)") * F.lit(2**31).cast("decimal(10,0)") + F.col("line_no")).alias("place"),
-        *(half.alias(name) for name, half in zip(HALVES, _halves(F.col("words")), strict=True)))
+        *(half.alias(name) for name, half in zip(HALVES, _halves(F.col("words")), strict=True)),
+        _segment_keys(F.col("words")).alias("segment_keys"))
+
+
+def _read_words(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """Words of the lines of ``places``, from only those documents that hold them."""
+    by_doc = places.groupBy("id", "text_hash").agg(F.collect_list(F.struct("line_no", "line_hash", "place")).alias("wanted"))
+    if places.count() * 60 <= BROADCAST_BYTES:
+        by_doc = F.broadcast(by_doc)
+    return (docs.join(by_doc, ["id", "text_hash"]).select(_split_lines(F.col("text")).alias("lines"), F.explode("wanted").alias("w"))
+            .select("w.line_hash", "w.place", _words(F.get("lines", F.col("w.line_no"))).alias("words")).distinct()
+            .withColumn("codes", F.transform("words", lambda word: F.xxhash64(word))))
 
 
 def _similar_short_lines(docs: DataFrame, firsts: DataFrame) -> DataFrame:
@@ -101,12 +147,7 @@ def _similar_short_lines(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     wanted = halves.join(shared, "half", "left_semi").select("line_hash").distinct()
     places = write_shared(firsts.join(wanted, "line_hash", "left_semi").select(
         "line_hash", "place", "id", "text_hash", "line_no"))
-    by_doc = places.groupBy("id", "text_hash").agg(F.collect_list(F.struct("line_no", "line_hash", "place")).alias("wanted"))
-    # Only the documents that hold the first of such lines are read again.
-    found = (docs.join(broadcast_if_small(by_doc, 60), ["id", "text_hash"])
-             .select(_split_lines(F.col("text")).alias("lines"), F.explode("wanted").alias("w"))
-             .select("w.line_hash", "w.place", _words(F.get("lines", F.col("w.line_no"))).alias("words")).distinct())
-    lines = write_shared(found.withColumn("codes", F.transform("words", lambda word: F.xxhash64(word))))
+    lines = write_shared(_read_words(docs, places))
 
     # Hashing two arrays in turn equals hashing them joined, so the key is that
     # of the line without the word.
@@ -142,41 +183,6 @@ def _within_one_edit(a: Column, b: Column) -> Column:
     return F.when(F.size(a) == F.size(b), apart <= 1).when(F.abs(F.size(a) - F.size(b)) == 1, removed).otherwise(False)
 
 
-def _literals(values: list[int]) -> Column:
-    return F.array(*map(F.lit, values))
-
-
-def _segment_keys(lines: DataFrame) -> DataFrame:
-    """Keys of parts of long lines; two lines within the edits allowed share at least one.
-
-    One end of a line has half of the edits at most.  The first segment there with no
-    more edits up to it than segments before it has none itself, and has moved by no
-    more words than there are segments before it.  Any such move is the difference of
-    two of the segment's offsets, so one key of either line covers the same words.
-
-    Lines with segments beyond those of ``SEGMENTS`` also have keys that hold anywhere
-    in a line.  Cut into pieces of ``PIECE`` words they have more pieces than edits, and of
-    three places in a row in an unchanged piece one is a multiple of three in the other line.
-    """
-    parts, n_parts = [], []
-    for i, (start, words, offsets) in enumerate(SEGMENTS):
-        parts += [(2 * i + end, end, start + offset, words - max(offsets)) for end in range(2) for offset in offsets]
-        n_parts.append(len(parts))
-    size = F.size("codes")
-    placed = F.get(_literals(n_parts), F.least(F.floor(size / LONG).cast("int"), F.lit(len(SEGMENTS) - 1)))
-    anywhere = F.when(size >= LONG * len(SEGMENTS), F.floor(size / PIECE).cast("int") * len(PIECE_OFFSETS)).otherwise(0)
-    numbered = lines.select("line_hash", "codes", F.explode(F.sequence(F.lit(0), placed + anywhere - 1)).alias("part"))
-
-    tag, end, offset, words = (F.get(_literals(list(values)), F.col("part")) for values in zip(*parts))
-    beyond = F.col("part") - len(parts)
-    piece = F.floor(beyond / len(PIECE_OFFSETS)).cast("int") * PIECE
-    free = beyond >= 0
-    words = F.when(free, PIECE - 2).otherwise(words)
-    start = (F.when(free, piece + F.get(_literals(PIECE_OFFSETS), F.pmod(beyond, F.lit(len(PIECE_OFFSETS)))))
-             .when(end == 0, offset).otherwise(size - offset - words))
-    return numbered.select("line_hash", F.xxhash64(F.when(free, -1).otherwise(tag), F.slice("codes", start + 1, words)).alias("key"))
-
-
 def _as_text(codes: Column, part: int) -> Column:
     """One character for every word, from a part of its hash."""
     # All values lie below the surrogates, so each is a character of its own.
@@ -213,16 +219,14 @@ def _pairs_by_rare_runs(lines: DataFrame, rest: DataFrame, partners: DataFrame)
             .select("place", "earlier").distinct())
 
 
-def _similar_long_lines(docs: DataFrame, firsts: DataFrame) -> DataFrame:
+def _similar_long_lines(docs: DataFrame, lines: DataFrame, firsts: DataFrame) -> DataFrame:
     """Hashes of distinct lines of at least ``LONG`` words that have an earlier such line within the edits allowed."""
-    lines = (docs.select(F.explode(_split_lines(F.col("text"))).alias("line")).where(F.length("line") >= 2 * LONG - 1)
-             .select(_words(F.col("line")).alias("words")).where(F.size("words") >= LONG)
-             .select(F.xxhash64("words").alias("line_hash"), F.transform("words", lambda word: F.xxhash64(word)).alias("codes")))
-    keyed = _segment_keys(lines)
+    keyed = lines.select("line_hash", F.explode("segment_keys").alias("key"))
     shared = write_shared(keyed.groupBy("key").agg(F.min("line_hash").alias("a"), F.max("line_hash").alias("b")).where("a < b").select("key"))
     found = write_shared(keyed.join(broadcast_if_small(shared, 16), "key").distinct())
-    wanted = write_shared(found.select("line_hash").distinct().join(firsts.select("line_hash", "place"), "line_hash"))
-    coded = write_shared(lines.join(broadcast_if_small(wanted, 40), "line_hash").dropDuplicates(["line_hash"]).select(
+    wanted = write_shared(found.select("line_hash").distinct().join(
+        firsts.select("line_hash", "place", "id", "text_hash", "line_no"), "line_hash"))
+    coded = write_shared(_read_words(docs, wanted).select(
         "place", F.size("codes").alias("size"), "codes", *(_as_text(F.col("codes"), part).alias(f"text_{part}") for part in range(2))))
 
     def similar(pairs: DataFrame) -> DataFrame:
@@ -270,7 +274,7 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     firsts = write_shared(lines.groupBy("line_hash").agg(
         F.min("place").alias("place"), *(F.min_by(name, "place").alias(name) for name in ("id", "text_hash", "line_no")),
         *(F.min(name).alias(name) for name in HALVES)))
-    similar = write_shared(_similar_short_lines(texts, firsts).unionByName(_similar_long_lines(texts, firsts)).distinct()).withColumn(
+    similar = write_shared(_similar_short_lines(texts, firsts).unionByName(_similar_long_lines(texts, lines, firsts)).distinct()).withColumn(
         "similar", F.lit(True))
     marks = firsts.select("line_hash", F.col("place").alias("first")).join(similar, "line_hash", "left")
     removed = write_shared(lines.select("id", "text_hash", "line_no", "line_hash", "place").join(marks, "line_hash")
