@@ -58,7 +58,7 @@ def stream_clip_requests(spark: SparkSession, root: str, state: str | None = Non
     requests = jobs.clip_requests(jobs.stream_table(spark, root, "labeled_clips"), cat)
     jobs.run_to_files(requests, os.path.join(folder, "requests"), os.path.join(folder, "checkpoint")) \
         .awaitTermination()
-    return spark.read.parquet(os.path.join(folder, "requests"))
+    return sinks.read_result(spark, os.path.join(folder, "requests"), requests.schema)
 
 
 def stream_upload_inventory(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:

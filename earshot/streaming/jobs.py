@@ -24,14 +24,14 @@ from earshot.sources.sinks import write_batch
 def stream_table(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
     """A catalog table read as a stream of files, with its declared schema.
 
-    The stream picks up ``<name>.parquet`` and every later file that lands
-    beside it as ``<name>-<anything>.parquet``.
+    The stream picks up ``<name>.parquet`` and whatever lands beside it later as
+    ``<name>-<anything>.parquet``.  Each may be a file or a folder of files, which
+    may grow too.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option(
-        "pathGlobFilter", "{" + f"{name}.parquet,{name}-*.parquet" + "}")
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(root)
+    return reader.parquet(f"{root.rstrip('/')}/{{{name}.parquet,{name}-*.parquet}}")
 
 
 def run_to_files(df: DataFrame, path: str, checkpoint: str, partition_by: list[str] | None = None,

@@ -72,6 +72,26 @@ def test_upload_inventory_and_clip_requests(spark, data_root, tmp_path):
     assert len(keys) == len(set(keys))
 
 
+@pytest.mark.parametrize("query, table", [
+    ("stream_clip_requests", "labeled_clips"), ("stream_staged_to_detections", "staged_scores")])
+def test_tables_stored_as_folders_arrive_too(spark, arriving, tmp_path, query, table):
+    src, dst = arriving
+    later = _split(src, dst, table)
+    path = os.path.join(dst, f"{table}.parquet")
+    first = pq.read_table(path)
+    os.unlink(path)
+    os.mkdir(path)
+    state = str(tmp_path / "state")
+    run = getattr(streams, query)
+    assert run(spark, dst, state=state).count() == 0
+    pq.write_table(first, os.path.join(path, "part-0.parquet"))
+    run(spark, dst, state=state)
+    pq.write_table(later, os.path.join(path, "part-1.parquet"))
+    want = _sorted(run(spark, src, state=str(tmp_path / "whole")))
+    assert want
+    assert _sorted(run(spark, dst, state=state)) == want
+
+
 def test_new_recordings_are_scored_once_and_from_their_own_project(spark, tmp_path):
     catalog = str(tmp_path / "catalog")
     catalog_builder.build(catalog)
