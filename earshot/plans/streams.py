@@ -48,7 +48,7 @@ def stream_label_quarantine(spark: SparkSession, root: str, state: str | None =
          .option("checkpointLocation", os.path.join(folder, "checkpoint")).trigger(availableNow=True).start())
     q.awaitTermination()
     # Folders are named after the micro-batch that wrote them; the id is not part of the rows.
-    return spark.read.parquet(os.path.join(folder, "quarantine")).drop("batch")
+    return sinks.read_result(spark, os.path.join(folder, "quarantine"), checked.schema)
 
 
 def stream_clip_requests(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
