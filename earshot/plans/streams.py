@@ -66,7 +66,7 @@ def stream_upload_inventory(spark: SparkSession, root: str, state: str | None =
     folder = _state(spark, state, "upload-inventory")
     inv = jobs.upload_inventory(jobs.stream_table(spark, root, "lake_files"))
     jobs.run_to_files(inv, os.path.join(folder, "inventory"), os.path.join(folder, "checkpoint")).awaitTermination()
-    return spark.read.parquet(os.path.join(folder, "inventory"))
+    return sinks.read_result(spark, os.path.join(folder, "inventory"), inv.schema)
 
 
 def stream_staged_to_detections(spark: SparkSession, root: str, state: str | None = None,

@@ -74,7 +74,7 @@ def test_upload_inventory_and_clip_requests(spark, data_root, tmp_path):
 
 @pytest.mark.parametrize("query, table", [
     ("stream_label_quarantine", "labeled_clips"), ("stream_clip_requests", "labeled_clips"),
-    ("stream_staged_to_detections", "staged_scores")])
+    ("stream_upload_inventory", "lake_files"), ("stream_staged_to_detections", "staged_scores")])
 def test_tables_stored_as_folders_arrive_too(spark, arriving, tmp_path, query, table):
     src, dst = arriving
     later = _split(src, dst, table)
