@@ -1,6 +1,7 @@
 """Audio jobs on a generated catalog, checked against the generator and NumPy slicing."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -121,3 +122,14 @@ def test_extract_all_projects(spark, built, tmp_path):
     errors = {(r.label, r.offset) for r in manifest if r.error is not None}
     assert ("wind", 9.0) in errors and ("owl", -1.0) in errors
     assert all(r.sample_rate is None for r in manifest if r.error is not None)
+
+
+def test_python_gets_few_bytes_of_audio_at_once(spark, built):
+    read_catalog(spark, built[0])
+
+    @F.pandas_udf("long")
+    def bytes_at_once(pcm: pd.Series) -> pd.Series:
+        return pd.Series([pcm.str.len().sum()] * len(pcm))
+
+    clips = spark.range(0, 40, 1, 1).select(F.expr("cast(repeat(cast(id % 10 as string), 1000000) as binary)").alias("pcm"))
+    assert clips.select(F.max(bytes_at_once("pcm"))).first()[0] <= 5_000_000
