@@ -61,10 +61,11 @@ def to_vector(values: F.Column) -> F.Column:
 
 def sample_features(training_set: DataFrame, lake_files: DataFrame) -> DataFrame:
     """Feature vectors of the usable samples; empty, failed or undecodable clips are left out."""
-    cut = sample_audio(training_set, lake_files).where(F.col("error").isNull() & (F.col("frames") > 0))
-    return cut.select("class_id", "sample_name", "origin", "recording", "clip_offset",
-                      to_vector(audio.features_pcm("pcm", "channels", "sample_rate")).alias("features")) \
-        .where(F.col("features").isNotNull())
+    # Only audio is tested: a condition on the features would compute them twice, by two Python workers a task.
+    usable = F.col("error").isNull() & (F.col("frames") > 0) & F.col("pcm").isNotNull()
+    return sample_audio(training_set, lake_files).where(usable).select(
+        "class_id", "sample_name", "origin", "recording", "clip_offset",
+        to_vector(audio.features_pcm("pcm", "channels", "sample_rate")).alias("features"))
 
 
 def _with_inputs(rows: DataFrame) -> DataFrame:

@@ -98,3 +98,19 @@ def test_a_refresh_scores_only_what_changed(spark, root, tmp_path):
     assert {row.action for row in again} == {"kept"} and {r.results_json for r in again} == {r.results_json for r in first}
     others = spark.read.parquet(str(tmp_path / "one")).where("iteration_id != 4").drop("scored_file")
     assert sorted(map(tuple, others.collect())) == sorted(map(tuple, cat.staged_scores.where("iteration_id != 4").select(others.columns).collect()))
+
+
+@pytest.mark.parametrize("job", ["train_iteration"])
+def test_features_of_samples_are_computed_once(spark, root, monkeypatch, capsys, job):
+    class Planned(Exception):
+        pass
+
+    def show_plan(features):
+        capsys.readouterr()
+        features.explain()
+        raise Planned(capsys.readouterr().out)
+
+    monkeypatch.setattr(jobs, "materialize", show_plan)
+    with pytest.raises(Planned) as planned:
+        getattr(jobs, job)(spark, root)
+    assert str(planned.value).count("ArrowEvalPython") == 1
