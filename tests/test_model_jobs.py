@@ -100,7 +100,7 @@ def test_a_refresh_scores_only_what_changed(spark, root, tmp_path):
     assert sorted(map(tuple, others.collect())) == sorted(map(tuple, cat.staged_scores.where("iteration_id != 4").select(others.columns).collect()))
 
 
-@pytest.mark.parametrize("job", ["train_iteration"])
+@pytest.mark.parametrize("job", ["train_iteration", "cross_validate_classifier"])
 def test_features_of_samples_are_computed_once(spark, root, monkeypatch, capsys, job):
     class Planned(Exception):
         pass
