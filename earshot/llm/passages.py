@@ -4,22 +4,24 @@ A window is a run of consecutive words, thirteen by default.  Words are removed
 they lie in a window that also starts in a document with a smaller id.
 
 Suffix automata of all earlier documents would have to visit every document, which
-grows with the square of the corpus.  Windows are therefore matched by hash, after
-two steps that leave few of them: documents that are whole copies are settled
-first, and the others offer one anchor per stretch of windows.  Equal windows have
-equal anchors, so only windows whose anchor several documents share are compared.
+grows with the square of the corpus.  Windows are therefore matched by hash.  Documents
+first offer one anchor per stretch of windows.  Equal windows have equal anchors, so
+only windows whose anchor several documents share are compared.
+
+Hashes are dealt out once per comparison and texts once for each of the two passes over
+them, so the data moved stays in proportion to the corpus.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from earshot.llm.text import (SPACE_CLASS, as_bytes, broadcast_if_small, hash_windows, hash_words, map_batches,
-                              write_shared)
+from earshot.llm.text import as_bytes, hash_windows, hash_words, map_batches, write_shared
 
 WINDOW = 13
 _GRAM = 6
@@ -46,13 +48,17 @@ def _rows(ids: list[int], values: list[np.ndarray], names: tuple[str, str]) -> p
     return pa.RecordBatch.from_arrays([pa.array(np.repeat(np.array(ids, np.int64), counts)), pa.array(flat)], list(names))
 
 
-def _as_hashes(data: bytes | None) -> np.ndarray:
-    return np.frombuffer(data or b"", ">u8").astype(np.uint64)
+def _hashes(column: pa.ListArray) -> list[np.ndarray]:
+    """The hashes of each row; null counts as none."""
+    flat = column.flatten().to_numpy().view(np.uint64)
+    ends = np.cumsum(pc.fill_null(pc.list_value_length(column), 0).to_numpy())
+    return np.split(flat, ends[:-1])
 
 
-def _packed(column: str) -> Column:
-    """Distinct 64-bit values of a group as one binary."""
-    return F.unhex(F.array_join(F.transform(F.collect_set(column), lambda v: F.lpad(F.hex(v), 16, "0")), ""))
+def _with_span(hashes: DataFrame, column: str) -> DataFrame:
+    """Add the smallest and largest document id, ``first`` and ``last``, that have the same hash."""
+    same = Window.partitionBy(column)
+    return hashes.withColumns({"first": F.min("_id").over(same), "last": F.max("_id").over(same)})
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW) -> DataFrame:
@@ -64,46 +70,33 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     others; documents that share an id don't remove each other's words.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    keyed = docs.withColumns({
-        "_id": F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST)),
-        "_copy_of": F.md5(F.array_join(F.split(F.btrim(text, F.lit(" \t\n\x0b\f\r")), SPACE_CLASS + "+"), " ")),
-    })
-    # Of equal word sequences only the first can have words to keep.
-    firsts = write_shared(keyed.select("_id", "_copy_of").groupBy("_copy_of").agg(
-        F.min("_id").alias("first"), F.max("_id").alias("last")).where("first < last").select("_copy_of", "first"))
-    copies = write_shared(keyed.select("_id", "_copy_of").join(firsts, "_copy_of").where("_id > first")
-                          .select("_id", "_copy_of").distinct().withColumn("_is_copy", F.lit(True)))
-    keyed = keyed.join(broadcast_if_small(copies, 60), ["_id", "_copy_of"], "left")
-    texts = keyed.where(F.col("_is_copy").isNull()).select("_id", text.alias("text"))
+    keyed = docs.withColumn("_id", F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST)))
+    texts = keyed.select("_id", text.alias("text"))
 
     def anchors_of(batch: pa.RecordBatch) -> pa.RecordBatch:
         ids, rows = (c.to_pylist() for c in batch.columns)
         return _rows(ids, [np.unique(window_anchors(hash_words(as_bytes(t))[0], window)) for t in rows], ("_id", "anchor"))
 
-    anchors = write_shared(map_batches(texts, anchors_of, "_id long, anchor long"))
-    shared = (anchors.groupBy("anchor").agg(F.min("_id").alias("a"), F.max("_id").alias("b")).where("a < b").select("anchor"))
-    marks = write_shared(anchors.join(shared, "anchor").groupBy("_id").agg(_packed("anchor").alias("anchors")))
+    anchors = _with_span(map_batches(texts, anchors_of, "_id long, anchor long"), "anchor").where("first < last")
+    marks = write_shared(anchors.groupBy("_id").agg(F.collect_list("anchor").alias("anchors")))
 
     def windows_of(batch: pa.RecordBatch) -> pa.RecordBatch:
-        ids, rows, marked = (c.to_pylist() for c in batch.columns)
+        ids, rows = (c.to_pylist() for c in batch.columns[:2])
         found = []
-        for row, anchor in zip(rows, marked, strict=True):
+        for row, marked in zip(rows, _hashes(batch.column("anchors")), strict=True):
             words = hash_words(as_bytes(row))[0]
-            found.append(np.unique(hash_windows(words, window)[np.isin(window_anchors(words, window), _as_hashes(anchor))]))
+            found.append(np.unique(hash_windows(words, window)[np.isin(window_anchors(words, window), marked)]))
         return _rows(ids, found, ("_id", "window"))
 
-    windows = write_shared(map_batches(texts.join(broadcast_if_small(marks, 250), "_id").select("_id", "text", "anchors"),
-                                       windows_of, "_id long, window long"))
-    first = (windows.groupBy("window").agg(F.min("_id").alias("first"), F.max("_id").alias("last"))
-             .where("first < last").select("window", "first"))
-    repeated = write_shared(windows.join(first, "window").where("_id > first").groupBy("_id").agg(
-        _packed("window").alias("_repeated")))
+    windows = map_batches(texts.join(marks, "_id").select("_id", "text", "anchors"), windows_of, "_id long, window long")
+    repeated = write_shared(_with_span(windows, "window").where("_id > first").groupBy("_id").agg(
+        F.collect_list("window").alias("_repeated")))
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
-        out = [_without_windows(as_bytes(t), _as_hashes(r), bool(c), window)
-               for t, r, c in zip(*(batch.column(n).to_pylist() for n in ("_text", "_repeated", "_is_copy")), strict=True)]
+        out = [_without_windows(as_bytes(t), r, window)
+               for t, r in zip(batch.column("_text").to_pylist(), _hashes(batch.column("_repeated")), strict=True)]
         kept, counts, removed = zip(*out, strict=True)
-        keep = [n for n in batch.schema.names if n not in ("_text", "_repeated", "_is_copy")]
+        keep = [n for n in batch.schema.names if n not in ("_text", "_repeated")]
         return pa.RecordBatch.from_arrays(
             [*(batch.column(n) for n in keep), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
             [*keep, "n_words", "n_removed", "kept_text"])
@@ -111,23 +104,20 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     own = docs.drop("n_words", "n_removed", "kept_text")
     schema = StructType(own.schema.fields + [
         StructField("n_words", LongType()), StructField("n_removed", LongType()), StructField("kept_text", StringType())])
-    joined = keyed.join(broadcast_if_small(repeated, 250), "_id", "left")
-    return map_batches(joined.select(*own.columns, text.alias("_text"), "_repeated", "_is_copy"), cut, schema)
+    joined = keyed.join(repeated, "_id", "left")
+    return map_batches(joined.select(*own.columns, text.alias("_text"), "_repeated"), cut, schema)
 
 
-def _without_windows(data: bytes, repeated: np.ndarray, is_copy: bool, window: int) -> tuple[str, int, int]:
+def _without_windows(data: bytes, repeated: np.ndarray, window: int) -> tuple[str, int, int]:
     """Remaining words, number of words and number of removed ones."""
     words = data.split()
     removed = np.zeros(len(words), bool)
-    if len(words) >= window:
-        if is_copy:
-            removed[:] = True
-        elif len(repeated):
-            at = np.flatnonzero(np.isin(hash_windows(hash_words(data)[0], window), repeated))
-            edges = np.zeros(len(words) + 1, np.int64)
-            np.add.at(edges, at, 1)
-            np.add.at(edges, at + window, -1)
-            removed = np.cumsum(edges[:-1]) > 0
+    if len(repeated):
+        at = np.flatnonzero(np.isin(hash_windows(hash_words(data)[0], window), repeated))
+        edges = np.zeros(len(words) + 1, np.int64)
+        np.add.at(edges, at, 1)
+        np.add.at(edges, at + window, -1)
+        removed = np.cumsum(edges[:-1]) > 0
     if removed.any():
         kept = b" ".join([w for w, gone in zip(words, removed.tolist(), strict=True) if not gone])
     else:

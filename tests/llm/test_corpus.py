@@ -359,3 +359,16 @@ def test_long_lines_that_share_a_passage(spark):
     expected = {i: int(any(word_edits(a, b) <= min(len(a), len(b)) // 16 for b in lines[:i])) for i, a in enumerate(lines)}
     got = {r.doc_id: r.n_removed_lines for r in line_dedup.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got == expected and 10 < sum(expected.values()) < 50
+
+
+def test_passages_of_copies_and_of_documents_with_one_id(spark, monkeypatch):
+    def refuse(df):
+        raise AssertionError("a table that grows with the corpus is sent to every executor")
+
+    monkeypatch.setattr(F, "broadcast", refuse)
+    words = [f"w{k}" for k in range(60)]
+    rows = [(3, " ".join(words)), (3, " ".join(words[:20])), (5, " ".join(words)), (5, " ".join(words)), (7, " ".join(["x", *words[30:43], "y"])),
+            (8, " ".join(words[:12])), (9, " ".join(words[:12])), (None, " ".join(words[5:20])), (1, None)]
+    got = passages.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 99, r.n_words, r.n_removed) for r in got) == [
+        (1, 0, 0), (3, 20, 0), (3, 60, 0), (5, 60, 60), (5, 60, 60), (7, 15, 13), (8, 12, 0), (9, 12, 0), (99, 15, 15)]
