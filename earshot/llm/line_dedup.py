@@ -43,8 +43,9 @@ SEGMENTS = [(0, 8, (0,)), (8, 8, (0, 1)), (16, 16, (0, 1, 3)), (32, 16, (0, 1, 3
 PIECE = 12
 PIECE_OFFSETS = [0, 1, 2, 3, 6, 9]
 
-# Words of the runs that tell apart lines which share a passage.
-RUN = 3
+# Words of the runs that tell apart lines which share a passage.  Single words tell
+# apart lines that have several changed words in a row.
+RUNS = (1, 2)
 
 _LAST = 2**63 - 1
 
@@ -96,21 +97,24 @@ def _segment_keys(words: Column) -> Column:
     """
     parts, n_parts = [], []
     for i, (start, length, offsets) in enumerate(SEGMENTS):
-        parts += [(2 * i + end, end, start + offset, length - max(offsets)) for end in range(2) for offset in offsets]
+        parts += [F.struct(*(F.lit(value).alias(name) for name, value in (
+            ("tag", 2 * i + end), ("end", end), ("offset", start + offset), ("length", length - max(offsets)))))
+            for end in range(2) for offset in offsets]
         n_parts.append(len(parts))
     size = F.size(words)
     placed = F.get(_literals(n_parts), F.least(F.floor(size / LONG).cast("int"), F.lit(len(SEGMENTS) - 1)))
-    anywhere = F.when(size >= LONG * len(SEGMENTS), F.floor(size / PIECE).cast("int") * len(PIECE_OFFSETS)).otherwise(0)
 
-    def key(part: Column) -> Column:
-        tag, end, offset, length = (F.get(_literals(list(values)), part) for values in zip(*parts))
-        beyond = part - len(parts)
-        piece = F.floor(beyond / len(PIECE_OFFSETS)).cast("int") * PIECE
-        anywhere_start = piece + F.get(_literals(PIECE_OFFSETS), F.pmod(beyond, F.lit(len(PIECE_OFFSETS))))
-        return (F.when(beyond >= 0, F.xxhash64(F.lit(-1), F.slice(words, anywhere_start + 1, F.lit(PIECE - 2))))
-                .otherwise(F.xxhash64(tag, F.slice(words, F.when(end == 0, offset).otherwise(size - offset - length) + 1, length))))
+    def placed_key(part: Column) -> Column:
+        start = F.when(part.end == 0, part.offset).otherwise(size - part.offset - part.length)
+        return F.xxhash64(part.tag, F.slice(words, start + 1, part.length))
 
-    return F.when(size >= LONG, F.transform(F.sequence(F.lit(0), placed + anywhere - 1), key))
+    def piece_key(i: Column) -> Column:
+        start = F.floor(i / len(PIECE_OFFSETS)).cast("int") * PIECE + F.get(_literals(PIECE_OFFSETS), F.pmod(i, F.lit(len(PIECE_OFFSETS))))
+        return F.xxhash64(F.lit(-1), F.slice(words, start + 1, F.lit(PIECE - 2)))
+
+    keys = F.transform(F.slice(F.array(*parts), F.lit(1), placed), placed_key)
+    pieces = F.transform(F.sequence(F.lit(0), F.floor(size / PIECE).cast("int") * len(PIECE_OFFSETS) - 1), piece_key)
+    return F.when(size >= LONG * len(SEGMENTS), F.concat(keys, pieces)).when(size >= LONG, keys)
 
 
 HALVES = [f"half_{k}" for k in range(4)]
@@ -197,25 +201,38 @@ def _edits_allowed(size: str, other: str) -> Column:
 def _pairs_by_rare_runs(lines: DataFrame, rest: DataFrame, partners: DataFrame) -> DataFrame:
     """Pairs of a line of ``rest`` and an earlier one of ``partners`` that may be within the edits allowed.
 
-    A line has more runs of ``RUN`` words than edits, several times over.  Its rarest ones,
-    one more than edits, are enough to find all similar lines, so a passage that many lines
-    share doesn't bring them together.
+    An edit breaks only one of several runs that don't overlap, so one more of them than
+    edits are enough to find all similar lines.  The rarest are taken, so a passage that
+    many lines share doesn't bring them together, nor do near copies of one line meet
+    through what they have in common.  A run that a line repeats counts once, with its
+    first and last place.
     """
-    def runs(of: DataFrame, step: int) -> DataFrame:
-        starts = F.sequence(F.lit(0), F.col("size") - RUN, F.lit(step))
-        return (lines.join(of, "place", "left_semi").select("place", "size", "codes", F.explode(starts).alias("start"))
-                .select("place", "size", "start", F.xxhash64(F.slice("codes", F.col("start") + 1, RUN)).alias("run")))
-
-    own = write_shared(runs(rest, RUN))
-    by_count = F.sort_array(F.collect_list(F.struct("count", "run", "start")))
-    rare = write_shared(own.join(own.groupBy("run").count(), "run").groupBy("place", "size").agg(by_count.alias("runs"))
-                        .select("place", "size", F.inline(F.slice("runs", F.lit(1), _edits_allowed("size", "size") + 1))).drop("count"))
+    def runs(of: DataFrame) -> DataFrame:
+        def of_length(n: int) -> Column:
+            return F.transform(F.sequence(F.lit(0), F.col("size") - n), lambda start: F.struct(
+                F.lit(n).alias("length"), start.alias("start"), F.xxhash64(F.slice("codes", start + 1, n)).alias("run")))
+
+        return lines.join(of, "place", "left_semi").select("place", "size", F.inline(F.concat(*map(of_length, RUNS))))
+
+    def spans(of: DataFrame) -> DataFrame:
+        return of.groupBy("place", "size", "run").agg(F.min("start").alias("first"), F.max("start").alias("last"))
+
+    def add(chosen: Column, run: Column) -> Column:
+        overlaps = F.exists(chosen, lambda c: (c.start < run.start + run.length) & (run.start < c.start + c.length))
+        full = F.size(chosen) > _edits_allowed("size", "size")
+        return F.when(full | overlaps, chosen).otherwise(F.concat(chosen, F.array(run)))
+
+    own = write_shared(runs(rest))
+    by_count = F.sort_array(F.collect_list(F.struct("count", "length", "start", "run")))
+    chosen = F.aggregate("runs", F.slice("runs", 1, 0), add)
+    rare = write_shared(spans(own.join(own.groupBy("run").count(), "run").groupBy("place", "size").agg(by_count.alias("runs"))
+                              .select("place", "size", F.inline(chosen))))
     wanted = write_shared(rare.select("run").distinct())
-    other = runs(partners, 1).join(broadcast_if_small(wanted, 16), "run").select(
-        "run", F.col("place").alias("earlier"), F.col("size").alias("other_size"), F.col("start").alias("other_start"))
+    other = spans(runs(partners).join(broadcast_if_small(wanted, 16), "run")).select(
+        "run", F.col("place").alias("earlier"), F.col("size").alias("other_size"), F.col("first").alias("other_first"), F.col("last").alias("other_last"))
     allowed = _edits_allowed("size", "other_size")
-    return (rare.join(other, (rare.run == other.run) & (F.col("earlier") < F.col("place"))
-                      & (F.abs(F.col("size") - F.col("other_size")) <= allowed) & (F.abs(F.col("start") - F.col("other_start")) <= allowed))
+    return (rare.join(other, (rare.run == other.run) & (F.col("earlier") < F.col("place")) & (F.abs(F.col("size") - F.col("other_size")) <= allowed)
+                      & (F.col("first") - F.col("other_last") <= allowed) & (F.col("other_first") - F.col("last") <= allowed))
             .select("place", "earlier").distinct())
 
 

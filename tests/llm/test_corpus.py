@@ -372,3 +372,17 @@ def test_passages_of_copies_and_of_documents_with_one_id(spark, monkeypatch):
     got = passages.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id or 99, r.n_words, r.n_removed) for r in got) == [
         (1, 0, 0), (3, 20, 0), (3, 60, 0), (5, 60, 60), (5, 60, 60), (7, 15, 13), (8, 12, 0), (9, 12, 0), (99, 15, 15)]
+
+
+def test_near_copies_of_one_line_do_not_meet_pair_by_pair(spark):
+    rng = random.Random(3)
+    base, rows = list(range(64)), []
+    for i in range(200):
+        # Five changed words, three of them in a row, where four edits are allowed.
+        codes = list(base)
+        for at in (4 * rng.randrange(1, 8), 40, 41, 42, 4 * rng.randrange(11, 16)):
+            codes[at] = rng.randrange(10**6, 10**9)
+        rows.append((i, 64, codes))
+    lines = spark.createDataFrame(rows, "place long, size int, codes array<long>")
+    places = lines.select("place")
+    assert line_dedup._pairs_by_rare_runs(lines, places, places).count() < 200
