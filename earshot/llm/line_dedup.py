@@ -10,14 +10,16 @@ made.
 
 Long lines are cut into segments from either end.  There are more segments than
 edits, so one is unchanged, and it has moved by no more words than there are
-segments before it.  Lines that share one are compared with the first line that has
-it, and those that differ from it with others that share one of their rarest runs of
-words.  Everything runs as built-in column expressions.
+segments before it.  Lines that share one and are about as long are compared with the
+first such line, and those that differ from it with all others if they are few, or
+with those that share one of their rarest runs of words.  Everything runs as built-in column expressions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.llm.text import BROADCAST_BYTES, broadcast_if_small, write_shared
@@ -47,12 +49,29 @@ PIECE_OFFSETS = [0, 1, 2, 3, 6, 9]
 # apart lines that have several changed words in a row.
 RUNS = (1, 2)
 
+# A line is compared with each of up to so many lines that share a key and are about as
+# long.  Only among more of them is it worth looking for rare runs.
+FEW = 16
+
 _LAST = 2**63 - 1
 
 
 def _split_lines(text: Column) -> Column:
     """Lines of a text in which all other white space is a plain space."""
-    return F.split(F.regexp_replace(text, "[\t\x0b\f\r]", " "), "\n", -1)
+    # Looking for single characters is far cheaper than a pattern, and few texts have any.
+    has_other = text.contains("\t") | text.contains("\x0b") | text.contains("\f") | text.contains("\r")
+    return F.split(F.when(has_other, F.regexp_replace(text, "[\t\x0b\f\r]", " ")).otherwise(text), "\n", -1)
+
+
+def _single_spaced(line: Column) -> Column:
+    """A line from ``_split_lines`` with one space between words and none around them."""
+    trimmed = F.trim(line)
+    return F.when(trimmed.contains("  "), F.regexp_replace(trimmed, " +", " ")).otherwise(trimmed)
+
+
+def _first(line: Column, n: Column) -> Column:
+    """The first ``n`` words of a single-spaced line, or the last if ``n`` is negative."""
+    return F.call_function("substring_index", line, F.lit(" "), n)
 
 
 def _words(line: Column) -> Column:
@@ -65,14 +84,13 @@ def _without(words: Column, i: Column) -> Column:
     return F.concat(F.slice(words, F.lit(1), i - 1), F.slice(words, i + 1, F.size(words)))
 
 
-def _halves(words: Column) -> list[Column]:
+def _halves(line: Column, size: Column) -> list[Column]:
     """Hashes of the first and last half; both halvings of an even length, as the partner may be shorter."""
-    size = F.size(words)
     longer = F.floor(size / 2).cast("int")
 
     def hashes(n: Column, wanted: Column) -> list[Column]:
-        return [F.when(wanted, F.xxhash64(F.lit("first"), F.slice(words, F.lit(1), n))),
-                F.when(wanted, F.xxhash64(F.lit("last"), F.slice(words, -n, n)))]
+        return [F.when(wanted, F.xxhash64(F.lit("first"), _first(line, n))),
+                F.when(wanted, F.xxhash64(F.lit("last"), _first(line, -n)))]
 
     # The longer of two lines within one edit may be the first long one.
     enough = size.between(LEAST_WORDS, LONG)
@@ -83,7 +101,7 @@ def _literals(values: list[int]) -> Column:
     return F.array(*map(F.lit, values))
 
 
-def _segment_keys(words: Column) -> Column:
+def _segment_keys(line: Column, size: Column, words: Column) -> Column:
     """Keys of parts of a long line; two lines within the edits allowed share at least one.
 
     One end of a line has half of the edits at most.  The first segment there with no
@@ -94,42 +112,44 @@ def _segment_keys(words: Column) -> Column:
     Lines with segments beyond those of ``SEGMENTS`` also have keys that hold anywhere
     in a line.  Cut into pieces of ``PIECE`` words they have more pieces than edits, and of
     three places in a row in an unchanged piece one is a multiple of three in the other line.
+    Only these lines need their ``words``.
     """
-    parts, n_parts = [], []
-    for i, (start, length, offsets) in enumerate(SEGMENTS):
-        parts += [F.struct(*(F.lit(value).alias(name) for name, value in (
-            ("tag", 2 * i + end), ("end", end), ("offset", start + offset), ("length", length - max(offsets)))))
-            for end in range(2) for offset in offsets]
-        n_parts.append(len(parts))
-    size = F.size(words)
-    placed = F.get(_literals(n_parts), F.least(F.floor(size / LONG).cast("int"), F.lit(len(SEGMENTS) - 1)))
-
-    def placed_key(part: Column) -> Column:
-        start = F.when(part.end == 0, part.offset).otherwise(size - part.offset - part.length)
-        return F.xxhash64(part.tag, F.slice(words, start + 1, part.length))
+    none = F.array().cast("array<bigint>")
+
+    def placed_keys(i: int) -> Column:
+        start, length, offsets = SEGMENTS[i]
+        length -= max(offsets)
+        keys = []
+        for offset in offsets:
+            before = start + offset
+            keys += [F.xxhash64(F.lit(2 * i), _first(_first(line, F.lit(before + length)), F.lit(-length))),
+                     F.xxhash64(F.lit(2 * i + 1), _first(_first(line, F.lit(-before - length)), F.lit(length)))]
+        return F.when(size >= LONG * max(i, 1), F.array(*keys)).otherwise(none)
 
     def piece_key(i: Column) -> Column:
         start = F.floor(i / len(PIECE_OFFSETS)).cast("int") * PIECE + F.get(_literals(PIECE_OFFSETS), F.pmod(i, F.lit(len(PIECE_OFFSETS))))
         return F.xxhash64(F.lit(-1), F.slice(words, start + 1, F.lit(PIECE - 2)))
 
-    keys = F.transform(F.slice(F.array(*parts), F.lit(1), placed), placed_key)
-    pieces = F.transform(F.sequence(F.lit(0), F.floor(size / PIECE).cast("int") * len(PIECE_OFFSETS) - 1), piece_key)
-    return F.when(size >= LONG * len(SEGMENTS), F.concat(keys, pieces)).when(size >= LONG, keys)
+    pieces = F.transform(F.sequence(F.lit(0), F.floor(F.size(words) / PIECE).cast("int") * len(PIECE_OFFSETS) - 1), piece_key)
+    return F.when(size >= LONG, F.concat(*map(placed_keys, range(len(SEGMENTS))), F.when(words.isNotNull(), pieces).otherwise(none)))
 
 
 HALVES = [f"half_{k}" for k in range(4)]
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """One row per line with a word: its document, number, hash, the hashes of its halves and its segment keys."""
-    line = F.posexplode(_split_lines(F.col("text"))).alias("line_no", "line")
-    words = docs.select("id", "text_hash", line).where(F.trim("line") != "").withColumn("words", _words(F.col("line")))
-    return words.select(
-        "id", "text_hash", "line_no", F.xxhash64("words").alias("line_hash"),
+    """One row per line with a word: its document, number, hash, size in words, the hashes of its halves and its segment keys."""
+    found = docs.select("id", "text_hash", F.posexplode(_split_lines(F.col("text"))).alias("line_no", "line"))
+    line, size = F.col("line"), F.col("size")
+    sized = (found.where(F.trim("line") != "").withColumn("line", _single_spaced(line))
+             .withColumn("size", F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit(""))) + 1)
+             .withColumn("words", F.when(size >= LONG * len(SEGMENTS), F.split(line, " "))))
+    return sized.select(
+        "id", "text_hash", "line_no", F.xxhash64("line").alias("line_hash"), "size",
         # Place of the line in the corpus: by document id, then line.
         (F.col("id").cast("decimal(20,0)") * F.lit(2**31).cast("decimal(10,0)") + F.col("line_no")).alias("place"),
-        *(half.alias(name) for name, half in zip(HALVES, _halves(F.col("words")), strict=True)),
-        _segment_keys(F.col("words")).alias("segment_keys"))
+        *(half.alias(name) for name, half in zip(HALVES, _halves(line, size), strict=True)),
+        _segment_keys(line, size, F.col("words")).alias("segment_keys"))
 
 
 def _read_words(docs: DataFrame, places: DataFrame) -> DataFrame:
@@ -138,7 +158,8 @@ def _read_words(docs: DataFrame, places: DataFrame) -> DataFrame:
     if places.count() * 60 <= BROADCAST_BYTES:
         by_doc = F.broadcast(by_doc)
     return (docs.join(by_doc, ["id", "text_hash"]).select(_split_lines(F.col("text")).alias("lines"), F.explode("wanted").alias("w"))
-            .select("w.line_hash", "w.place", _words(F.get("lines", F.col("w.line_no"))).alias("words")).distinct()
+            .select("w.line_hash", "w.place", F.get("lines", F.col("w.line_no")).alias("line")).distinct()
+            .select("line_hash", "place", _words(F.col("line")).alias("words"))
             .withColumn("codes", F.transform("words", lambda word: F.xxhash64(word))))
 
 
@@ -224,7 +245,8 @@ def _pairs_by_rare_runs(lines: DataFrame, rest: DataFrame, partners: DataFrame)
 
     own = write_shared(runs(rest))
     by_count = F.sort_array(F.collect_list(F.struct("count", "length", "start", "run")))
-    chosen = F.aggregate("runs", F.slice("runs", 1, 0), add)
+    # A run overlaps with four others at most, so the first few have enough that don't.
+    chosen = F.aggregate(F.slice("runs", F.lit(1), 5 * (_edits_allowed("size", "size") + 1)), F.slice("runs", 1, 0), add)
     rare = write_shared(spans(own.join(own.groupBy("run").count(), "run").groupBy("place", "size").agg(by_count.alias("runs"))
                               .select("place", "size", F.inline(chosen))))
     wanted = write_shared(rare.select("run").distinct())
@@ -240,8 +262,18 @@ def _similar_long_lines(docs: DataFrame, lines: DataFrame, firsts: DataFrame) ->
     """Hashes of distinct lines of at least ``LONG`` words that have an earlier such line within the edits allowed."""
     keyed = lines.select("line_hash", F.explode("segment_keys").alias("key"))
     shared = write_shared(keyed.groupBy("key").agg(F.min("line_hash").alias("a"), F.max("line_hash").alias("b")).where("a < b").select("key"))
-    found = write_shared(keyed.join(broadcast_if_small(shared, 16), "key").distinct())
-    wanted = write_shared(found.select("line_hash").distinct().join(
+    found = keyed.join(broadcast_if_small(shared, 16), "key").distinct()
+    members = write_shared(found.join(firsts.select("line_hash", "place", "size"), "line_hash"))
+    # Similar lines are about as long: their sizes differ by this factor at most.  Every
+    # line gets the earliest of such size that shares the key, and how many there are.
+    scale = 1_000_000
+    apart = math.ceil(scale * math.log(1 + 1 / WORDS_PER_EDIT)) + 1
+    level = F.round(F.log("size") * scale).cast("long")
+    as_long = Window.partitionBy("key").orderBy(level).rangeBetween(-apart, apart)
+    sizes = members.groupBy("key", "size").agg(F.min("place").alias("earliest"), F.count("*").alias("members"))
+    mates = sizes.select("key", "size", F.min("earliest").over(as_long).alias("earlier"), F.sum("members").over(as_long).alias("members"))
+    members = write_shared(members.join(mates.where("members > 1"), ["key", "size"]))
+    wanted = write_shared(members.select("line_hash").distinct().join(
         firsts.select("line_hash", "place", "id", "text_hash", "line_no"), "line_hash"))
     coded = write_shared(_read_words(docs, wanted).select(
         "place", F.size("codes").alias("size"), "codes", *(_as_text(F.col("codes"), part).alias(f"text_{part}") for part in range(2))))
@@ -259,15 +291,23 @@ def _similar_long_lines(docs: DataFrame, lines: DataFrame, firsts: DataFrame) ->
 
     # Most lines are similar to the earliest that shares a key, or to the first of
     # another key.  Only the others are compared with more.
-    members = write_shared(found.join(wanted, "line_hash").select("key", "place"))
-    groups = write_shared(members.groupBy("key").agg(F.min("place").alias("earlier"), F.count("*").alias("members")))
-    pairs = write_shared(members.join(groups, "key").where("earlier < place").groupBy("place", "earlier").agg(F.max("members").alias("members")))
+    pairs = write_shared(members.where("earlier < place").select("place", "earlier").distinct())
     earliest = pairs.groupBy("place").agg(F.min("earlier").alias("earlier"))
     done = similar(earliest)
     open_pairs = pairs.join(done, "place", "left_anti")
-    done = done.unionByName(similar(open_pairs.join(earliest, ["place", "earlier"], "left_anti").select("place", "earlier")))
-    rest = write_shared(open_pairs.where("members > 2").select("place").distinct().join(done, "place", "left_anti"))
-    keys = members.join(rest, "place", "left_semi").select("key").distinct()
+    done = done.unionByName(similar(open_pairs.join(earliest, ["place", "earlier"], "left_anti")))
+
+    # Lines about as long are in the same band of sizes or the next one.
+    band = F.floor(level / apart)
+    few = (members.where(F.col("members").between(3, FEW)).join(done, "place", "left_anti")
+           .select("key", "place", "size", F.col("earlier").alias("first"), F.explode(F.array(band - 1, band, band + 1)).alias("band")))
+    others = members.select("key", band.alias("band"), F.col("place").alias("earlier"), F.col("size").alias("other_size"))
+    done = done.unionByName(similar(
+        few.join(others, ["key", "band"]).where("earlier < place and earlier > first")
+        .where(F.abs(F.col("size") - F.col("other_size")) <= _edits_allowed("size", "other_size")).select("place", "earlier").distinct()))
+    many = members.where(F.col("members") > FEW)
+    rest = write_shared(many.where("earlier < place").select("place").distinct().join(done, "place", "left_anti"))
+    keys = many.join(rest, "place", "left_semi").select("key").distinct()
     partners = write_shared(members.join(keys, "key", "left_semi").select("place").distinct())
     return wanted.join(done.unionByName(similar(_pairs_by_rare_runs(coded, rest, partners))), "place").select("line_hash")
 
@@ -290,7 +330,7 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     # The first occurrence stands for all of a line's, whose halves are equal.
     firsts = write_shared(lines.groupBy("line_hash").agg(
         F.min("place").alias("place"), *(F.min_by(name, "place").alias(name) for name in ("id", "text_hash", "line_no")),
-        *(F.min(name).alias(name) for name in HALVES)))
+        *(F.min(name).alias(name) for name in ("size", *HALVES))))
     similar = write_shared(_similar_short_lines(texts, firsts).unionByName(_similar_long_lines(texts, lines, firsts)).distinct()).withColumn(
         "similar", F.lit(True))
     marks = firsts.select("line_hash", F.col("place").alias("first")).join(similar, "line_hash", "left")

@@ -386,3 +386,21 @@ def test_near_copies_of_one_line_do_not_meet_pair_by_pair(spark):
     lines = spark.createDataFrame(rows, "place long, size int, codes array<long>")
     places = lines.select("place")
     assert line_dedup._pairs_by_rare_runs(lines, places, places).count() < 200
+
+
+def test_few_lines_with_one_opening_are_compared_directly(spark, monkeypatch):
+    counted = []
+    by_runs = line_dedup._pairs_by_rare_runs
+
+    def spy(lines, rest, partners):
+        counted.append(rest.count())
+        return by_runs(lines, rest, partners)
+
+    monkeypatch.setattr(line_dedup, "_pairs_by_rare_runs", spy)
+    opening = [f"opening{i}" for i in range(10)]
+    texts = [" ".join(opening + [f"own{d}x{i}" for i in range(30)]) for d in range(6)]
+    texts.append(texts[4].replace("own4x3 ", "other ").replace("own4x20 ", "another "))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.n_removed_lines for r in line_dedup.dedup_lines(docs).collect()}
+    assert found == {d: int(d == 6) for d in range(7)}
+    assert counted == [0]
