@@ -8,8 +8,8 @@ grows with the square of the corpus.  Windows are therefore matched by hash.  Do
 first offer one anchor per stretch of windows.  Equal windows have equal anchors, so
 only windows whose anchor several documents share are compared.
 
-Hashes are dealt out once per comparison and texts once for each of the two passes over
-them, so the data moved stays in proportion to the corpus.
+Hashes are dealt out once per comparison, and texts once for both passes over them, so
+the data moved stays in proportion to the corpus.
 """
 
 from __future__ import annotations
@@ -67,7 +67,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Words are runs without space, tab, newline, vertical tab, form feed or return,
     and are compared unchanged.  All windows are judged on the input, not on what
     is left.  A null text has no words.  Documents with null ids come after all
-    others; documents that share an id don't remove each other's words.
+    others; documents that share an id don't remove each other's words.  Windows are
+    compared anew each time the result is read.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     keyed = docs.withColumn("_id", F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST)))
@@ -80,32 +81,35 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     anchors = _with_span(map_batches(texts, anchors_of, "_id long, anchor long"), "anchor").where("first < last")
     marks = write_shared(anchors.groupBy("_id").agg(F.collect_list("anchor").alias("anchors")))
 
+    # Both joins below take the same columns, so that Spark shuffles the documents once.
+    own = docs.drop("n_words", "n_removed", "kept_text")
+
+    def with_text(joined: DataFrame, *more: str) -> DataFrame:
+        return joined.select(*own.columns, "_id", text.alias("_text"), *more)
+
     def windows_of(batch: pa.RecordBatch) -> pa.RecordBatch:
-        ids, rows = (c.to_pylist() for c in batch.columns[:2])
+        ids, rows = (batch.column(n).to_pylist() for n in ("_id", "_text"))
         found = []
         for row, marked in zip(rows, _hashes(batch.column("anchors")), strict=True):
             words = hash_words(as_bytes(row))[0]
             found.append(np.unique(hash_windows(words, window)[np.isin(window_anchors(words, window), marked)]))
         return _rows(ids, found, ("_id", "window"))
 
-    windows = map_batches(texts.join(marks, "_id").select("_id", "text", "anchors"), windows_of, "_id long, window long")
-    repeated = write_shared(_with_span(windows, "window").where("_id > first").groupBy("_id").agg(
-        F.collect_list("window").alias("_repeated")))
+    windows = map_batches(with_text(keyed.join(marks, "_id"), "anchors"), windows_of, "_id long, window long")
+    repeated = _with_span(windows, "window").where("_id > first").groupBy("_id").agg(F.collect_list("window").alias("_repeated"))
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         out = [_without_windows(as_bytes(t), r, window)
                for t, r in zip(batch.column("_text").to_pylist(), _hashes(batch.column("_repeated")), strict=True)]
         kept, counts, removed = zip(*out, strict=True)
-        keep = [n for n in batch.schema.names if n not in ("_text", "_repeated")]
+        keep = [n for n in batch.schema.names if n not in ("_id", "_text", "_repeated")]
         return pa.RecordBatch.from_arrays(
             [*(batch.column(n) for n in keep), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
             [*keep, "n_words", "n_removed", "kept_text"])
 
-    own = docs.drop("n_words", "n_removed", "kept_text")
     schema = StructType(own.schema.fields + [
         StructField("n_words", LongType()), StructField("n_removed", LongType()), StructField("kept_text", StringType())])
-    joined = keyed.join(repeated, "_id", "left")
-    return map_batches(joined.select(*own.columns, text.alias("_text"), "_repeated"), cut, schema)
+    return map_batches(with_text(keyed.join(repeated, "_id", "left"), "_repeated"), cut, schema)
 
 
 def _without_windows(data: bytes, repeated: np.ndarray, window: int) -> tuple[str, int, int]:

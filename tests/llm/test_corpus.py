@@ -404,3 +404,18 @@ def test_few_lines_with_one_opening_are_compared_directly(spark, monkeypatch):
     found = {r.doc_id: r.n_removed_lines for r in line_dedup.dedup_lines(docs).collect()}
     assert found == {d: int(d == 6) for d in range(7)}
     assert counted == [0]
+
+
+def test_documents_are_shuffled_once_for_both_passes(spark, capsys):
+    docs = spark.range(40).selectExpr("id AS doc_id", "concat_ws(' ', transform(sequence(1, 60), i -> concat('w', i + id div 2))) AS text")
+    # Large tables are joined by shuffle; this makes small ones do the same.
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        result = passages.remove_repeats(docs)
+        assert sum(r.n_removed > 0 for r in result.collect()) == 39
+        capsys.readouterr()
+        result.explain()
+        assert "ReusedExchange" in capsys.readouterr().out
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
