@@ -49,6 +49,9 @@ PIECE_OFFSETS = [0, 1, 2, 3, 6, 9]
 # apart lines that have several changed words in a row.
 RUNS = (1, 2)
 
+# Runs are counted in so many buckets, whatever the number of lines.
+BUCKETS = 2**17
+
 # A line is compared with each of up to so many lines that share a key and are about as
 # long.  Only among more of them is it worth looking for rare runs.
 FEW = 16
@@ -223,38 +226,61 @@ def _pairs_by_rare_runs(lines: DataFrame, rest: DataFrame, partners: DataFrame)
     """Pairs of a line of ``rest`` and an earlier one of ``partners`` that may be within the edits allowed.
 
     An edit breaks only one of several runs that don't overlap, so one more of them than
-    edits are enough to find all similar lines.  The rarest are taken, so a passage that
-    many lines share doesn't bring them together, nor do near copies of one line meet
-    through what they have in common.  A run that a line repeats counts once, with its
-    first and last place.
+    edits are enough to find all similar lines.  Those that fewest partners have are taken,
+    so a passage that many lines share doesn't bring them together, nor do near copies of
+    one line meet through what they have in common.  How often runs occur is counted by
+    parts of their hashes, which only guides the choice.
+
+    The first run with no more edits up to it than runs before it has none itself.  It has
+    moved by no more words than there are runs before it and, counted from the end of the
+    line, by no more than there are after it.  A run that a line repeats counts once, with
+    its first and last place.
     """
-    def runs(of: DataFrame) -> DataFrame:
-        def of_length(n: int) -> Column:
-            return F.transform(F.sequence(F.lit(0), F.col("size") - n), lambda start: F.struct(
-                F.lit(n).alias("length"), start.alias("start"), F.xxhash64(F.slice("codes", start + 1, n)).alias("run")))
-
-        return lines.join(of, "place", "left_semi").select("place", "size", F.inline(F.concat(*map(of_length, RUNS))))
+    def of_length(n: int) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.col("size") - n), lambda start: F.struct(
+            F.lit(n).alias("length"), start.alias("start"), F.xxhash64(F.slice("codes", start + 1, n)).alias("run")))
 
-    def spans(of: DataFrame) -> DataFrame:
-        return of.groupBy("place", "size", "run").agg(F.min("start").alias("first"), F.max("start").alias("last"))
+    def bucket(run: Column) -> Column:
+        return F.pmod(run, F.lit(BUCKETS)).cast("int")
 
     def add(chosen: Column, run: Column) -> Column:
         overlaps = F.exists(chosen, lambda c: (c.start < run.start + run.length) & (run.start < c.start + c.length))
         full = F.size(chosen) > _edits_allowed("size", "size")
         return F.when(full | overlaps, chosen).otherwise(F.concat(chosen, F.array(run)))
 
-    own = write_shared(runs(rest))
-    by_count = F.sort_array(F.collect_list(F.struct("count", "length", "start", "run")))
-    # A run overlaps with four others at most, so the first few have enough that don't.
-    chosen = F.aggregate(F.slice("runs", F.lit(1), 5 * (_edits_allowed("size", "size") + 1)), F.slice("runs", 1, 0), add)
-    rare = write_shared(spans(own.join(own.groupBy("run").count(), "run").groupBy("place", "size").agg(by_count.alias("runs"))
-                              .select("place", "size", F.inline(chosen))))
+    all_runs = F.concat(*map(of_length, RUNS))
+    partner_runs = lines.join(partners, "place", "left_semi").select("place", "size", F.inline(all_runs))
+    # Every bucket is there once more, so the counts of all lie in order.
+    counts = (partner_runs.select(bucket(F.col("run")).alias("bucket"))
+              .unionByName(lines.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"))).groupBy("bucket").count()
+              .agg(F.sort_array(F.collect_list(F.struct("bucket", "count"))).alias("buckets")).select(F.col("buckets.count").alias("counts")))
+    by_count = F.sort_array(F.transform(all_runs, lambda r: F.struct(
+        F.get("counts", bucket(r.run)).alias("count"), r.length.alias("length"), r.start.alias("start"), r.run.alias("run"))))
+
+    def choice(longest: int) -> Column:
+        """The rarest runs of up to so many words, after how often they occur in all."""
+        # A run overlaps with four others at most, so the first few have enough that don't.
+        few = F.slice(F.filter("runs", lambda r: r.length <= longest), F.lit(1), 5 * (_edits_allowed("size", "size") + 1))
+        chosen = F.aggregate(few, F.slice("runs", 1, 0), add)
+        return F.struct(F.aggregate(chosen, F.lit(0).cast("long"), lambda total, r: total + r["count"]).alias("total"), chosen.alias("chosen"))
+
+    # Runs of two words are rarer, but leave less room for others.
+    chosen = F.array_min(F.array(*map(choice, RUNS)))["chosen"]
+    by_place = F.sort_array(F.transform(chosen, lambda r: F.struct(r.start.alias("start"), r.run.alias("run"))))
+    before, start = F.col("before"), F.col("r.start")
+    after, end = _edits_allowed("size", "size") - before, F.col("size") - start
+    rare = write_shared(
+        lines.join(rest, "place", "left_semi").crossJoin(F.broadcast(write_shared(counts))).select("place", "size", by_count.alias("runs"))
+        .select("place", "size", F.posexplode(by_place).alias("before", "r"))
+        .groupBy("place", "size", "r.run").agg(F.min(start - before).alias("low"), F.max(start + before).alias("high"),
+                                               F.min(end - after).alias("end_low"), F.max(end + after).alias("end_high")))
     wanted = write_shared(rare.select("run").distinct())
-    other = spans(runs(partners).join(broadcast_if_small(wanted, 16), "run")).select(
-        "run", F.col("place").alias("earlier"), F.col("size").alias("other_size"), F.col("first").alias("other_first"), F.col("last").alias("other_last"))
-    allowed = _edits_allowed("size", "other_size")
-    return (rare.join(other, (rare.run == other.run) & (F.col("earlier") < F.col("place")) & (F.abs(F.col("size") - F.col("other_size")) <= allowed)
-                      & (F.col("first") - F.col("other_last") <= allowed) & (F.col("other_first") - F.col("last") <= allowed))
+    other = (partner_runs.join(broadcast_if_small(wanted, 16), "run").groupBy(F.col("place").alias("earlier"), F.col("size").alias("other_size"), "run")
+             .agg(F.min("start").alias("first"), F.max("start").alias("last")))
+    return (rare.join(other, (rare.run == other.run) & (F.col("earlier") < F.col("place"))
+                      & (F.abs(F.col("size") - F.col("other_size")) <= _edits_allowed("size", "other_size"))
+                      & (F.col("last") >= F.col("low")) & (F.col("first") <= F.col("high"))
+                      & (F.col("other_size") - F.col("first") >= F.col("end_low")) & (F.col("other_size") - F.col("last") <= F.col("end_high")))
             .select("place", "earlier").distinct())
 
 

@@ -388,6 +388,13 @@ def test_near_copies_of_one_line_do_not_meet_pair_by_pair(spark):
     assert line_dedup._pairs_by_rare_runs(lines, places, places).count() < 200
 
 
+def test_runs_are_chosen_by_how_many_partners_have_them(spark):
+    # All lines begin alike, and only the last one is looked up.
+    rows = [(i, 32, [*range(16), *range(1000 * (i + 1), 1000 * (i + 1) + 16)]) for i in range(100)]
+    lines = spark.createDataFrame(rows, "place long, size int, codes array<long>")
+    assert line_dedup._pairs_by_rare_runs(lines, lines.where("place = 99").select("place"), lines.select("place")).count() == 0
+
+
 def test_few_lines_with_one_opening_are_compared_directly(spark, monkeypatch):
     counted = []
     by_runs = line_dedup._pairs_by_rare_runs
